@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoflux.functions.geo import is_finite
-from geoflux.operators import cleaning
+from geoflux.operators import cleaning, density, kmeans, tracks
 from geoflux.operators.profile import extent_columns, padded_bounds
 from geoflux.session import run_dir
 from geoflux.sources.device_status import parse_status_lines
 from geoflux.sources.tables import read_table
 
 STATUS_LINES = "status_lines"
+VIEWPORTS = "viewports"
 
 
 def parsed_status(spark: SparkSession, folder: str,
@@ -91,3 +92,71 @@ def device_padded_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def finite_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned fixes with finite latitude and longitude."""
     return clean_fixes(spark, folder).where(is_finite("longitude", "latitude"))
+
+
+# ---------------------------------------------------------------- maps
+
+def device_density_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Equalized 700×700 raster of the cleaned fixes over their full extent (repeats counted)."""
+    grid = density.density_grid(finite_fixes(spark, folder), 700, 700)
+    return density.equalize(grid).select("px", "py", "n", "shade")
+
+
+def device_density_viewports(spark: SparkSession, folder: str) -> DataFrame:
+    """One equalized raster of the cleaned fixes per map window."""
+    vp = read_table(spark, folder, VIEWPORTS)
+    return density.viewport_grid(finite_fixes(spark, folder), vp).select(
+        "viewport_id", "px", "py", "n", "shade")
+
+
+def density_map_per_manufacturer(spark: SparkSession, folder: str) -> DataFrame:
+    """One equalized 500×500 raster per manufacturer, each over its own extent."""
+    grid = density.density_grid(finite_fixes(spark, folder), 500, 500, ("manufacturer",))
+    return density.equalize(grid, ("manufacturer",)).select("manufacturer", "px", "py", "n", "shade")
+
+
+# ---------------------------------------------------------------- clustering
+
+def device_points(spark: SparkSession, folder: str) -> DataFrame:
+    """One point per distinct ``line_id`` of the cleaned fixes with finite coordinates."""
+    return finite_fixes(spark, folder).dropDuplicates(["line_id"])
+
+
+def device_fit_state(spark: SparkSession, folder: str, work_path: str | None = None) -> DataFrame:
+    return kmeans.fit(spark, device_points(spark, folder), "line_id", work_path=work_path)
+
+
+def device_kmeans_fit(spark: SparkSession, folder: str, work_path: str | None = None) -> DataFrame:
+    """The clustering fitted to the cleaned device fixes."""
+    return kmeans.fit_summary(device_fit_state(spark, folder, work_path))
+
+
+def kmeans_fit_per_manufacturer(spark: SparkSession, folder: str,
+                                work_path: str | None = None) -> DataFrame:
+    """One fit per manufacturer with at least eight points, all groups stepping together."""
+    state = kmeans.fit(spark, device_points(spark, folder), "line_id", group_col="manufacturer",
+                       work_path=work_path)
+    return kmeans.fit_summary(state, "manufacturer")
+
+
+def label_device_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cleaned fix (one per ``line_id``) with its nearest cluster of the device fit."""
+    state = device_fit_state(spark, folder)
+    path = run_dir(spark, "kmeans_state")
+    state.write.mode("errorifexists").parquet(path)
+    labelled = kmeans.assign_nearest_cluster(device_points(spark, folder), spark.read.parquet(path))
+    return labelled.select("line_id", "manufacturer", "label", "distance")
+
+
+# ---------------------------------------------------------------- tracks
+
+def device_track_distance(spark: SparkSession, folder: str, bucket_seconds: int = 60) -> DataFrame:
+    """Great-circle distance each device travelled over its time-ordered fixes."""
+    fixes = parsed_status(spark, folder).dropDuplicates(["line_id"])
+    kept = cleaning.clean_device_status(fixes.withColumnRenamed("device_id", "_device"),
+                                        keep=("line_id", "_device"))
+    usable = (kept.where(F.col("_device").isNotNull() & is_finite("latitude", "longitude"))
+              .withColumn("ts", tracks.fix_time("date"))
+              .where(F.col("ts").isNotNull())
+              .select(F.col("_device").alias("device_id"), "line_id", "ts", "latitude", "longitude"))
+    return tracks.track_distance(usable, "device_id", bucket_seconds=bucket_seconds)
