@@ -382,14 +382,16 @@ def _chunk_runner(metric: str, threshold: float, chunk_steps: int):
 def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | None = None,
         k: int = K, seed: int = SEED, lanes: int = LANES, stride: int = STRIDE,
         take: int = TAKE, threshold: float = THRESHOLD, metric: str = SCALED,
-        chunk_steps: int = 32, work_path: str | None = None,
+        chunk_steps: int = 32, work_path: str | None = None, max_chunks: int | None = None,
         lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Fit the clustering to ``points`` (one fit per ``group_col`` value when given).
 
     ``points`` need ``id_col`` (unique within a group) and finite ``lon`` and
     ``lat``.  Intermediate tables and the per-step state go under
     ``work_path``; calling ``fit`` again with the same ``work_path`` resumes
-    from the last kept step and gives the same result.
+    from the last kept step and gives the same result.  ``max_chunks`` stops
+    after that many chunks of ``chunk_steps`` steps (the result is then the
+    state reached so far, with ``stop_reason`` ``running``).
 
     Returns the final state per label and group:
     ``[group,] label, count, sum_lon, sum_lat, sumsq_lon, sumsq_lat, steps, stop_reason``.
@@ -418,7 +420,9 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     batches = spark.read.parquet(f"{work}/batches")
     meta = spark.read.parquet(f"{work}/meta")
     runner = _chunk_runner(metric, threshold, chunk_steps)
-    while True:
+    chunks = 0
+    while max_chunks is None or chunks < max_chunks:
+        chunks += 1
         latest = _latest_state(spark.read.parquet(state_path))
         active = latest.where(F.col("status") == RUNNING).join(meta, "_g")
         bounds = active.agg(F.min("step").alias("lo"), F.max("step").alias("hi")).first()
