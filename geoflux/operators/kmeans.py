@@ -445,6 +445,34 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     return result
 
 
+def step_states(spark: SparkSession, work_path: str, group_col: str | None = None) -> DataFrame:
+    """Every kept step of a fit run under ``work_path``: ``[group,] step, status, label, c, S, Q``.
+
+    Step 0 is the seed state; step ``t`` is the state after ``t`` steps.
+    """
+    states = spark.read.parquet(f"{work_path}/state").dropDuplicates(["_g", "label", "step"])
+    return states.select(*([F.col("_g").alias(group_col)] if group_col else []),
+                         "step", "status", *STATE_COLUMNS)
+
+
+def history(states: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """The recorded history of a fit: the summary of every step except a converging last one.
+
+    A fit records its state before each convergence test and stops before
+    recording the step that passes it, so a converged fit's history ends one
+    step before its final state.  Returns ``[groups,] iteration, label, count,
+    longitude, latitude, width, height``.
+    """
+    last = states.groupBy(*group_cols).agg(F.max("step").alias("_last"))
+    final_status = (states.join(last, list(group_cols)) if group_cols else states.crossJoin(last))
+    final_status = (final_status.where(F.col("step") == F.col("_last"))
+                    .select(*group_cols, "_last", F.col("status").alias("_final")).distinct())
+    kept = (states.join(final_status, list(group_cols)) if group_cols else states.crossJoin(final_status))
+    kept = kept.where((F.col("step") < F.col("_last")) | (F.col("_final") != F.lit(CONVERGED)))
+    return cluster_summary(kept.withColumnRenamed("step", "iteration"),
+                           (*group_cols, "iteration"))
+
+
 def fit_summary(state: DataFrame, group_col: str | None = None) -> DataFrame:
     """The fitted clusters as ``[group,] label, count, longitude, latitude, width, height, steps, stop_reason``."""
     g = (group_col,) if group_col else ()

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from geoflux.functions.geo import haversine_km, is_finite, km_to_miles
 from geoflux.operators import density, kmeans
-from geoflux.operators.profile import point_profile
+from geoflux.operators.profile import padded_bounds, point_profile
 from geoflux.session import run_dir
+from geoflux.sources import history
+from geoflux.sources.history import HISTORY_COLUMNS
 from geoflux.sources.tables import read_table
 
 GEO_SAMPLES = "geo_samples"
@@ -105,6 +107,24 @@ def kmeans_fit_geodesic(spark: SparkSession, folder: str, work_path: str | None
     return kmeans.fit_summary(fit_state(spark, folder, kmeans.GEODESIC, work_path))
 
 
+def kmeans_history(spark: SparkSession, folder: str, out_path: str | None = None,
+                   work_path: str | None = None) -> DataFrame:
+    """The fit's recorded history with the padded bounds, written as JSON Lines and read back.
+
+    One row per (iteration, label): the seeds are iteration 0, then every
+    step up to but not including a converging one.
+    """
+    work = work_path or run_dir(spark, "kmeans_fit")
+    points = geo_points(spark, folder)
+    kmeans.fit(spark, points, "sample_id", work_path=work)
+    hist = kmeans.history(kmeans.step_states(spark, work))
+    bounds = F.broadcast(padded_bounds(points))
+    rows = hist.crossJoin(bounds).select(*HISTORY_COLUMNS[1:])
+    path = out_path or run_dir(spark, "kmeans_history")
+    history.write_history_jsonl(rows, path)
+    return history.read_history_jsonl(spark, path).select(*HISTORY_COLUMNS[1:])
+
+
 def _final_state(spark: SparkSession, folder: str) -> DataFrame:
     # The state is k rows; keeping it in the shared folder lets every later
     # job read it without re-running the fit.

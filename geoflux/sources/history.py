@@ -85,3 +85,31 @@ def read_history_jsonl(spark: SparkSession, path: str) -> DataFrame:
               "latitude double, width double, height double, max_long int, min_long int, "
               "max_lat int, min_lat int")
     return spark.read.schema(schema).json(path)
+
+
+def nested_history_documents(rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Build the nested saved-history layout, one JSON object per ``id_col``, as ``id, body``.
+
+    Each document gathers one history (its iterations times its labels), so
+    a document's size is bounded by the fit that produced it.
+    """
+    per_iteration = (rows.groupBy(id_col, "iteration", *BOUND_KEYS)
+                     .agg(F.sort_array(F.collect_list(F.struct(
+                         "label", "count", "longitude", "latitude", "width", "height"))).alias("_c")))
+    snapshot = F.struct(*[F.col("_c")[name].alias(name) for name in
+                          ("label", "count", "longitude", "latitude", "width", "height")])
+    docs = per_iteration.groupBy(id_col, *BOUND_KEYS).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("iteration").cast("string"), snapshot)))
+        .alias("_iters"))
+    iters = F.to_json("_iters")
+    # Null bounds are left out of the object, so they read back as absent.
+    bounds = F.to_json(F.struct(*BOUND_KEYS))
+    body = F.when(bounds == F.lit("{}"), iters).otherwise(F.concat(
+        iters.substr(F.lit(1), F.length(iters) - 1), F.lit(","),
+        bounds.substr(F.lit(2), F.length(bounds))))
+    return docs.select(id_col, body.alias("body"))
+
+
+def write_history_documents(docs: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write each nested document as one text file line (``body`` only)."""
+    docs.select("body").write.mode(mode).text(path)
