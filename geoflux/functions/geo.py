@@ -81,3 +81,15 @@ def in_window(lon, lat, min_lon, max_lon, min_lat, max_lat) -> Column:
     """Bounds-inclusive test of a point against a lon/lat window."""
     x, y = _col(lon), _col(lat)
     return (x >= _col(min_lon)) & (x <= _col(max_lon)) & (y >= _col(min_lat)) & (y <= _col(max_lat))
+
+
+def evaluate_once(*fields: Column) -> Column:
+    """Generator that emits ``fields`` as the columns of exactly one row per input row.
+
+    Filters on parsed fields are otherwise pushed below the projection that
+    parses them, and the parsing expression (a split, say) is then copied
+    into every condition and evaluated once per use.  A filter cannot pass
+    a generator, so each field is computed once and still runs in generated
+    code.
+    """
+    return F.inline(F.array(F.struct(*fields)))

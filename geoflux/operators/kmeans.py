@@ -382,7 +382,7 @@ def _chunk_runner(metric: str, threshold: float, chunk_steps: int):
 def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | None = None,
         k: int = K, seed: int = SEED, lanes: int = LANES, stride: int = STRIDE,
         take: int = TAKE, threshold: float = THRESHOLD, metric: str = SCALED,
-        chunk_steps: int = 32, work_path: str | None = None, max_chunks: int | None = None,
+        chunk_steps: int = 64, work_path: str | None = None, max_chunks: int | None = None,
         lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Fit the clustering to ``points`` (one fit per ``group_col`` value when given).
 
@@ -398,13 +398,15 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     """
     ship_package(spark)
     work = work_path or run_dir(spark, "kmeans_fit")
-    pts = points.select(
-        (F.col(group_col).cast("string") if group_col else F.lit("")).alias("_g"),
-        F.col(id_col).alias("_id"), F.col(lon).alias("longitude"), F.col(lat).alias("latitude"))
-
     state_path = f"{work}/state"
-    state_all = _read_if_exists(spark, state_path)
-    if state_all is None:
+    if _read_if_exists(spark, state_path) is None:
+        # The points are written once; numbering, seeding and scheduling all
+        # read this copy instead of re-running the query that produced them.
+        (points.select(
+            (F.col(group_col).cast("string") if group_col else F.lit("")).alias("_g"),
+            F.col(id_col).alias("_id"), F.col(lon).alias("longitude"), F.col(lat).alias("latitude"))
+         .write.mode("errorifexists").parquet(f"{work}/points"))
+        pts = spark.read.parquet(f"{work}/points")
         if group_col:
             sample = grouped_seeded_sample(pts, "_g", "_id", k, seed)
         else:
@@ -485,8 +487,9 @@ def _prepare_batches(spark, pts, work, lanes, stride, take):
     """Number the points per group and keep the rows some step reads, ordered by step."""
     sched = minibatch_schedule(spark, pts, "_id", "_g", lanes, stride, take,
                                path=f"{work}/positions")
+    # Sorted by step inside each file, so a chunk's step range prunes row groups.
     (sched.select("_g", "pos", "step", "longitude", "latitude")
-     .repartitionByRange("step", "_g").sortWithinPartitions("step", "_g", "pos")
+     .sortWithinPartitions("step", "_g", "pos")
      .write.mode("errorifexists").parquet(f"{work}/batches"))
     positions = spark.read.parquet(f"{work}/positions")
     meta = positions.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))

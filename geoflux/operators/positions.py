@@ -56,6 +56,10 @@ def number_rows(spark: SparkSession, df: DataFrame, order_col: str,
               .withColumn("_before", F.coalesce(
                   F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .withColumn("n", F.sum("_cnt").over(Window.partitionBy(*gcols))))
-    joined = join_small(staged.withColumn("_part", part), blocks, on=["_part", *gcols])
+    if group_col:
+        joined = join_small(staged.withColumn("_part", part), blocks, on=["_part", *gcols])
+    else:
+        # Without groups there is one offsets row per task of the sort.
+        joined = staged.withColumn("_part", part).join(F.broadcast(blocks), "_part")
     return (joined.withColumn("pos", F.col("_before") + local - F.col("_first"))
             .drop("_mid", "_part", "_cnt", "_first", "_before"))

@@ -118,8 +118,14 @@ def density_map_per_manufacturer(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- clustering
 
 def device_points(spark: SparkSession, folder: str) -> DataFrame:
-    """One point per distinct ``line_id`` of the cleaned fixes with finite coordinates."""
-    return finite_fixes(spark, folder).dropDuplicates(["line_id"])
+    """One point per distinct ``line_id`` of the cleaned fixes with finite coordinates.
+
+    Rows sharing a ``line_id`` are copies of one delivery, so a plain
+    ``distinct`` over the needed columns (a hash aggregate that combines per
+    task) keeps one of each.
+    """
+    return (finite_fixes(spark, folder)
+            .select("line_id", "manufacturer", "latitude", "longitude").distinct())
 
 
 def device_fit_state(spark: SparkSession, folder: str, work_path: str | None = None) -> DataFrame:
@@ -152,9 +158,8 @@ def label_device_fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_track_distance(spark: SparkSession, folder: str, bucket_seconds: int = 60) -> DataFrame:
     """Great-circle distance each device travelled over its time-ordered fixes."""
-    fixes = parsed_status(spark, folder).dropDuplicates(["line_id"])
-    kept = cleaning.clean_device_status(fixes.withColumnRenamed("device_id", "_device"),
-                                        keep=("line_id", "_device"))
+    parsed = parsed_status(spark, folder).withColumnRenamed("device_id", "_device")
+    kept = cleaning.clean_device_status(parsed, keep=("line_id", "_device")).distinct()
     usable = (kept.where(F.col("_device").isNotNull() & is_finite("latitude", "longitude"))
               .withColumn("ts", tracks.fix_time("date"))
               .where(F.col("ts").isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from geoflux.functions.geo import parse_decimal
+from geoflux.functions.geo import evaluate_once, parse_decimal
 
 TEXT_FIELDS = ["date", "model", "device_id", "f4", "f5", "f6", "f7", "f8", "f9", "f10", "f11", "f12"]
 COORD_FIELDS = ["latitude", "longitude"]
@@ -36,7 +36,7 @@ def parse_status_lines(lines: DataFrame, line_col: str = "line", delimiter: str
         raw = F.nullif(F.get(F.col("_parts"), i), F.lit(""))
         value = raw if isinstance(field.dataType, StringType) else parse_decimal(raw)
         fields.append(value.alias(field.name))
-    return lines.select(*keep, parts.alias("_parts")).select(*keep, *fields)
+    return lines.select(*keep, parts.alias("_parts")).select(*keep, evaluate_once(*fields))
 
 
 def read_status_files(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:

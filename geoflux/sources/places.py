@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoflux.functions.geo import is_finite, parse_decimal
+from geoflux.functions.geo import evaluate_once, is_finite, parse_decimal
 
 HEADER_LINE = "Latitude Longitude Link"
 CSV_COLUMNS = ["Latitude", "Longitude", "Link"]
@@ -18,17 +18,18 @@ CSV_COLUMNS = ["Latitude", "Longitude", "Link"]
 def split_place_fields(lines: DataFrame, line_col: str = "line",
                        keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """``keep..., Latitude, Longitude, Link`` as text; missing or empty fields are null."""
-    parts = F.split(F.col(line_col), " ", -1)
-    return lines.select(*keep, *[
-        F.nullif(F.get(parts, i), F.lit("")).alias(name) for i, name in enumerate(CSV_COLUMNS)])
+    parts = lines.select(*keep, F.split(F.col(line_col), " ", -1).alias("_parts"))
+    return parts.select(*keep, evaluate_once(*[
+        F.nullif(F.get(F.col("_parts"), i), F.lit("")).alias(name) for i, name in enumerate(CSV_COLUMNS)]))
 
 
 def parse_place_lines(lines: DataFrame, line_col: str = "line",
                       keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Typed ``latitude, longitude, link`` for lines whose coordinates are both finite."""
     fields = split_place_fields(lines, line_col, keep)
-    typed = fields.select(*keep, parse_decimal("Latitude").alias("latitude"),
-                          parse_decimal("Longitude").alias("longitude"), F.col("Link").alias("link"))
+    typed = fields.select(*keep, evaluate_once(
+        parse_decimal("Latitude").alias("latitude"), parse_decimal("Longitude").alias("longitude"),
+        F.col("Link").alias("link")))
     return typed.where(is_finite("latitude", "longitude"))
 
 
