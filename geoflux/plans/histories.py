@@ -44,13 +44,25 @@ def history_snapshot_last(spark: SparkSession, folder: str) -> DataFrame:
     return view.withColumn("_top", top).where(F.col("iteration") == F.col("_top")).drop("_top")
 
 
+def _with_previous(view: DataFrame, *cols: str) -> DataFrame:
+    """Add ``_prev_<col>`` from the same label's row at iteration ``i - 1`` (null when missing).
+
+    A window over each document's label, ordered by iteration, so every body
+    is parsed once and no self-join is needed.
+    """
+    w = Window.partitionBy("doc_id", "label").orderBy("iteration")
+    follows = F.lag("iteration").over(w) == F.col("iteration") - 1
+    out = view
+    for c in cols:
+        out = out.withColumn(f"_prev_{c}", F.when(follows, F.lag(c).over(w)))
+    return out.withColumn("_paired", F.coalesce(follows, F.lit(False)))
+
+
 def moves(view: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Centre moves between consecutive iterations, labels paired by value."""
-    prev = view.select("doc_id", (F.col("iteration") + 1).alias("iteration"), "label",
-                       F.col("longitude").alias("_plon"), F.col("latitude").alias("_plat"))
-    paired = view.where(F.col("iteration") >= 1).join(prev, ["doc_id", "iteration", "label"])
-    dlon = F.col("longitude") - F.col("_plon")
-    dlat = F.col("latitude") - F.col("_plat")
+    paired = _with_previous(view, "longitude", "latitude").where(F.col("_paired"))
+    dlon = F.col("longitude") - F.col("_prev_longitude")
+    dlat = F.col("latitude") - F.col("_prev_latitude")
     ok = F.coalesce((F.abs(dlon) < threshold) & (F.abs(dlat) < threshold), F.lit(False))
     step = F.bool_and(ok).over(Window.partitionBy("doc_id", "iteration"))
     return paired.select("doc_id", "iteration", "label", dlon.alias("dlon"), dlat.alias("dlat"),
@@ -64,7 +76,10 @@ def history_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_invariants(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: paired seeds, counts that never fall, no recorded converged step."""
-    view = history_view(spark, folder)
+    # Four aggregates read the view; parse the JSON bodies once into a table.
+    path = run_dir(spark, "history_view")
+    history_view(spark, folder).write.mode("errorifexists").parquet(path)
+    view = spark.read.parquet(path)
     root2 = F.sqrt(F.lit(2.0)) / 10
 
     def close(actual, expected):
@@ -76,10 +91,8 @@ def history_invariants(spark: SparkSession, folder: str) -> DataFrame:
     seeds = (view.where(F.col("iteration") == 0).groupBy("doc_id").agg(
         F.countDistinct("label").cast("int").alias("k"),
         F.bool_and(F.coalesce(seed_ok, F.lit(False))).alias("_seeds_ok")))
-    prev = view.select("doc_id", (F.col("iteration") + 1).alias("iteration"), "label",
-                       F.col("count").alias("_prev"))
-    falls = (view.join(prev, ["doc_id", "iteration", "label"])
-             .groupBy("doc_id").agg(F.bool_or(F.col("count") < F.col("_prev")).alias("_falls")))
+    falls = (_with_previous(view, "count").where(F.col("_paired"))
+             .groupBy("doc_id").agg(F.bool_or(F.col("count") < F.col("_prev_count")).alias("_falls")))
     converged = (moves(view).groupBy("doc_id")
                  .agg(F.bool_or("step_converged").alias("_converged")))
     docs = view.groupBy("doc_id").agg(F.countDistinct("iteration").cast("int").alias("iterations"))
