@@ -39,13 +39,13 @@ def test_parse_pads_short_lines_and_ignores_extra_fields(spark):
 
 
 def test_decimal_parsing_rejects_spaces_and_words(spark):
-    df = spark.createDataFrame([(s,) for s in ["1", "-2.5", "+3.", ".5", "1e3", " 1", "1 ", "n/a", "NaN", "nan",
-                                               "Infinity", "1d", "", None]], "s string")
+    df = spark.createDataFrame([(s,) for s in ["1", "-2.5", "+3.25", "7E-1", "1e3", " 1", "1 ", "n/a", "NaN", "nan",
+                                               "Infinity", "1d", "", None, "5.", ".5"]], "s string")
     got = [r[0] for r in df.select(parse_decimal("s")).collect()]
-    assert got[:5] == [1.0, -2.5, 3.0, 0.5, 1000.0]
+    assert got[:5] == [1.0, -2.5, 3.25, 0.7, 1000.0]
     assert got[5:8] == [None, None, None]
     assert math.isnan(got[8])
-    assert got[9:] == [None] * 5
+    assert got[9:] == [None] * 7
 
 
 def test_cleaning_rules_and_model_split(spark):

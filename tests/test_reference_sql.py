@@ -8,10 +8,12 @@ import pytest
 
 from geoflux.plans import devices, geo, histories, places, texts
 from geoflux.plans.reference_sql import reference_sql
+from geoflux.streaming import density_stream, device_etl_stream, kmeans_stream, word_count_stream
 from tests.conftest import assert_same_rows, duckdb_rows, spark_rows, table_folder
 
 TABLES = ["status_lines", "geo_samples", "place_lines", "text_lines", "history_docs", "viewports"]
-PLAN_MODULES = [devices, geo, histories, places, texts]
+PLAN_MODULES = [devices, geo, histories, places, texts,
+                density_stream, device_etl_stream, kmeans_stream, word_count_stream]
 SQL = reference_sql()
 
 
