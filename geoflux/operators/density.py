@@ -70,19 +70,54 @@ def viewport_cells(points: DataFrame, viewports: DataFrame, lon: str = "longitud
                    lat: str = "latitude", keep: tuple[str, ...] = ()) -> DataFrame:
     """Points inside each viewport with their cell: ``viewport_id, keep..., px, py``.
 
-    The viewports table is a short fixed list, broadcast after a size check;
-    the join is a bounds-inclusive range condition.
+    Bounds are inclusive.  A short window list is broadcast and tested per
+    point; a longer one is joined through the tiles the windows cover.
     """
     vp = viewports.select("viewport_id", "min_lon", "max_lon", "min_lat", "max_lat",
                           "width_px", "height_px")
-    cond = in_window(F.col(lon), F.col(lat), vp["min_lon"], vp["max_lon"], vp["min_lat"], vp["max_lat"])
-    joined = _range_join(points, vp, cond)
+    joined = window_join(points, vp, lon, lat)
     return joined.select(
         "viewport_id", *keep,
         cell_index(lon, "min_lon", "max_lon", F.col("width_px")).alias("px"),
         cell_index(lat, "min_lat", "max_lat", F.col("height_px")).alias("py"))
 
 
+# Window lists up to this size are broadcast and tested point by point.
+NESTED_LOOP_WINDOWS = 64
+# Tile edge in degrees for joining points to many windows.
+TILE_DEGREES = 1.0
+
+
+def window_join(points: DataFrame, windows: DataFrame, lon: str = "longitude",
+                lat: str = "latitude", nested_loop_limit: int = NESTED_LOOP_WINDOWS,
+                tile: float = TILE_DEGREES) -> DataFrame:
+    """Pair points with every window (``min_lon..max_lat``, inclusive) that contains them.
+
+    With at most ``nested_loop_limit`` windows (checked), the windows are
+    broadcast and each point is tested against each.  Otherwise every window
+    is listed once per ``tile``-degree tile it overlaps, every point gets its
+    one tile, and an equi-join on the tile followed by the exact bounds test
+    finds each (point, window) pair exactly once.
+    """
+    cond = in_window(F.col(lon), F.col(lat), windows["min_lon"], windows["max_lon"],
+                     windows["min_lat"], windows["max_lat"])
+    if windows.limit(nested_loop_limit + 1).count() <= nested_loop_limit:
+        return points.join(F.broadcast(windows), cond, "inner")
+    tile_x = F.floor(F.col(lon) / tile).cast("bigint")
+    tile_y = F.floor(F.col(lat) / tile).cast("bigint")
+    tiled_points = points.where(is_finite(lon, lat)).withColumn("_tx", tile_x).withColumn("_ty", tile_y)
+    tiled_windows = (windows
+                     .withColumn("_tx", F.explode(F.sequence(
+                         F.floor(F.col("min_lon") / tile).cast("bigint"),
+                         F.floor(F.col("max_lon") / tile).cast("bigint"))))
+                     .withColumn("_ty", F.explode(F.sequence(
+                         F.floor(F.col("min_lat") / tile).cast("bigint"),
+                         F.floor(F.col("max_lat") / tile).cast("bigint")))))
+    joined = tiled_points.join(tiled_windows, ["_tx", "_ty"])
+    return joined.where(in_window(F.col(lon), F.col(lat), F.col("min_lon"), F.col("max_lon"),
+                                  F.col("min_lat"), F.col("max_lat"))).drop("_tx", "_ty")
+
+
 def viewport_grid(points: DataFrame, viewports: DataFrame, lon: str = "longitude",
                   lat: str = "latitude") -> DataFrame:
     """``viewport_id, px, py, n`` for every viewport with points, then equalized per viewport."""
@@ -91,13 +126,6 @@ def viewport_grid(points: DataFrame, viewports: DataFrame, lon: str = "longitude
     return equalize(grid, ("viewport_id",))
 
 
-def _range_join(points: DataFrame, windows: DataFrame, cond: Column, limit: int = 10_000) -> DataFrame:
-    rows = windows.limit(limit + 1).count()
-    if rows > limit:
-        raise ValueError(f"more than {limit} map windows; split the windows table")
-    return points.join(F.broadcast(windows), cond, "inner")
-
-
 # ---------------------------------------------------------------- spreading
 
 NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]

@@ -201,3 +201,20 @@ def test_number_rows_is_dense_and_ordered(spark, scratch):
         got = sorted((r["pos"], r["id"]) for r in rows if r["g"] == g)
         assert got == list(enumerate(sorted(ids)))
         assert {r["n"] for r in rows if r["g"] == g} == {len(ids)}
+
+
+def test_tiled_window_join_equals_nested_loop(spark):
+    import random
+    rng = random.Random(5)
+    pts = spark.createDataFrame(
+        [(i, rng.uniform(-130, -60), rng.uniform(20, 55)) for i in range(3000)]
+        + [(5000, -100.0, 40.0), (5001, -90.0, 40.0), (5002, -75.2, 39.9), (5003, -180.0, -90.0)],
+        "id int, longitude double, latitude double")
+    wins = [(i, lo, lo + w, la, la + h) for i, (lo, w, la, h) in enumerate(
+        [(rng.uniform(-130, -60), rng.uniform(0, 20), rng.uniform(20, 55), rng.uniform(0, 10)) for _ in range(120)])]
+    wins += [(1000, -100.0, -90.0, 40.0, 40.0), (1001, -75.2, -75.1, 39.9, 40.0), (1002, -180.0, 180.0, -90.0, 90.0)]
+    vp = spark.createDataFrame(wins, "viewport_id int, min_lon double, max_lon double, min_lat double, max_lat double")
+    tiled = {(r["id"], r["viewport_id"]) for r in density.window_join(pts, vp, nested_loop_limit=10).collect()}
+    nested = {(r["id"], r["viewport_id"]) for r in density.window_join(pts, vp, nested_loop_limit=1000).collect()}
+    assert tiled == nested and len(tiled) > 3000
+    assert (5000, 1000) in tiled and (5001, 1000) in tiled and (5002, 1001) in tiled and (5003, 1002) in tiled
