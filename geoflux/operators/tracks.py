@@ -27,36 +27,51 @@ FIX_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[ :]|[0-9]{4}/[0-9]{2}/[0-9]{2}
 
 
 def fix_time(date_col) -> Column:
-    """The fix time of a date text in one of the accepted layouts, else null."""
+    """The fix time of a date text in one of the accepted layouts, else null.
+
+    The text is read field by field into a timestamp without time zone, so
+    the result does not depend on the session's zone; impossible dates give
+    null.
+    """
     d = F.col(date_col) if isinstance(date_col, str) else date_col
-    norm = F.concat(F.substring(d, 1, 4), F.lit("-"), F.substring(d, 6, 2), F.lit("-"),
-                    F.substring(d, 9, 2), F.lit(" "), F.substring(d, 12, 8),
-                    F.when(F.length(d) > 19, F.substring(d, 20, 4)).otherwise(F.lit(".000")))
-    return F.when(d.rlike(FIX_TIME_PATTERN),
-                  F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss.SSS")))
+    part = lambda start, size: F.substring(d, start, size).cast("int")
+    seconds = F.concat(F.substring(d, 18, 2),
+                       F.when(F.length(d) > 19, F.substring(d, 20, 4)).otherwise(F.lit("")))
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                  seconds.cast("decimal(8,3)"))
+    return F.when(d.rlike(FIX_TIME_PATTERN), ts)
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def track_distance(fixes: DataFrame, key: str, ts: str = "ts", tiebreak: str = "line_id",
                    lat: str = "latitude", lon: str = "longitude",
                    bucket_seconds: int = 60) -> DataFrame:
     """``key, fixes, km, miles``: distance summed over consecutive fixes of each key."""
-    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).alias("_bucket")
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), F.col(ts))
+    bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000)).alias("_bucket")
     pts = fixes.select(key, tiebreak, ts, lat, lon, bucket)
 
     w1 = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
-    seg = haversine_km(F.lag(lat).over(w1), F.lag(lon).over(w1), F.col(lat), F.col(lon))
+    # The previous fix is looked up once, then used by the distance formula.
+    prev = pts.select("*", F.lag(F.struct(F.col(lat).alias("lat"), F.col(lon).alias("lon")))
+                      .over(w1).alias("_prev"))
+    seg = haversine_km(F.col("_prev.lat"), F.col("_prev.lon"), F.col(lat), F.col(lon))
     point = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("i"),
                      F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    per_bucket = (pts.select(key, "_bucket", seg.alias("_seg"), point.alias("_p"))
+    per_bucket = (prev.select(key, "_bucket", seg.alias("_seg"), point.alias("_p"))
                   .groupBy(key, "_bucket").agg(
                       F.count(F.lit(1)).alias("_n"),
                       F.coalesce(F.sum("_seg"), F.lit(0.0)).alias("_km"),
                       F.min("_p").alias("_first"), F.max("_p").alias("_last")))
 
     w2 = Window.partitionBy(key).orderBy("_bucket")
-    prev = F.lag("_last").over(w2)
-    bridge = haversine_km(prev["lat"], prev["lon"], F.col("_first")["lat"], F.col("_first")["lon"])
-    joined = per_bucket.select(key, "_n", "_km", F.coalesce(bridge, F.lit(0.0)).alias("_bridge"))
+    linked = per_bucket.select("*", F.lag("_last").over(w2).alias("_before"))
+    bridge = haversine_km(F.col("_before.lat"), F.col("_before.lon"),
+                          F.col("_first.lat"), F.col("_first.lon"))
+    joined = linked.select(key, "_n", "_km", F.coalesce(bridge, F.lit(0.0)).alias("_bridge"))
     out = joined.groupBy(key).agg(
         F.sum("_n").alias("fixes"), (F.sum("_km") + F.sum("_bridge")).alias("km"))
     return out.select(key, "fixes", "km", km_to_miles("km").alias("miles"))

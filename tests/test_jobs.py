@@ -181,3 +181,22 @@ def test_cluster_member_counts_cover_all_points(spark):
     best = (geo.point_cluster_scaled_distances(spark, path).groupBy("sample_id")
             .agg(F.min("distance").alias("d")).collect())
     assert all(math.isclose(labels[r["sample_id"]][1], r["d"], rel_tol=1e-12) for r in best)
+
+
+def test_fix_order_ignores_session_time_zone(spark):
+    # made-up fixes around a daylight-saving change in some zones; the texts are UTC
+    rows = [(1, "dev", "2026-03-08 01:59:00", 40.0, -74.0), (2, "dev", "2026-03-08 02:30:00", 41.0, -74.0),
+            (3, "dev", "2026-03-08 03:10:00.250", 40.5, -74.0), (4, "dev", "2026-03-08:02:45:00", 40.0, -75.0)]
+    df = spark.createDataFrame(rows, "line_id bigint, device_id string, date string, latitude double, longitude double")
+    fixes = df.withColumn("ts", tracks.fix_time("date"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(tracks.track_distance(fixes, "device_id").first()["km"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    order = [(40.0, -74.0), (41.0, -74.0), (40.0, -75.0), (40.5, -74.0)]
+    want = sum(_km(a[0], a[1], b[0], b[1]) for a, b in zip(order, order[1:]))
+    assert math.isclose(results[0], want, rel_tol=1e-12) and math.isclose(results[1], want, rel_tol=1e-12)
