@@ -27,31 +27,31 @@ FIX_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[ :]|[0-9]{4}/[0-9]{2}/[0-9]{2}
 
 
 def fix_time(date_col) -> Column:
-    """The fix time of a date text in one of the accepted layouts, else null.
+    """Microseconds since 1970-01-01 of a date text in an accepted layout, else null.
 
-    The text is read field by field into a timestamp without time zone, so
-    the result does not depend on the session's zone; impossible dates give
-    null.
+    The text is read as UTC field by field, so the value does not depend on
+    the session's time zone; impossible dates such as 30 February give null.
     """
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     part = lambda start, size: F.substring(d, start, size).cast("int")
     seconds = F.concat(F.substring(d, 18, 2),
-                       F.when(F.length(d) > 19, F.substring(d, 20, 4)).otherwise(F.lit("")))
-    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-                                  seconds.cast("decimal(8,3)"))
-    return F.when(d.rlike(FIX_TIME_PATTERN), ts)
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+                       F.when(F.length(d) > 19, F.substring(d, 20, 4)).otherwise(F.lit(""))
+                       ).cast("decimal(8,3)")
+    valid = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
+    day = F.unix_date(valid.cast("date")).cast("bigint")
+    minutes = day * 1440 + part(12, 2) * 60 + part(15, 2)
+    micros = minutes * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+    return F.when(d.rlike(FIX_TIME_PATTERN) & valid.isNotNull(), micros)
 
 
 def track_distance(fixes: DataFrame, key: str, ts: str = "ts", tiebreak: str = "line_id",
                    lat: str = "latitude", lon: str = "longitude",
                    bucket_seconds: int = 60) -> DataFrame:
-    """``key, fixes, km, miles``: distance summed over consecutive fixes of each key."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch(), F.col(ts))
-    bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000)).alias("_bucket")
+    """``key, fixes, km, miles``: distance summed over consecutive fixes of each key.
+
+    ``ts`` is the fix time in microseconds since the epoch (see :func:`fix_time`).
+    """
+    bucket = F.floor(F.col(ts) / F.lit(bucket_seconds * 1_000_000)).alias("_bucket")
     pts = fixes.select(key, tiebreak, ts, lat, lon, bucket)
 
     w1 = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
