@@ -148,9 +148,7 @@ def kmeans_fit_per_manufacturer(spark: SparkSession, folder: str,
 def label_device_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Each cleaned fix (one per ``line_id``) with its nearest cluster of the device fit."""
     state = device_fit_state(spark, folder)
-    path = run_dir(spark, "kmeans_state")
-    state.write.mode("errorifexists").parquet(path)
-    labelled = kmeans.assign_nearest_cluster(device_points(spark, folder), spark.read.parquet(path))
+    labelled = kmeans.assign_nearest_cluster(device_points(spark, folder), state)
     return labelled.select("line_id", "manufacturer", "label", "distance")
 
 

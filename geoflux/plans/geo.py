@@ -126,12 +126,9 @@ def kmeans_history(spark: SparkSession, folder: str, out_path: str | None = None
 
 
 def _final_state(spark: SparkSession, folder: str) -> DataFrame:
-    # The state is k rows; keeping it in the shared folder lets every later
-    # job read it without re-running the fit.
-    state = fit_state(spark, folder)
-    path = run_dir(spark, "kmeans_state")
-    state.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # The fit keeps every step's state in the shared folder; this reads the
+    # last step's k rows from there, so later jobs never re-run the fit.
+    return fit_state(spark, folder)
 
 
 def label_all_points(spark: SparkSession, folder: str) -> DataFrame:
