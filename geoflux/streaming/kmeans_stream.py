@@ -49,22 +49,25 @@ def step_batch(points: DataFrame, state: DataFrame, metric: str = kmeans.SCALED,
 
 def stream_step_writer(state_path: str, k: int = kmeans.K, seed: int = kmeans.SEED,
                        metric: str = kmeans.SCALED):
-    """A ``foreachBatch`` function running one step per micro-batch."""
+    """A ``foreachBatch`` function running one step per micro-batch.
+
+    The first batch holding at least ``2k`` usable points also provides the
+    seeds, from its own seeded sample.
+    """
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         points = (batch.where(is_finite("latitude", "longitude"))
                   .select("sample_id", "latitude", "longitude"))
         state = _latest_state(spark, state_path, before=batch_id)
         if state is None:
+            # The first batch with enough points seeds the clusters, then steps on itself.
             if points.limit(2 * k).count() < 2 * k:
                 return
-            merged = kmeans.seed_clusters(kmeans.seeded_sample(points, "sample_id", k, seed))
-            converged = F.lit(False)
-            out = merged.withColumn("converged", converged)
-        else:
-            merged, check = step_batch(points, state.select(*kmeans.STATE_COLUMNS), metric)
-            flag = check.first()
-            out = merged.withColumn("converged", F.lit(bool(flag and flag["converged"])))
+            seeds = kmeans.seed_clusters(kmeans.seeded_sample(points, "sample_id", k, seed))
+            state = spark.createDataFrame(seeds.collect(), seeds.schema)
+        merged, check = step_batch(points, state.select(*kmeans.STATE_COLUMNS), metric)
+        flag = check.first()
+        out = merged.withColumn("converged", F.lit(bool(flag and flag["converged"])))
         (out.withColumn("batch", F.lit(batch_id).cast("bigint")).select(*STREAM_STATE_COLUMNS)
          .write.mode("errorifexists")
          .parquet(f"{state_path}/batch_{batch_id:012d}_{uuid.uuid4().hex}"))

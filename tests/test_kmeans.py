@@ -225,3 +225,12 @@ def test_geo_fit_matches_brute_force_on_tables(spark):
     for j, (c, sl, sa, ql, qa) in want.items():
         expected.append((j, c, sl / c, sa / c, math.sqrt(ql / c) / 10, math.sqrt(qa / c) / 10, steps, reason))
     assert_same_rows([tuple(r) for r in got], expected)
+
+
+def test_zero_variance_is_floored(spark):
+    # one cluster of identical points: its variance is zero and is floored, not a failure
+    state = _state(spark, [(0, 2, 2.0, 4.0, 2.0, 8.0), (1, 2, 10.0, 10.0, 52.0, 52.0)])
+    pts = spark.createDataFrame([(1, 1.0, 2.0), (2, 1.0 + 1e-7, 2.0)], "id int, longitude double, latitude double")
+    got = {r["id"]: (r["label"], r["distance"]) for r in kmeans.assign_nearest_cluster(pts, state).collect()}
+    assert got[1] == (0, 0.0)
+    assert got[2][0] == 0 and math.isclose(got[2][1], 1e-7 / math.sqrt(1e-12), rel_tol=1e-6)

@@ -76,11 +76,11 @@ def test_kmeans_stream_steps_once_per_batch(spark, scratch):
     out = kmeans_stream.stream_states(spark, states)
     per_batch = {r["batch"]: r["n"] for r in out.groupBy("batch").agg(F.sum("count").alias("n")).collect()}
     assert sorted(per_batch) == [0, 1, 2, 3]
-    # each step adds every usable point of its batch to the state; the seeds count 8
+    # each step adds every usable point of its batch to the state; the seeds add 8
     usable = [spark.read.parquet(os.path.join(landing, f"chunk_{i:03d}.parquet"))
               .where("isnotnull(latitude) and isnotnull(longitude) and not isnan(latitude) and not isnan(longitude)"
                      " and abs(latitude) != double('inf') and abs(longitude) != double('inf')").count()
               for i in range(4)]
-    assert per_batch[0] == 8
+    assert per_batch[0] == 8 + usable[0]
     for b in (1, 2, 3):
         assert per_batch[b] == per_batch[b - 1] + usable[b]
