@@ -35,9 +35,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoflux.functions.geo import EARTH_RADIUS_KM, haversine_km, is_finite
-from geoflux.operators.positions import number_rows
-from geoflux.session import run_dir, ship_package
+from geoflux.functions.geo import EARTH_RADIUS_KM, haversine_km
+from geoflux.operators.positions import join_small, number_rows, positions_from
+from geoflux.session import committed, path_exists, run_dir, ship_package
 
 # Parameters of the clustering as the project runs it.
 K = 4
@@ -399,13 +399,16 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     ship_package(spark)
     work = work_path or run_dir(spark, "kmeans_fit")
     state_path = f"{work}/state"
-    if _read_if_exists(spark, state_path) is None:
-        # The points are written once; numbering, seeding and scheduling all
-        # read this copy instead of re-running the query that produced them.
-        (points.select(
-            (F.col(group_col).cast("string") if group_col else F.lit("")).alias("_g"),
-            F.col(id_col).alias("_id"), F.col(lon).alias("longitude"), F.col(lat).alias("latitude"))
-         .write.mode("errorifexists").parquet(f"{work}/points"))
+    if not path_exists(spark, state_path):
+        # Each preparation table is written once and kept; a fit restarted on
+        # the same folder skips the tables that were already committed.  The
+        # points are written first, so numbering, seeding and scheduling read
+        # this copy instead of re-running the query that produced them.
+        if not committed(spark, f"{work}/points"):
+            (points.select(
+                (F.col(group_col).cast("string") if group_col else F.lit("")).alias("_g"),
+                F.col(id_col).alias("_id"), F.col(lon).alias("longitude"), F.col(lat).alias("latitude"))
+             .write.mode("errorifexists").parquet(f"{work}/points"))
         pts = spark.read.parquet(f"{work}/points")
         if group_col:
             sample = grouped_seeded_sample(pts, "_g", "_id", k, seed)
@@ -432,8 +435,7 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
             break
         lo, hi = int(bounds["lo"]), int(bounds["hi"]) + chunk_steps
         starts = active.select("_g", F.col("step").alias("_from")).distinct()
-        chunk = (batches.where((F.col("step") >= lo) & (F.col("step") < hi))
-                 .join(F.broadcast(starts), "_g")
+        chunk = (join_small(batches.where((F.col("step") >= lo) & (F.col("step") < hi)), starts, "_g")
                  .where((F.col("step") >= F.col("_from")) & (F.col("step") < F.col("_from") + chunk_steps))
                  .select("_g", "pos", "step", "longitude", "latitude"))
         out = (chunk.groupBy("_g").cogroup(active.groupBy("_g"))
@@ -485,16 +487,23 @@ def fit_summary(state: DataFrame, group_col: str | None = None) -> DataFrame:
 
 def _prepare_batches(spark, pts, work, lanes, stride, take):
     """Number the points per group and keep the rows some step reads, ordered by step."""
-    sched = minibatch_schedule(spark, pts, "_id", "_g", lanes, stride, take,
-                               path=f"{work}/positions")
-    # Sorted by step inside each file, so a chunk's step range prunes row groups.
-    (sched.select("_g", "pos", "step", "longitude", "latitude")
-     .sortWithinPartitions("step", "_g", "pos")
-     .write.mode("errorifexists").parquet(f"{work}/batches"))
-    positions = spark.read.parquet(f"{work}/positions")
-    meta = positions.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-    total = F.ceil(F.floor(F.col("_n") / 2) / F.lit(stride)).cast("int")
-    meta.select("_g", total.alias("_total")).write.mode("errorifexists").parquet(f"{work}/meta")
+    if not committed(spark, f"{work}/batches"):
+        if committed(spark, f"{work}/positions"):
+            positioned = positions_from(spark, f"{work}/positions", "_g")
+            sched = (positioned.select("*", *schedule_columns(lanes, stride, take))
+                     .where(F.col("step").isNotNull()))
+        else:
+            sched = minibatch_schedule(spark, pts, "_id", "_g", lanes, stride, take,
+                                       path=f"{work}/positions")
+        # Sorted by step inside each file, so a chunk's step range prunes row groups.
+        (sched.select("_g", "pos", "step", "longitude", "latitude")
+         .sortWithinPartitions("step", "_g", "pos")
+         .write.mode("errorifexists").parquet(f"{work}/batches"))
+    if not committed(spark, f"{work}/meta"):
+        positions = spark.read.parquet(f"{work}/positions")
+        meta = positions.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+        total = F.ceil(F.floor(F.col("_n") / 2) / F.lit(stride)).cast("int")
+        meta.select("_g", total.alias("_total")).write.mode("errorifexists").parquet(f"{work}/meta")
 
 
 def _latest_state(state: DataFrame) -> DataFrame:
@@ -502,12 +511,3 @@ def _latest_state(state: DataFrame) -> DataFrame:
     top = state.groupBy("_g").agg(F.max("step").alias("_top"))
     return (state.join(top, "_g").where(F.col("step") == F.col("_top")).drop("_top")
             .dropDuplicates(["_g", "label", "step"]))
-
-
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a missing folder is the only expected failure
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
-            return None
-        raise

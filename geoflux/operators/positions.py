@@ -44,8 +44,12 @@ def number_rows(spark: SparkSession, df: DataFrame, order_col: str,
     path = path or run_dir(spark, "positions")
     (df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id())
        .write.mode("errorifexists").parquet(path))
-    staged = spark.read.parquet(path)
+    return positions_from(spark, path, group_col)
+
 
+def positions_from(spark: SparkSession, path: str, group_col: str | None = None) -> DataFrame:
+    """Positions of rows written sorted with ``_mid`` by :func:`number_rows` under ``path``."""
+    staged = spark.read.parquet(path)
     gcols = [group_col] if group_col else []
     part = F.shiftright("_mid", LOW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit(LOW_MASK))

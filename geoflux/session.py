@@ -8,8 +8,10 @@ own, so tests and single-machine runs work out of the box.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -75,9 +77,6 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get(_SHIPPED_KEY, "false") == "true":
         return
-    import os
-    import zipfile
-
     root = os.path.dirname(os.path.abspath(__file__))
     fd, zip_path = tempfile.mkstemp(prefix="geoflux-", suffix=".zip")
     os.close(fd)
@@ -89,3 +88,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     spark.sparkContext.addPyFile(zip_path)
     spark.conf.set(_SHIPPED_KEY, "true")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever filesystem the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from geoflux.functions.geo import is_finite
 from geoflux.operators import kmeans
-from geoflux.session import run_dir
+from geoflux.session import path_exists, run_dir
 from geoflux.streaming.common import run_until_caught_up, table_stream
 
 GEO_SAMPLES = "geo_samples"
@@ -25,12 +25,9 @@ STREAM_STATE_COLUMNS = ["batch", *kmeans.STATE_COLUMNS, "converged"]
 
 
 def _latest_state(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame | None:
-    try:
-        states = spark.read.option("recursiveFileLookup", "true").parquet(state_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
-            return None
-        raise
+    if not path_exists(spark, state_path):
+        return None
+    states = spark.read.option("recursiveFileLookup", "true").parquet(state_path)
     if before is not None:
         states = states.where(F.col("batch") < before)
     top = states.agg(F.max("batch")).first()[0]

@@ -234,3 +234,15 @@ def test_zero_variance_is_floored(spark):
     got = {r["id"]: (r["label"], r["distance"]) for r in kmeans.assign_nearest_cluster(pts, state).collect()}
     assert got[1] == (0, 0.0)
     assert got[2][0] == 0 and math.isclose(got[2][1], 1e-7 / math.sqrt(1e-12), rel_tol=1e-6)
+
+
+def test_fit_resumes_after_stopping_during_preparation(spark, scratch):
+    pts = _clustered_points(1500, seed=21)
+    df = spark.createDataFrame(pts, "sample_id bigint, longitude double, latitude double")
+    full = kmeans.fit(spark, df, "sample_id").orderBy("label").collect()
+    work = f"{scratch}/fit"
+    # As if the job stopped right after writing its copy of the points.
+    (df.select(F.lit("").alias("_g"), F.col("sample_id").alias("_id"), "longitude", "latitude")
+     .write.parquet(f"{work}/points"))
+    resumed = kmeans.fit(spark, df, "sample_id", work_path=work).orderBy("label").collect()
+    assert [tuple(r) for r in resumed] == [tuple(r) for r in full]
