@@ -68,10 +68,15 @@ def split_manufacturer_model(df: DataFrame) -> DataFrame:
 
 
 def clean_device_status(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Parsed records to cleaned fixes: ``keep..., date, manufacturer, model, latitude, longitude``."""
-    kept = parsed.where(has_model() & has_coordinates())
-    return (split_manufacturer_model(kept.select(*keep, "date", "model", "latitude", "longitude"))
-            .select(*keep, *CLEAN_COLUMNS))
+    """Parsed records to cleaned fixes: ``keep..., date, manufacturer, model, latitude, longitude``.
+
+    Drop blank models, keep the fields the fixes need, drop null or zero
+    coordinates, then split the model; Catalyst fuses the steps into one
+    filter and one projection.
+    """
+    kept = filter_zero_coords(filter_blank_model(parsed).select(
+        *keep, "date", "model", "latitude", "longitude"))
+    return split_manufacturer_model(kept).select(*keep, *CLEAN_COLUMNS)
 
 
 def device_rejects(parsed_with_lines: DataFrame) -> DataFrame:

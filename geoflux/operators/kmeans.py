@@ -136,11 +136,6 @@ def schedule_columns(lanes: int = LANES, stride: int = STRIDE, take: int = TAKE)
     return [F.when(taken, step).alias("step")]
 
 
-def step_count(n: int, stride: int = STRIDE) -> int:
-    """Number of steps a fit of ``n`` points can run: ``t`` with ``stride·t < floor(n/2)``."""
-    return -(-(n // 2) // stride)
-
-
 def minibatch_schedule(spark: SparkSession, points: DataFrame, id_col: str,
                        group_col: str | None = None, lanes: int = LANES, stride: int = STRIDE,
                        take: int = TAKE, path: str | None = None) -> DataFrame:

@@ -9,6 +9,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``, stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-
-def table_schema(spark: SparkSession, folder: str, name: str):
-    return read_table(spark, folder, name).schema

@@ -75,3 +75,31 @@ def test_history_omits_converging_step(spark, scratch):
     else:
         assert iterations == list(range(final["steps"] + 1))
     assert {r["count"] for r in hist.where("iteration = 0").collect()} == {2}
+
+
+def test_status_files_parse_like_the_table(spark, scratch):
+    src = spark.read.parquet(f"{table_folder('odd')}/status_lines.parquet")
+    src.select("line").write.text(f"{scratch}/logs")
+    from geoflux.sources.device_status import parse_status_lines, read_status_files
+    got = spark_rows(read_status_files(spark, f"{scratch}/logs"))
+    want = spark_rows(parse_status_lines(src, keep=()))
+    assert_same_rows(got, want, rel=0, abs_tol=0)
+
+
+def test_place_files_parse_like_the_table(spark, scratch):
+    from geoflux.sources import places
+    src = spark.read.parquet(f"{table_folder('odd')}/place_lines.parquet")
+    src.select("line").write.text(f"{scratch}/places")
+    got = spark_rows(places.parse_place_lines(places.read_place_files(spark, f"{scratch}/places"), keep=()))
+    want = spark_rows(places.parse_place_lines(src, keep=()))
+    assert_same_rows(got, want, rel=0, abs_tol=0)
+
+
+def test_written_history_documents_read_back(spark, scratch):
+    hist = geo.kmeans_history(spark, table_folder("sf0.001"))
+    rows = hist.withColumn("doc_id", F.lit(1).cast("bigint")).select(*history.HISTORY_COLUMNS)
+    history.write_history_documents(history.nested_history_documents(rows), f"{scratch}/docs")
+    bodies = spark.read.text(f"{scratch}/docs", wholetext=True).select(
+        F.lit(1).cast("bigint").alias("doc_id"), F.col("value").alias("body"))
+    assert_same_rows(spark_rows(history.history_rows(bodies).select(*history.HISTORY_COLUMNS)),
+                     spark_rows(rows), rel=0, abs_tol=0)

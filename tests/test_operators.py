@@ -218,3 +218,10 @@ def test_tiled_window_join_equals_nested_loop(spark):
     nested = {(r["id"], r["viewport_id"]) for r in density.window_join(pts, vp, nested_loop_limit=1000).collect()}
     assert tiled == nested and len(tiled) > 3000
     assert (5000, 1000) in tiled and (5001, 1000) in tiled and (5002, 1001) in tiled and (5003, 1002) in tiled
+
+
+def test_row_count_and_extent_use_finite_values(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (float("nan"), 5.0), (-3.0, float("inf")), (None, None)],
+                               "longitude double, latitude double")
+    assert profile.count_rows(df).first()["rows"] == 4
+    assert tuple(profile.coordinate_extent(df).first()) == (-3.0, 1.0, 2.0, 5.0)
