@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoflux.functions.geo import EARTH_RADIUS_KM, haversine_km
-from geoflux.operators.positions import join_small, number_rows, positions_from
+from geoflux.operators.positions import number_rows, positions_from
 from geoflux.session import committed, path_exists, run_dir, ship_package
 
 # Parameters of the clustering as the project runs it.
@@ -58,6 +58,9 @@ RUNNING = "running"
 STATE_COLUMNS = ["label", "count", "sum_lon", "sum_lat", "sumsq_lon", "sumsq_lat"]
 STATE_SCHEMA = ("_g string, label int, count bigint, sum_lon double, sum_lat double, "
                 "sumsq_lon double, sumsq_lat double, step int, status string")
+# Up to this many running groups are listed on the driver between chunks.
+ACTIVE_GROUPS_LISTED = 10_000
+
 FIT_COLUMNS = ["label", "count", "longitude", "latitude", "width", "height", "steps", "stop_reason"]
 
 
@@ -425,12 +428,20 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
         chunks += 1
         latest = _latest_state(spark.read.parquet(state_path))
         active = latest.where(F.col("status") == RUNNING).join(meta, "_g")
-        bounds = active.agg(F.min("step").alias("lo"), F.max("step").alias("hi")).first()
-        if bounds["lo"] is None:
-            break
-        lo, hi = int(bounds["lo"]), int(bounds["hi"]) + chunk_steps
         starts = active.select("_g", F.col("step").alias("_from")).distinct()
-        chunk = (join_small(batches.where((F.col("step") >= lo) & (F.col("step") < hi)), starts, "_g")
+        # The next step of each running group; a short list comes back in one
+        # small job and is broadcast, a long one stays distributed.
+        listed = starts.limit(ACTIVE_GROUPS_LISTED + 1).collect()
+        if not listed:
+            break
+        if len(listed) <= ACTIVE_GROUPS_LISTED:
+            lo = min(r["_from"] for r in listed)
+            hi = max(r["_from"] for r in listed) + chunk_steps
+            starts = F.broadcast(spark.createDataFrame(listed, "_g string, _from int"))
+        else:
+            bounds = starts.agg(F.min("_from").alias("lo"), F.max("_from").alias("hi")).first()
+            lo, hi = int(bounds["lo"]), int(bounds["hi"]) + chunk_steps
+        chunk = (batches.where((F.col("step") >= lo) & (F.col("step") < hi)).join(starts, "_g")
                  .where((F.col("step") >= F.col("_from")) & (F.col("step") < F.col("_from") + chunk_steps))
                  .select("_g", "pos", "step", "longitude", "latitude"))
         out = (chunk.groupBy("_g").cogroup(active.groupBy("_g"))

@@ -246,3 +246,13 @@ def test_fit_resumes_after_stopping_during_preparation(spark, scratch):
      .write.parquet(f"{work}/points"))
     resumed = kmeans.fit(spark, df, "sample_id", work_path=work).orderBy("label").collect()
     assert [tuple(r) for r in resumed] == [tuple(r) for r in full]
+
+
+def test_grouped_fit_without_listing_groups_on_the_driver(spark, monkeypatch):
+    a = [("north", *p) for p in _clustered_points(600, seed=4)]
+    b = [("south", p[0] + 1, p[1], p[2]) for p in _clustered_points(900, seed=5)]
+    df = spark.createDataFrame(a + b, "maker string, line_id bigint, longitude double, latitude double")
+    listed = sorted(tuple(r) for r in kmeans.fit(spark, df, "line_id", group_col="maker").collect())
+    monkeypatch.setattr(kmeans, "ACTIVE_GROUPS_LISTED", 0)
+    spread = sorted(tuple(r) for r in kmeans.fit(spark, df, "line_id", group_col="maker").collect())
+    assert listed == spread
