@@ -20,12 +20,14 @@ The clustering is not textbook k-means:
   threshold on both axes (``converged``), or when the steps run out
   (``exhausted``).
 
-Everything that grows with the data runs as Spark jobs: filtering, numbering,
-seeding, scheduling and labelling.  The sequential part of the fit touches
-only ``lanes·take`` points per step, so it runs in chunks of steps inside
+Everything that grows with the data runs as Spark jobs: filtering, seeding,
+batch selection and labelling.  The sequential part of the fit touches only
+``lanes·take`` points per step, so it runs in chunks of steps inside
 ``cogroup(...).applyInPandas`` – one Python task per fitted group, each given
 the current state and at most ``chunk_steps·lanes·take`` batch points – and
 every step's state is appended to a state table so a stopped fit resumes.
+A chunk's batch rows are found by rank (see :mod:`geoflux.operators.ranks`),
+so a fit that stops early never sorts the whole table.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from pyspark.sql import functions as F
 
 from geoflux.functions.geo import EARTH_RADIUS_KM, haversine_km
 from geoflux.operators.positions import number_rows, positions_from
+from geoflux.operators.ranks import rows_at_ranks
 from geoflux.session import committed, path_exists, run_dir, ship_package
 
 # Parameters of the clustering as the project runs it.
@@ -400,8 +403,8 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     if not path_exists(spark, state_path):
         # Each preparation table is written once and kept; a fit restarted on
         # the same folder skips the tables that were already committed.  The
-        # points are written first, so numbering, seeding and scheduling read
-        # this copy instead of re-running the query that produced them.
+        # points are written first, so seeding and batch selection read this
+        # copy instead of re-running the query that produced them.
         if not committed(spark, f"{work}/points"):
             (points.select(
                 (F.col(group_col).cast("string") if group_col else F.lit("")).alias("_g"),
@@ -413,37 +416,37 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
         else:
             sample = seeded_sample(pts, "_id", k, seed).withColumn("_g", F.lit(""))
         seeds = seed_clusters(sample, ("_g",))
-        _prepare_batches(spark, pts, work, lanes, stride, take)
+        if not committed(spark, f"{work}/meta"):
+            sizes = pts.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+            total = F.ceil(F.floor(F.col("_n") / 2) / F.lit(stride)).cast("int")
+            sizes.select("_g", "_n", total.alias("_total")).write.mode("errorifexists").parquet(
+                f"{work}/meta")
         meta = spark.read.parquet(f"{work}/meta")
         (seeds.join(meta, "_g").select(
             "_g", "label", F.col("count").cast("bigint").alias("count"), "sum_lon", "sum_lat",
             "sumsq_lon", "sumsq_lat", F.lit(0).alias("step"), F.lit(RUNNING).alias("status"))
          .write.mode("append").parquet(state_path))
 
-    batches = spark.read.parquet(f"{work}/batches")
+    pts = spark.read.parquet(f"{work}/points")
     meta = spark.read.parquet(f"{work}/meta")
     runner = _chunk_runner(metric, threshold, chunk_steps)
     chunks = 0
     while max_chunks is None or chunks < max_chunks:
         chunks += 1
         latest = _latest_state(spark.read.parquet(state_path))
-        active = latest.where(F.col("status") == RUNNING).join(meta, "_g")
+        active = latest.where(F.col("status") == RUNNING).join(meta.select("_g", "_total"), "_g")
         starts = active.select("_g", F.col("step").alias("_from")).distinct()
         # The next step of each running group; a short list comes back in one
-        # small job and is broadcast, a long one stays distributed.
+        # small job, and only the rows its next chunk reads are selected by
+        # rank.  A long list falls back to the fully numbered batch table.
         listed = starts.limit(ACTIVE_GROUPS_LISTED + 1).collect()
         if not listed:
             break
         if len(listed) <= ACTIVE_GROUPS_LISTED:
-            lo = min(r["_from"] for r in listed)
-            hi = max(r["_from"] for r in listed) + chunk_steps
-            starts = F.broadcast(spark.createDataFrame(listed, "_g string, _from int"))
+            chunk = _chunk_rows_by_rank(spark, pts, meta, listed, chunk_steps, lanes, stride, take)
         else:
-            bounds = starts.agg(F.min("_from").alias("lo"), F.max("_from").alias("hi")).first()
-            lo, hi = int(bounds["lo"]), int(bounds["hi"]) + chunk_steps
-        chunk = (batches.where((F.col("step") >= lo) & (F.col("step") < hi)).join(starts, "_g")
-                 .where((F.col("step") >= F.col("_from")) & (F.col("step") < F.col("_from") + chunk_steps))
-                 .select("_g", "pos", "step", "longitude", "latitude"))
+            chunk = _chunk_rows_from_schedule(spark, pts, work, starts, chunk_steps,
+                                              lanes, stride, take)
         out = (chunk.groupBy("_g").cogroup(active.groupBy("_g"))
                .applyInPandas(runner, STATE_SCHEMA))
         out.write.mode("append").parquet(state_path)
@@ -491,9 +494,40 @@ def fit_summary(state: DataFrame, group_col: str | None = None) -> DataFrame:
         *g, *FIT_COLUMNS)
 
 
-def _prepare_batches(spark, pts, work, lanes, stride, take):
-    """Number the points per group and keep the rows some step reads, ordered by step."""
-    if not committed(spark, f"{work}/batches"):
+def _chunk_rows_by_rank(spark, pts, meta, listed, chunk_steps, lanes, stride, take):
+    """The batch rows of the next chunk of each listed group, found by rank (no full sort)."""
+    froms = {r["_g"]: r["_from"] for r in listed}
+    sizes = {r["_g"]: (r["_n"], r["_total"]) for r in
+             meta.where(F.col("_g").isin(list(froms))).collect()}
+    ranges = []
+    for g, t0 in froms.items():
+        n, total = sizes[g]
+        t1 = min(t0 + chunk_steps, total)
+        if t1 <= t0:
+            continue
+        lane_len = -(-n // lanes)
+        for lane in range(lanes):
+            lo = lane * lane_len + stride * t0
+            hi = min(lane * lane_len + stride * (t1 - 1) + take, (lane + 1) * lane_len, n)
+            if hi > lo:
+                ranges.append((g, lo, hi))
+    found = rows_at_ranks(spark, pts, ranges).join(F.broadcast(meta.select("_g", F.col("_n").alias("n"))), "_g")
+    sched = found.select("*", *schedule_columns(lanes, stride, take))
+    bounds = F.broadcast(spark.createDataFrame(list(froms.items()), "_g string, _from int"))
+    return (sched.join(bounds, "_g")
+            .where((F.col("step") >= F.col("_from")) & (F.col("step") < F.col("_from") + chunk_steps))
+            .select("_g", "pos", "step", "longitude", "latitude"))
+
+
+def _chunk_rows_from_schedule(spark, pts, work, starts, chunk_steps, lanes, stride, take):
+    """The batch rows of the next chunk of every running group, from the numbered schedule.
+
+    Used when too many groups run to list them: all points are numbered once
+    by a distributed sort and the rows any step reads are kept, ordered by
+    step, so each chunk's step range prunes row groups.
+    """
+    path = f"{work}/batches"
+    if not committed(spark, path):
         if committed(spark, f"{work}/positions"):
             positioned = positions_from(spark, f"{work}/positions", "_g")
             sched = (positioned.select("*", *schedule_columns(lanes, stride, take))
@@ -501,15 +535,15 @@ def _prepare_batches(spark, pts, work, lanes, stride, take):
         else:
             sched = minibatch_schedule(spark, pts, "_id", "_g", lanes, stride, take,
                                        path=f"{work}/positions")
-        # Sorted by step inside each file, so a chunk's step range prunes row groups.
         (sched.select("_g", "pos", "step", "longitude", "latitude")
          .sortWithinPartitions("step", "_g", "pos")
-         .write.mode("errorifexists").parquet(f"{work}/batches"))
-    if not committed(spark, f"{work}/meta"):
-        positions = spark.read.parquet(f"{work}/positions")
-        meta = positions.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-        total = F.ceil(F.floor(F.col("_n") / 2) / F.lit(stride)).cast("int")
-        meta.select("_g", total.alias("_total")).write.mode("errorifexists").parquet(f"{work}/meta")
+         .write.mode("errorifexists").parquet(path))
+    bounds = starts.agg(F.min("_from").alias("lo"), F.max("_from").alias("hi")).first()
+    lo, hi = int(bounds["lo"]), int(bounds["hi"]) + chunk_steps
+    return (spark.read.parquet(path).where((F.col("step") >= lo) & (F.col("step") < hi))
+            .join(starts, "_g")
+            .where((F.col("step") >= F.col("_from")) & (F.col("step") < F.col("_from") + chunk_steps))
+            .select("_g", "pos", "step", "longitude", "latitude"))
 
 
 def _latest_state(state: DataFrame) -> DataFrame:
