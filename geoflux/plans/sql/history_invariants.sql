@@ -25,7 +25,7 @@ WITH docs AS (
   SELECT c.doc_id, c.iteration, c.label, c.longitude - p.longitude AS dlon, c.latitude - p.latitude AS dlat
   FROM view c JOIN view p ON c.doc_id = p.doc_id AND c.label = p.label AND p.iteration = c.iteration - 1
   WHERE c.iteration >= 1
-), judged AS (
+), tested AS (
   SELECT *, bool_and(abs(dlon) < 0.1 AND abs(dlat) < 0.1) OVER (PARTITION BY doc_id, iteration) AS step_converged
   FROM moves
 ), seeds AS (
@@ -39,7 +39,7 @@ WITH docs AS (
   FROM view c JOIN view p ON c.doc_id = p.doc_id AND c.label = p.label AND p.iteration = c.iteration - 1
   GROUP BY c.doc_id
 ), conv AS (
-  SELECT doc_id, bool_or(step_converged) AS any_converged FROM judged GROUP BY doc_id
+  SELECT doc_id, bool_or(step_converged) AS any_converged FROM tested GROUP BY doc_id
 ), d AS (
   SELECT doc_id, CAST(count(DISTINCT iteration) AS INTEGER) AS iterations FROM view GROUP BY doc_id
 )
