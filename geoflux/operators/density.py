@@ -12,7 +12,7 @@ whose size is bounded by the raster (``w·h`` cells per map), not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoflux.functions.geo import in_window, is_finite
@@ -42,12 +42,18 @@ def density_grid(points: DataFrame, width: int, height: int, group_cols: tuple[s
     ``points`` must hold finite coordinates.  Returns ``[groups,] px, py, n``.
     """
     ext = extents(points, group_cols, lon, lat)
-    located = join_small(points, ext, on=list(group_cols)) if group_cols else points.crossJoin(
-        F.broadcast(ext))
+    if group_cols:
+        located = join_small(points, ext, on=list(group_cols))
+        x0, x1, y0, y1 = "x0", "x1", "y0", "y1"
+    else:
+        # One extent: its four numbers become literals of the cell expression.
+        row = ext.first()
+        located = points
+        x0, x1, y0, y1 = (F.lit(row[c]).cast("double") for c in ("x0", "x1", "y0", "y1"))
     cells = located.select(
         *group_cols,
-        cell_index(lon, "x0", "x1", F.lit(width)).alias("px"),
-        cell_index(lat, "y0", "y1", F.lit(height)).alias("py"))
+        cell_index(lon, x0, x1, F.lit(width)).alias("px"),
+        cell_index(lat, y0, y1, F.lit(height)).alias("py"))
     return cells.groupBy(*group_cols, "px", "py").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -138,17 +144,20 @@ def disc_offsets(radius: int) -> list[tuple[int, int]]:
             if dx * dx + dy * dy <= lim]
 
 
-def _offsets_frame(spark: SparkSession, offsets: list[tuple[int, int]]) -> DataFrame:
-    return spark.createDataFrame(offsets, "dx int, dy int")
-
-
 def spread(shaded: DataFrame, radius: int, width: int, height: int) -> DataFrame:
-    """Grow each occupied cell to the disc of ``radius``, clipped; overlaps keep the highest shade."""
+    """Grow each occupied cell to the disc of ``radius``, clipped; overlaps keep the highest shade.
+
+    The disc is generated per cell from two ``sequence`` ranges; the result
+    is re-aggregated per cell, so its size stays bounded by the raster.
+    """
     if radius == 0:
         return shaded.select("px", "py", "shade")
-    offs = F.broadcast(_offsets_frame(shaded.sparkSession, disc_offsets(radius)))
-    moved = shaded.select("px", "py", "shade").crossJoin(offs).select(
-        (F.col("px") + F.col("dx")).alias("px"), (F.col("py") + F.col("dy")).alias("py"), "shade")
+    r = F.lit(radius)
+    moved = (shaded.select("px", "py", "shade", F.explode(F.sequence(-r, r)).alias("dx"))
+             .select("px", "py", "shade", "dx", F.explode(F.sequence(-r, r)).alias("dy"))
+             .where(F.col("dx") * F.col("dx") + F.col("dy") * F.col("dy") <= F.lit((radius + 0.5) ** 2))
+             .select((F.col("px") + F.col("dx")).alias("px"), (F.col("py") + F.col("dy")).alias("py"),
+                     "shade"))
     inside = moved.where((F.col("px") >= 0) & (F.col("px") < width)
                          & (F.col("py") >= 0) & (F.col("py") < height))
     return inside.groupBy("px", "py").agg(F.max("shade").alias("shade"))
@@ -156,17 +165,16 @@ def spread(shaded: DataFrame, radius: int, width: int, height: int) -> DataFrame
 
 def raster_density(cells: DataFrame) -> float | None:
     """Mean over cells of the share of their 8 neighbours that are present."""
-    spark = cells.sparkSession
-    nb = F.broadcast(_offsets_frame(spark, NEIGHBOURS))
     present = cells.select("px", "py")
-    probes = present.crossJoin(nb).select(
+    neighbours = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOURS])
+    probes = present.select("px", "py", F.inline(neighbours)).select(
         "px", "py", (F.col("px") + F.col("dx")).alias("qx"), (F.col("py") + F.col("dy")).alias("qy"))
     hits = probes.join(present.select(F.col("px").alias("qx"), F.col("py").alias("qy")), ["qx", "qy"])
-    row = hits.agg(F.count(F.lit(1)).alias("h")).crossJoin(
-        present.agg(F.count(F.lit(1)).alias("c"))).first()
-    if not row["c"]:
+    h = hits.count()
+    c = present.count()
+    if not c:
         return None
-    return row["h"] / (8.0 * row["c"])
+    return h / (8.0 * c)
 
 
 def adaptive_spread(shaded: DataFrame, threshold: float, max_radius: int,

@@ -153,15 +153,31 @@ def minibatch_schedule(spark: SparkSession, points: DataFrame, id_col: str,
 
 # ---------------------------------------------------------------- distances
 
-def _state_centres(state: DataFrame) -> DataFrame:
-    """Centre and floored variance per label: ``mu_lon, mu_lat, v_lon, v_lat``."""
-    c = F.col("count").cast("double")
-    mu_lon = F.col("sum_lon") / c
-    mu_lat = F.col("sum_lat") / c
-    v_lon = F.greatest(F.col("sumsq_lon") / c - mu_lon * mu_lon, F.lit(VARIANCE_FLOOR))
-    v_lat = F.greatest(F.col("sumsq_lat") / c - mu_lat * mu_lat, F.lit(VARIANCE_FLOOR))
-    return state.select("label", mu_lon.alias("mu_lon"), mu_lat.alias("mu_lat"),
-                        v_lon.alias("v_lon"), v_lat.alias("v_lat"))
+# Largest number of clusters whose state is inlined into expressions.
+MAX_CLUSTERS = 10_000
+
+
+def state_literal(state: DataFrame) -> Column:
+    """The fitted state as an array literal of ``label, c, mu_lon, mu_lat, v_lon, v_lat`` structs.
+
+    The state has one row per cluster, a size fixed by the model (checked),
+    so it travels inside the expression: labelling needs no join at all.
+    """
+    rows = (state.select("label", "count", "sum_lon", "sum_lat", "sumsq_lon", "sumsq_lat")
+            .orderBy("label").limit(MAX_CLUSTERS + 1).collect())
+    if len(rows) > MAX_CLUSTERS:
+        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    structs = []
+    for r in rows:
+        c = F.lit(float(r["count"]))
+        mu_lon = F.lit(r["sum_lon"]) / c
+        mu_lat = F.lit(r["sum_lat"]) / c
+        structs.append(F.struct(
+            F.lit(r["label"]).cast("int").alias("label"),
+            mu_lon.alias("mu_lon"), mu_lat.alias("mu_lat"),
+            F.greatest(F.lit(r["sumsq_lon"]) / c - mu_lon * mu_lon, F.lit(VARIANCE_FLOOR)).alias("v_lon"),
+            F.greatest(F.lit(r["sumsq_lat"]) / c - mu_lat * mu_lat, F.lit(VARIANCE_FLOOR)).alias("v_lat")))
+    return F.array(*structs)
 
 
 def scaled_distance(lon, lat, mu_lon, mu_lat, v_lon, v_lat) -> Column:
@@ -186,41 +202,41 @@ def _distance_fn(metric: str):
     raise ValueError(f"unknown metric {metric!r}")
 
 
+def _distance_pairs(state: DataFrame, metric: str, lon: str, lat: str) -> Column:
+    """Per point, the array of ``(d, label)`` for every cluster."""
+    dist = _distance_fn(metric)
+    x, y = F.col(lon), F.col(lat)
+    return F.transform(state_literal(state), lambda c: F.struct(
+        dist(x, y, c["mu_lon"], c["mu_lat"], c["v_lon"], c["v_lat"]).alias("d"),
+        c["label"].alias("label")))
+
+
 def point_cluster_distances(points: DataFrame, state: DataFrame, id_col: str,
                             metric: str = SCALED, lon: str = "longitude",
                             lat: str = "latitude") -> DataFrame:
     """Distance from every point to every cluster: ``id, label, distance``.
 
-    The state has ``k`` rows, a size fixed by the model, so it is broadcast.
+    One output row per point and cluster, generated from the inlined state;
+    no join and no shuffle.
     """
-    centres = F.broadcast(_state_centres(state))
-    dist = _distance_fn(metric)(F.col(lon), F.col(lat), F.col("mu_lon"), F.col("mu_lat"),
-                                F.col("v_lon"), F.col("v_lat"))
-    return points.select(id_col, lon, lat).crossJoin(centres).select(
-        id_col, "label", dist.alias("distance"))
+    pairs = _distance_pairs(state, metric, lon, lat)
+    return (points.select(id_col, F.inline(pairs))
+            .select(id_col, "label", F.col("d").alias("distance")))
 
 
 def assign_nearest_cluster(points: DataFrame, state: DataFrame, metric: str = SCALED,
                            lon: str = "longitude", lat: str = "latitude") -> DataFrame:
-    """Add ``label`` and ``distance`` of the nearest cluster to each point; no shuffle.
+    """Add ``label`` and ``distance`` of the nearest cluster to each point; no join, no shuffle.
 
-    The ``k`` centres travel as one broadcast row holding an array; each point
-    takes ``array_min`` over ``(distance, label)`` pairs, so ties go to the
-    lowest label.  A point with no finite distance gets null.
+    Each point takes ``array_min`` over its ``(distance, label)`` pairs, so
+    ties go to the lowest label.  A point with no finite distance gets null.
     """
-    centres = _state_centres(state).agg(F.collect_list(F.struct(
-        "label", "mu_lon", "mu_lat", "v_lon", "v_lat")).alias("_centres"))
-    dist = _distance_fn(metric)
-    x, y = F.col(lon), F.col(lat)
-    pairs = F.transform("_centres", lambda c: F.struct(
-        dist(x, y, c["mu_lon"], c["mu_lat"], c["v_lon"], c["v_lat"]).alias("d"),
-        c["label"].alias("label")))
+    pairs = _distance_pairs(state, metric, lon, lat)
     best = F.array_min(F.filter(pairs, lambda p: ~F.isnan(p["d"]) & (p["d"] < F.lit(float("inf")))))
-    return (points.crossJoin(F.broadcast(centres))
-            .withColumn("_best", best)
+    return (points.withColumn("_best", best)
             .withColumn("label", F.col("_best")["label"])
             .withColumn("distance", F.col("_best")["d"])
-            .drop("_centres", "_best"))
+            .drop("_best"))
 
 
 # ---------------------------------------------------------------- state algebra
@@ -473,15 +489,15 @@ def history(states: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
 
     A fit records its state before each convergence test and stops before
     recording the step that passes it, so a converged fit's history ends one
-    step before its final state.  Returns ``[groups,] iteration, label, count,
+    step before its final state.  The state table of one fit is small (steps
+    times clusters), so the per-fit window is cheap.  Returns ``[groups,] iteration, label, count,
     longitude, latitude, width, height``.
     """
-    last = states.groupBy(*group_cols).agg(F.max("step").alias("_last"))
-    final_status = (states.join(last, list(group_cols)) if group_cols else states.crossJoin(last))
-    final_status = (final_status.where(F.col("step") == F.col("_last"))
-                    .select(*group_cols, "_last", F.col("status").alias("_final")).distinct())
-    kept = (states.join(final_status, list(group_cols)) if group_cols else states.crossJoin(final_status))
-    kept = kept.where((F.col("step") < F.col("_last")) | (F.col("_final") != F.lit(CONVERGED)))
+    per_fit = Window.partitionBy(*group_cols)
+    last = F.max("step").over(per_fit)
+    converged = F.max(F.when(F.col("status") == F.lit(CONVERGED), 1)).over(per_fit)
+    kept = (states.withColumn("_last", last).withColumn("_converged", F.coalesce(converged, F.lit(0)))
+            .where((F.col("step") < F.col("_last")) | (F.col("_converged") == 0)))
     return cluster_summary(kept.withColumnRenamed("step", "iteration"),
                            (*group_cols, "iteration"))
 

@@ -118,8 +118,9 @@ def kmeans_history(spark: SparkSession, folder: str, out_path: str | None = None
     points = geo_points(spark, folder)
     kmeans.fit(spark, points, "sample_id", work_path=work)
     hist = kmeans.history(kmeans.step_states(spark, work))
-    bounds = F.broadcast(padded_bounds(points))
-    rows = hist.crossJoin(bounds).select(*HISTORY_COLUMNS[1:])
+    bounds = padded_bounds(points).first()
+    rows = hist.select(*HISTORY_COLUMNS[1:5], *HISTORY_COLUMNS[5:8],
+                       *[F.lit(bounds[c]).cast("int").alias(c) for c in HISTORY_COLUMNS[8:]])
     path = out_path or run_dir(spark, "kmeans_history")
     history.write_history_jsonl(rows, path)
     return history.read_history_jsonl(spark, path).select(*HISTORY_COLUMNS[1:])
