@@ -527,7 +527,9 @@ def _chunk_rows_by_rank(spark, pts, meta, listed, chunk_steps, lanes, stride, ta
             hi = min(lane * lane_len + stride * (t1 - 1) + take, (lane + 1) * lane_len, n)
             if hi > lo:
                 ranges.append((g, lo, hi))
-    found = rows_at_ranks(spark, pts, ranges).join(F.broadcast(meta.select("_g", F.col("_n").alias("n"))), "_g")
+    # One row per listed group, so both small tables are bounded by the listing.
+    listed_sizes = spark.createDataFrame([(g, n) for g, (n, _) in sizes.items()], "_g string, n bigint")
+    found = rows_at_ranks(spark, pts, ranges).join(F.broadcast(listed_sizes), "_g")
     sched = found.select("*", *schedule_columns(lanes, stride, take))
     bounds = F.broadcast(spark.createDataFrame(list(froms.items()), "_g string, _from int"))
     return (sched.join(bounds, "_g")
