@@ -50,20 +50,26 @@ def track_distance(fixes: DataFrame, key: str, ts: str = "ts", tiebreak: str = "
     """``key, fixes, km, miles``: distance summed over consecutive fixes of each key.
 
     ``ts`` is the fix time in microseconds since the epoch (see :func:`fix_time`).
+    Rows repeating a record (same ``tiebreak`` value, hence same time and
+    place) count once.
     """
     bucket = F.floor(F.col(ts) / F.lit(bucket_seconds * 1_000_000)).alias("_bucket")
     pts = fixes.select(key, tiebreak, ts, lat, lon, bucket)
 
     w1 = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
     # The previous fix is looked up once, then used by the distance formula.
-    prev = pts.select("*", F.lag(F.struct(F.col(lat).alias("lat"), F.col(lon).alias("lon")))
-                      .over(w1).alias("_prev"))
+    prev = pts.select("*", F.lag(F.struct(F.col(lat).alias("lat"), F.col(lon).alias("lon"),
+                                          F.col(tiebreak).alias("i"))).over(w1).alias("_prev"))
     seg = haversine_km(F.col("_prev.lat"), F.col("_prev.lon"), F.col(lat), F.col(lon))
+    # A copy of the previous record (same tiebreak value) sits right after it,
+    # adds no distance and is not counted, so copies need no separate pass.
+    fresh = F.coalesce(F.col("_prev.i") != F.col(tiebreak), F.lit(True))
     point = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("i"),
                      F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    per_bucket = (prev.select(key, "_bucket", seg.alias("_seg"), point.alias("_p"))
+    per_bucket = (prev.select(key, "_bucket", F.when(fresh, seg).alias("_seg"), point.alias("_p"),
+                              fresh.alias("_fresh"))
                   .groupBy(key, "_bucket").agg(
-                      F.count(F.lit(1)).alias("_n"),
+                      F.count(F.when(F.col("_fresh"), 1)).alias("_n"),
                       F.coalesce(F.sum("_seg"), F.lit(0.0)).alias("_km"),
                       F.min("_p").alias("_first"), F.max("_p").alias("_last")))
 

@@ -157,8 +157,7 @@ def label_device_fixes(spark: SparkSession, folder: str) -> DataFrame:
 def device_track_distance(spark: SparkSession, folder: str, bucket_seconds: int = 60) -> DataFrame:
     """Great-circle distance each device travelled over its time-ordered fixes."""
     parsed = parsed_status(spark, folder).withColumnRenamed("device_id", "_device")
-    kept = (cleaning.clean_device_status(parsed, keep=("line_id", "_device"))
-            .select("line_id", "_device", "date", "latitude", "longitude").distinct())
+    kept = cleaning.clean_device_status(parsed, keep=("line_id", "_device"))
     usable = (kept.where(F.col("_device").isNotNull() & is_finite("latitude", "longitude"))
               .withColumn("ts", tracks.fix_time("date"))
               .where(F.col("ts").isNotNull())
