@@ -169,12 +169,13 @@ def raster_density(cells: DataFrame) -> float | None:
     neighbours = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOURS])
     probes = present.select("px", "py", F.inline(neighbours)).select(
         "px", "py", (F.col("px") + F.col("dx")).alias("qx"), (F.col("py") + F.col("dy")).alias("qy"))
-    hits = probes.join(present.select(F.col("px").alias("qx"), F.col("py").alias("qy")), ["qx", "qy"])
-    h = hits.count()
-    c = present.count()
-    if not c:
+    hits = (probes.join(present.select(F.col("px").alias("qx"), F.col("py").alias("qy")), ["qx", "qy"])
+            .groupBy("px", "py").agg(F.count(F.lit(1)).alias("_h")))
+    row = (present.join(hits, ["px", "py"], "left")
+           .agg(F.count(F.lit(1)).alias("c"), F.sum(F.coalesce("_h", F.lit(0))).alias("h")).first())
+    if not row["c"]:
         return None
-    return h / (8.0 * c)
+    return row["h"] / (8.0 * row["c"])
 
 
 def adaptive_spread(shaded: DataFrame, threshold: float, max_radius: int,
