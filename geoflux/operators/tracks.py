@@ -33,10 +33,10 @@ def fix_time(date_col) -> Column:
     the session's time zone; impossible dates such as 30 February give null.
     """
     d = F.col(date_col) if isinstance(date_col, str) else date_col
-    part = lambda start, size: F.substring(d, start, size).cast("int")
+    part = lambda start, size: F.substring(d, start, size).try_cast("int")
     seconds = F.concat(F.substring(d, 18, 2),
                        F.when(F.length(d) > 19, F.substring(d, 20, 4)).otherwise(F.lit(""))
-                       ).cast("decimal(8,3)")
+                       ).try_cast("decimal(8,3)")
     valid = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
     day = F.unix_date(valid.cast("date")).cast("bigint")
     minutes = day * 1440 + part(12, 2) * 60 + part(15, 2)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoflux.functions.geo import is_finite
+from geoflux.functions.geo import evaluate_once, is_finite
 from geoflux.operators import cleaning, density, kmeans, tracks
 from geoflux.operators.profile import extent_columns, padded_bounds
 from geoflux.session import run_dir
@@ -158,8 +158,11 @@ def device_track_distance(spark: SparkSession, folder: str, bucket_seconds: int
     """Great-circle distance each device travelled over its time-ordered fixes."""
     parsed = parsed_status(spark, folder).withColumnRenamed("device_id", "_device")
     kept = cleaning.clean_device_status(parsed, keep=("line_id", "_device"))
-    usable = (kept.where(F.col("_device").isNotNull() & is_finite("latitude", "longitude"))
-              .withColumn("ts", tracks.fix_time("date"))
-              .where(F.col("ts").isNotNull())
-              .select(F.col("_device").alias("device_id"), "line_id", "ts", "latitude", "longitude"))
+    # The fix time is computed once per row; filtering on it afterwards keeps
+    # the filter from being pushed down with the whole time expression inlined.
+    timed = (kept.where(F.col("_device").isNotNull() & is_finite("latitude", "longitude"))
+             .select(evaluate_once(F.col("_device").alias("device_id"), F.col("line_id"),
+                                   tracks.fix_time("date").alias("ts"),
+                                   F.col("latitude"), F.col("longitude"))))
+    usable = timed.where(F.col("ts").isNotNull())
     return tracks.track_distance(usable, "device_id", bucket_seconds=bucket_seconds)
