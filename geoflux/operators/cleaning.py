@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from geoflux.functions.geo import evaluate_once
+
 # A model counts as present when it holds a character above U+0020.  Spark's
 # trim only strips spaces, so the test is a pattern instead.
 VISIBLE_CHAR = r"[^\x00-\x20]"
@@ -79,10 +81,15 @@ def clean_device_status(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",))
     return split_manufacturer_model(kept).select(*keep, *CLEAN_COLUMNS)
 
 
+def with_reason(parsed: DataFrame) -> DataFrame:
+    """Add ``reason`` (null when kept), computed once per row before anything filters on it."""
+    return parsed.select(evaluate_once(
+        *[F.col(c) for c in parsed.columns], reject_reason().alias("reason")))
+
+
 def device_rejects(parsed_with_lines: DataFrame) -> DataFrame:
     """Parsed records the cleaning drops, each tagged with the first failed rule."""
-    return (parsed_with_lines.withColumn("reason", reject_reason())
-            .where(F.col("reason").isNotNull()))
+    return with_reason(parsed_with_lines).where(F.col("reason").isNotNull())
 
 
 def write_clean_csv(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -128,8 +135,8 @@ def file_report(parsed_with_files: DataFrame) -> DataFrame:
     One hash aggregate with map-side combining, so a hot file costs no more
     than a cold one.
     """
-    reason = reject_reason()
-    return (parsed_with_files.groupBy("file_name").agg(
+    reason = F.col("reason")
+    return (with_reason(parsed_with_files).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(reason.isNull(), 1)).alias("kept"),
         F.count(F.when(reason == BLANK_MODEL, 1)).alias("blank_model"),
