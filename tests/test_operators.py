@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from geoflux.functions.geo import haversine_km, km_to_miles, parse_decimal
 from geoflux.operators import cleaning, density, profile, text
