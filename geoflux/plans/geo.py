@@ -14,7 +14,7 @@ from geoflux.functions.geo import haversine_km, is_finite, km_to_miles
 from geoflux.operators import density, kmeans
 from geoflux.operators.profile import padded_bounds, point_profile
 from geoflux.session import run_dir
-from geoflux.sources import history
+from geoflux.sources import files, history
 from geoflux.sources.history import HISTORY_COLUMNS
 from geoflux.sources.tables import read_table
 
@@ -102,6 +102,18 @@ def kmeans_fit(spark: SparkSession, folder: str, work_path: str | None = None) -
     return kmeans.fit_summary(fit_state(spark, folder, work_path=work_path))
 
 
+def kmeans_fit_path(spark: SparkSession, path: str, strict: bool = False,
+                    work_path: str | None = None) -> DataFrame:
+    """The fitted clusters for headerless ``lat,lon[,...]`` point files at ``path``.
+
+    Points are numbered at ingest in file order; lines without finite
+    coordinates are dropped, or fail the fit in ``strict`` mode.
+    """
+    points = files.read_points_csv(spark, path, strict=strict).select(
+        F.col("id").alias("sample_id"), F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
+    return kmeans.fit_summary(kmeans.fit(spark, points, "sample_id", work_path=work_path))
+
+
 def kmeans_fit_geodesic(spark: SparkSession, folder: str, work_path: str | None = None) -> DataFrame:
     """The fit with the great-circle variant of the scaled distance."""
     return kmeans.fit_summary(fit_state(spark, folder, kmeans.GEODESIC, work_path))

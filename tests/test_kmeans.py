@@ -256,3 +256,21 @@ def test_grouped_fit_without_listing_groups_on_the_driver(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "ACTIVE_GROUPS_LISTED", 0)
     spread = sorted(tuple(r) for r in kmeans.fit(spark, df, "line_id", group_col="maker").collect())
     assert listed == spread
+
+
+def test_fit_from_point_file_matches_brute_force(spark, scratch):
+    import os
+    pts = _clustered_points(1100, seed=31)
+    os.makedirs(f"{scratch}/points")
+    # one file, so ingest numbering follows line order; a header line and a bad line are dropped
+    with open(f"{scratch}/points/part.txt", "w") as fh:
+        fh.write("lat,lon\n")
+        for _, x, y in pts:
+            fh.write(f"{y!r},{x!r},extra\n")
+        fh.write("abc,1\n")
+    want, steps, reason = brute_force_fit([(i, x, y) for i, (_, x, y) in enumerate(pts)])
+    got = geo.kmeans_fit_path(spark, f"{scratch}/points").collect()
+    assert {r["steps"] for r in got} == {steps} and {r["stop_reason"] for r in got} == {reason}
+    for r in got:
+        c, sl, sa, _, _ = want[r["label"]]
+        assert r["count"] == c and math.isclose(r["longitude"], sl / c, rel_tol=1e-9)
