@@ -63,6 +63,8 @@ STATE_SCHEMA = ("_g string, label int, count bigint, sum_lon double, sum_lat dou
                 "sumsq_lon double, sumsq_lat double, step int, status string")
 # Up to this many running groups are listed on the driver between chunks.
 ACTIVE_GROUPS_LISTED = 10_000
+# Chunks whose rows are selected by rank before a long fit numbers all points once.
+RANK_SELECTED_CHUNKS = 4
 
 FIT_COLUMNS = ["label", "count", "longitude", "latitude", "width", "height", "steps", "stop_reason"]
 
@@ -454,11 +456,12 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
         starts = active.select("_g", F.col("step").alias("_from")).distinct()
         # The next step of each running group; a short list comes back in one
         # small job, and only the rows its next chunk reads are selected by
-        # rank.  A long list falls back to the fully numbered batch table.
+        # rank.  A long list, or a fit still running after a few chunks, uses
+        # the fully numbered batch table instead (one sort, then cheap reads).
         listed = starts.limit(ACTIVE_GROUPS_LISTED + 1).collect()
         if not listed:
             break
-        if len(listed) <= ACTIVE_GROUPS_LISTED:
+        if len(listed) <= ACTIVE_GROUPS_LISTED and chunks <= RANK_SELECTED_CHUNKS:
             chunk = _chunk_rows_by_rank(spark, pts, meta, listed, chunk_steps, lanes, stride, take)
         else:
             chunk = _chunk_rows_from_schedule(spark, pts, work, starts, chunk_steps,

@@ -274,3 +274,12 @@ def test_fit_from_point_file_matches_brute_force(spark, scratch):
     for r in got:
         c, sl, sa, _, _ = want[r["label"]]
         assert r["count"] == c and math.isclose(r["longitude"], sl / c, rel_tol=1e-9)
+
+
+def test_long_fit_switches_to_the_numbered_schedule(spark, monkeypatch):
+    pts = _clustered_points(2400, seed=41)
+    want, steps, reason = brute_force_fit(pts)
+    monkeypatch.setattr(kmeans, "RANK_SELECTED_CHUNKS", 1)
+    got = _fit_rows(spark, pts, chunk_steps=2)
+    assert {r["steps"] for r in got} == {steps} and {r["stop_reason"] for r in got} == {reason}
+    assert all(r["count"] == want[r["label"]][0] for r in got)
