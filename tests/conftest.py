@@ -18,7 +18,11 @@ def data_root() -> str:
 
 
 def table_folder(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """A table folder under the data root; tests needing a missing one are skipped."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under {data_root()}")
+    return path
 
 
 @pytest.fixture(scope="session")
