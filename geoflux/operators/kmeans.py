@@ -402,7 +402,7 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
         k: int = K, seed: int = SEED, lanes: int = LANES, stride: int = STRIDE,
         take: int = TAKE, threshold: float = THRESHOLD, metric: str = SCALED,
         chunk_steps: int = 64, work_path: str | None = None, max_chunks: int | None = None,
-        lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+        max_steps: int | None = None, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Fit the clustering to ``points`` (one fit per ``group_col`` value when given).
 
     ``points`` need ``id_col`` (unique within a group) and finite ``lon`` and
@@ -410,7 +410,8 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     ``work_path``; calling ``fit`` again with the same ``work_path`` resumes
     from the last kept step and gives the same result.  ``max_chunks`` stops
     after that many chunks of ``chunk_steps`` steps (the result is then the
-    state reached so far, with ``stop_reason`` ``running``).
+    state reached so far, with ``stop_reason`` ``running``).  ``max_steps`` caps
+    the steps of every fit; a fit stopped by the cap reports ``exhausted``.
 
     Returns the final state per label and group:
     ``[group,] label, count, sum_lon, sum_lat, sumsq_lon, sumsq_lat, steps, stop_reason``.
@@ -437,6 +438,8 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
         if not committed(spark, f"{work}/meta"):
             sizes = pts.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
             total = F.ceil(F.floor(F.col("_n") / 2) / F.lit(stride)).cast("int")
+            if max_steps is not None:
+                total = F.least(total, F.lit(max_steps))
             sizes.select("_g", "_n", total.alias("_total")).write.mode("errorifexists").parquet(
                 f"{work}/meta")
         meta = spark.read.parquet(f"{work}/meta")

@@ -14,7 +14,8 @@ from geoflux.plans import geo
 from tests.conftest import assert_same_rows, table_folder
 
 
-def brute_force_fit(points, k=4, seed=42, stride=50, take=10, threshold=0.1, metric="scaled"):
+def brute_force_fit(points, k=4, seed=42, stride=50, take=10, threshold=0.1, metric="scaled",
+                    max_steps=None):
     """points: list of (id, lon, lat). Returns {label: (c, S_lon, S_lat, Q_lon, Q_lat)}, steps, reason."""
     pts = sorted(points)
     n = len(pts)
@@ -26,7 +27,7 @@ def brute_force_fit(points, k=4, seed=42, stride=50, take=10, threshold=0.1, met
         state[j] = [2, s_lon, s_lat, s_lon * s_lon, s_lat * s_lat]
     lane = math.ceil(n / 2)
     steps, reason, t = 0, "exhausted", 0
-    while stride * t < n // 2:
+    while stride * t < n // 2 and (max_steps is None or t < max_steps):
         batch = [p for pos, p in enumerate(pts) if stride * t <= pos % lane < stride * t + take]
         sums = {j: [0, 0.0, 0.0, 0.0, 0.0] for j in state}
         for _, x, y in batch:
@@ -283,3 +284,13 @@ def test_long_fit_switches_to_the_numbered_schedule(spark, monkeypatch):
     got = _fit_rows(spark, pts, chunk_steps=2)
     assert {r["steps"] for r in got} == {steps} and {r["stop_reason"] for r in got} == {reason}
     assert all(r["count"] == want[r["label"]][0] for r in got)
+
+
+def test_step_cap_stops_the_fit(spark):
+    pts = _clustered_points(3000, seed=3)
+    want, steps, reason = brute_force_fit(pts, max_steps=3)
+    got = _fit_rows(spark, pts, max_steps=3)
+    assert steps <= 3 and {r["steps"] for r in got} == {steps} and {r["stop_reason"] for r in got} == {reason}
+    for r in got:
+        assert r["count"] == want[r["label"]][0]
+        assert math.isclose(r["sum_lon"], want[r["label"]][1], rel_tol=1e-9)
