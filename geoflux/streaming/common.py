@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from geoflux.session import path_exists
+
 
 def table_stream(spark: SparkSession, source: str, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,8 +55,16 @@ def append_updates(updates_path: str):
     return write
 
 
-def latest_values(spark: SparkSession, updates_path: str, keys: list[str]) -> DataFrame:
-    """The current table of a keyed update log: the row of the highest batch per key."""
+def latest_values(spark: SparkSession, updates_path: str, keys: list[str],
+                  schema: str | None = None) -> DataFrame:
+    """The current table of a keyed update log: the row of the highest batch per key.
+
+    Before any batch has written (an empty source), the table is empty with ``schema``.
+    """
+    if not path_exists(spark, updates_path):
+        if schema is None:
+            raise FileNotFoundError(updates_path)
+        return spark.createDataFrame([], schema)
     log = spark.read.option("recursiveFileLookup", "true").parquet(updates_path)
     values = [c for c in log.columns if c not in keys and c != "_batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))

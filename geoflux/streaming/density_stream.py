@@ -40,7 +40,7 @@ def run_density_stream(spark: SparkSession, source: str, window: DataFrame, upda
 
 
 def current_cells(spark: SparkSession, updates_path: str) -> DataFrame:
-    return latest_values(spark, updates_path, ["px", "py"]).select("px", "py", "n")
+    return latest_values(spark, updates_path, ["px", "py"], "px int, py int, n bigint").select("px", "py", "n")
 
 
 def device_density_stream(spark: SparkSession, folder: str, viewport_id: int = 1,

@@ -30,7 +30,7 @@ def run_word_count_stream(spark: SparkSession, source: str, updates_path: str, c
 
 
 def current_word_counts(spark: SparkSession, updates_path: str) -> DataFrame:
-    return latest_values(spark, updates_path, ["word"]).select("word", "count")
+    return latest_values(spark, updates_path, ["word"], "word string, count bigint").select("word", "count")
 
 
 def word_count_stream(spark: SparkSession, folder: str, updates_path: str | None = None,

@@ -84,3 +84,8 @@ def test_kmeans_stream_steps_once_per_batch(spark, scratch):
     assert per_batch[0] == 8 + usable[0]
     for b in (1, 2, 3):
         assert per_batch[b] == per_batch[b - 1] + usable[b]
+
+
+def test_stream_results_before_any_batch_are_empty(spark, scratch):
+    assert word_count_stream.current_word_counts(spark, f"{scratch}/none").count() == 0
+    assert density_stream.current_cells(spark, f"{scratch}/none").columns == ["px", "py", "n"]
