@@ -17,6 +17,9 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
+from struct import pack as pack_ids
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,58 +27,68 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geoflux.llm.byte_bpe import byte_letters
 from geoflux.llm.storage import documents
 from geoflux.session import run_dir, ship_package
 
 END_ID = 2
 SEGMENT_TOKENS = 1 << 20
 BLOCK = 512
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 
 SEGMENT = """part int, first long, n_tokens long, doc_ids array<long>, lengths array<long>,
              levels array<struct<chunks: binary, more: binary, ranks: binary>>"""
 
 
-class WordEncoder:
-    """A tokenizer that drops white space, remembering the ids of short words.
-
-    No token of such a tokenizer spans ASCII white space, so a text's ids are
-    those of its words in turn.  ASCII letters are lower-cased first, as the tokenizer does.
-    """
+class WordIds(dict):
+    """The ids of words as bytes; a word not met before is encoded by the tokenizer."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word[-1:] in b".," and word[-2:-1].isalpha():
+            # One stop or comma after a letter is a token of its own.
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            text = word.decode()
+            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                # Normalising and splitting would leave such a word as it is.
+                found = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(self.letters))]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = pack_ids(f"<{len(found)}I", *found)
+        if len(word) <= CACHED_LENGTH:
+            self[word] = ids
+        return ids
 
-    def _learn(self, words: list[bytes]) -> None:
-        encodings = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.known.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in encodings)))
 
-    def _split_stop(self, word: bytes) -> bytes:
-        """A word without the one stop or comma after its last letter, which is a token of its own."""
-        return word[:-1] if word[-1:] in b".," and word[-2:-1].isalpha() else word
+class WordEncoder:
+    """A tokenizer that drops white space, remembering the ids of short words.
+
+    No token of such a tokenizer spans ASCII white space, so a text's ids are
+    those of its words in turn.  ASCII letters are lower-cased first, as the tokenizer does.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        self.known = WordIds(tokenizer_json)
 
     def encode(self, text: bytes) -> np.ndarray:
         # Special tokens count in their own spelling only.
         words = (text if b"<|" in text else text.lower()).split()
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if missing := set(words).difference(self.known):
-            stems = {word: self._split_stop(word) for word in missing}
-            self._learn(list({*stems.values(), b".", b","}.difference(self.known)))
-            for word, stem in stems.items():
-                if stem is not word:
-                    self.known[word] = self.known[stem] + self.known[word[-1:]]
-        ids = b"".join(map(self.known.__getitem__, words))
-        for word in missing:
-            if len(word) > CACHED_LENGTH:
+            # The words met first are the frequent ones.
+            for word in list(islice(self.known, CACHED_WORDS // 2, None)):
                 del self.known[word]
-        return np.frombuffer(ids, "<u4")
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
 @lru_cache(maxsize=2)
