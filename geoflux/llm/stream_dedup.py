@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from geoflux.llm.storage import documents, saved, single_spaced
 from geoflux.session import run_dir
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; without space set aside for files that stay small.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
@@ -31,8 +35,9 @@ def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
     Returns one row per digest: ``digest, keep_id, keep_file, seen``.  A stopped
     update continues where it was when called again with the same folders.
     """
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         arrivals = spark.readStream.schema("doc_id long, file string, digest string").parquet(landing)
         counts = arrivals.groupBy("digest").agg(
@@ -41,10 +46,11 @@ def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
                  .option("checkpointLocation", state).trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     stored = spark.read.format("statestore").load(state)
     kept, seen = stored.schema["value"].dataType.names
     value = F.col("value")
@@ -84,7 +90,8 @@ def find_copies(docs: DataFrame,
 def _compare(texts: DataFrame, hits: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """The rows of repeated digests; ``other_text`` holds a text that differs from the kept one."""
     members = (texts.withColumnRenamed("doc_id", "id").join(hits, F.col("id").eqNullSafe(F.col("doc_id")))
-               .filter(digest(F.col("text")) == F.col("digest")))
+               .filter(digest(F.col("text")) == F.col("digest")).drop("id"))
+    members = saved(members, "digest-members")
     originals = (members.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("file") == F.col("keep_file")))
                  .groupBy("digest").agg(F.min("text").alias("kept_text")))
     return members.join(originals, "digest").select(
