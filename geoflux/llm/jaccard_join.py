@@ -13,8 +13,11 @@ they are spent on such sets alone.  Where even that is not enough, because most
 segments of a small set are tiny, its smallest elements serve as keys too.
 
 Candidates are compared by their whole sets.  Equal sets count as one node.
-Every key's nodes are first compared with the smallest of them; only nodes that
-are still in different components afterwards are compared with each other.
+Every key's nodes are first compared with the most central of them, the one whose
+keys are shared most.  Where a key's nodes are still in different components, they
+are compared with each other: as pairs where a key has few nodes, which tests a pair
+once for all its keys, and else in blocks, which return only links that join two
+components, never the pairs that were compared.
 """
 
 from __future__ import annotations
@@ -34,6 +37,11 @@ from geoflux.session import ship_package
 
 WORDS = 5
 PERCENT = 80
+# Most nodes of a key that are compared as pairs.
+PAIRED_NODES = 50
+# Nodes of one key in a block, and elements that are compared at once.
+BLOCK_NODES = 500
+COLUMNS = 4096
 
 
 def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
@@ -153,21 +161,23 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     nodes = saved(rows.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")), "nodes")
     members = rows.filter("node IS NOT NULL").select("node", F.explode("keys").alias("key"))
-    shared = (members.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-              .filter("pivot < last").select("key", "pivot"))
-    members = saved(members.join(shared, "key").distinct(), "shared-keys")
+    shared = members.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("key")
+    members = saved(_with_pivots(saved(members.join(shared, "key").distinct(), "shared-keys")), "pivots")
 
     candidates = members.select("node").distinct().join(nodes, "node").select("node", F.col("doc_id").alias("id"))
     texts = docs.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("id")).select(
         F.col("node").alias("doc_id"), "text").dropDuplicates(["doc_id"])
     sets = saved(with_elements(texts, width).withColumnRenamed("doc_id", "node"), "shingle-sets")
 
-    pairs = members.filter("node > pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    pairs = (members.filter("node <> pivot")
+             .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
     links = saved(_linked(pairs, sets, percent), "links")
     found = components(links)
-    rest = saved(_apart(members, found, nodes, percent), "pairs-apart")
-    if not rest.isEmpty():
-        found = components(links.unionByName(_linked(rest, sets, percent)))
+    apart = saved(_apart(members, found, nodes), "apart")
+    if not apart.isEmpty():
+        few = _linked(_pairs_apart(apart.filter(F.col("n") <= PAIRED_NODES), percent), sets, percent)
+        many = _linked_in_blocks(apart.filter(F.col("n") > PAIRED_NODES), sets, percent)
+        found = components(links.unionByName(few).unionByName(many))
 
     placed = nodes.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -176,18 +186,87 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _apart(members: DataFrame, found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a key but no component and have not been compared; sizes must allow the similarity."""
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Add to each ``node, key`` the ``pivot`` of the key: its node that shares keys most often."""
+    often = members.join(members.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("node").agg(F.sum("n").alias("n"))
+    pivots = members.join(often, "node").groupBy("key").agg(F.max_by("node", F.struct("n", "node")).alias("pivot"))
+    return members.join(pivots, "key")
+
+
+def _apart(members: DataFrame, found: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``key, node, root, size, n`` of the keys whose ``n`` nodes are in several components."""
     placed = (members.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-              .join(nodes.select("node", "size"), "node"))
-    split = placed.groupBy("key").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).filter("r1 < r2").select("key")
-    open_members = placed.filter("node > pivot").join(split, "key", "left_semi")
-    left = open_members.select("key", F.col("node").alias("a"), F.col("root").alias("ra"), F.col("size").alias("sa"))
-    right = open_members.select("key", F.col("node").alias("b"), F.col("root").alias("rb"), F.col("size").alias("sb"))
-    return (left.join(right, "key")
-            .filter((F.col("a") > F.col("b")) & (F.col("ra") != F.col("rb"))
-                    & (100 * F.least("sa", "sb") >= percent * F.greatest("sa", "sb")))
-            .select("a", "b").distinct())
+              .join(nodes.select("node", "size"), "node").select("key", "node", "root", "size"))
+    split = (placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("n"))
+             .filter("a < b").select("key", "n"))
+    return placed.join(split, "key")
+
+
+def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs with a common key in different components whose sizes allow the similarity."""
+    other = apart.select("key", F.col("node").alias("b"), F.col("root").alias("other_root"), F.col("size").alias("other_size"))
+    return (apart.join(other, "key").filter((F.col("node") > F.col("b")) & (F.col("root") != F.col("other_root"))
+                                            & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")))
+            .select(F.col("node").alias("a"), "b").distinct())
+
+
+def joining_links(nodes: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets that join components, given by ``roots``, and none that join them again."""
+    sizes = np.array([len(x) for x in sets])
+    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(len(sets)), sizes), times[element] > 1
+    element, owner = np.unique(element[common], return_inverse=True)[1], owner[common]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(element, kind="stable")
+    element, owner = element[order], owner[order]
+    for start in range(0, int(element[-1]) + 1 if len(element) else 0, COLUMNS):
+        a, b = np.searchsorted(element, (start, start + COLUMNS))
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[owner[a:b], element[a:b] - start] = 1
+        shared += has @ has.T
+    similar = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    top, found = {r: r for r in roots.tolist()}, []
+
+    def of(r: int) -> int:
+        while top[r] != r:
+            r = top[r]
+        return r
+
+    for i, j in np.argwhere(similar & (roots[:, None] < roots)).tolist():
+        a, b = of(int(roots[i])), of(int(roots[j]))
+        if a != b:
+            top[b] = a
+            found.append((int(nodes[i]), int(nodes[j])))
+    return found
+
+
+def _linked_in_blocks(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the components of each key; large keys are split into pairs of blocks."""
+    blocks = F.ceil(F.col("n") / BLOCK_NODES).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j")))
+    rows = (apart.withColumn("blocks", blocks).select("key", "node", "root", F.inline(pairs)).join(sets, "node")
+            .select("key", "i", "j", "node", "root", "elements").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
+
+    def links(group: list[tuple]) -> list[tuple[int, int]]:
+        nodes, roots = (np.array([g[k] for g in group], np.int64) for k in (1, 2))
+        return joining_links(nodes, roots, [g[3] for g in group], percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, found = [], []
+        for batch in batches:
+            elements = batch.column(5)
+            values, offsets = elements.values.to_numpy(), elements.offsets.to_pylist()
+            keys_of = zip(*(batch.column(k).to_pylist() for k in range(3)))
+            for key, node, root, a, b in zip(keys_of, batch.column(3).to_pylist(), batch.column(4).to_pylist(), offsets, offsets[1:]):
+                if group and group[0][0] != key:
+                    found += links(group)
+                    group = []
+                group.append((key, node, root, values[a:b]))
+        found += links(group) if group else []
+        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return rows.mapInArrow(run, "a long, b long")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ ANCHORS = (0.32, 0.64, 0.82, 0.91, 1)
 # Different stretches of one anchor that are indexed together; above it they are cut again.
 INDEXED_STRETCHES = 4000
 # Bytes of stretches in one index, unless one anchor has more.
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 16
 # Low bits that hold a place next to its hash; texts are shorter than that.
 PLACE_BITS = 28
 

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from geoflux.llm import jaccard_join
 from geoflux.llm.components import components
 from geoflux.llm.jaccard_join import SizeBands, keys, near_duplicates
 
@@ -49,7 +50,9 @@ def made_up_texts(rng: random.Random) -> dict[int, str | None]:
 
 
 @pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
-def test_classes_match_all_pairs(spark, width, percent):
+def test_classes_match_all_pairs(spark, monkeypatch, width, percent):
+    monkeypatch.setattr(jaccard_join, "PAIRED_NODES", 4)
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 3)
     texts = made_up_texts(random.Random(width))
     docs = spark.createDataFrame([(i, t, 1, "k") for i, t in texts.items()], "doc_id long, text string, node int, keys string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, width, percent).collect()}
