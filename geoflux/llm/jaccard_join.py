@@ -5,12 +5,12 @@ their size.  For each band of sizes, elements are hashed into one segment more
 than there can be differences; by the pigeonhole principle two similar sets
 agree in at least one whole segment, so equal segment subsets make candidates.
 
-Segments with one element or none would agree by chance.  A set with ``s`` such
-segments adds the one-deletion neighbourhoods of its first ``2 s`` segments:
-agreeing only in tiny segments leaves so few differences for the others that
-one of these is off by a single element.  Deletions cost a key per element, so
-they are spent on such sets alone.  Where even that is not enough, because most
-segments of a small set are tiny, its smallest elements serve as keys too.
+Segments that are empty in both sets agree by chance.  If only such segments
+agree, the others differ by one element each, but for fewer than there are empty
+ones.  So a set with ``s`` empty segments adds the one-deletion neighbourhoods of
+its first ``s`` segments of two or more elements.  Deletions cost a key per
+element, so they are spent where equal segments are not enough.  A set with too
+few such segments adds its smallest elements as keys.
 
 Candidates are compared by their whole sets.  Equal sets count as one node.
 Every key's nodes are first compared with the most central of them, the one whose
@@ -90,15 +90,16 @@ def keys(elements: np.ndarray, bands: SizeBands) -> np.ndarray:
         subset = sums[starts[1:]] - sums[starts[:-1]]
         tag = mix(np.arange(m, dtype=np.uint64) + np.uint64(band << 32))
         found.append(mix(subset + tag)[sizes > 0])
-        tiny = int((sizes <= 1).sum())
-        if 2 * tiny > m:
-            least = len(elements) - -(-len(elements) * bands.percent // 100) + 1
-            found.append(mix(elements[:least] + np.uint64(band)))
-        if tiny:
-            own = segment[:starts[min(2 * tiny, m)]]
-            own_elements = elements[:len(own)][sizes[own] > 1]
-            own = own[sizes[own] > 1]
-            found.append(mix(subset[own] - mix(own_elements) + tag[own]))
+        empty = int((sizes == 0).sum())
+        if empty:
+            chosen = np.flatnonzero(sizes > 1)[:empty]
+            inside = np.zeros(m, bool)
+            inside[chosen] = True
+            own = segment[inside[segment]]
+            found.append(mix(subset[own] - mix(elements[inside[segment]]) + tag[own]))
+            if len(chosen) < empty:
+                least = len(elements) - -(-len(elements) * bands.percent // 100) + 1
+                found.append(mix(elements[:least] + np.uint64(band)))
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
