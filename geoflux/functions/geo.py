@@ -16,7 +16,7 @@ KM_TO_MILES = 0.621371
 
 # A coordinate written as a decimal number: optional sign, digits, an optional
 # point followed by fraction digits, optional exponent; or the word NaN.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?(?![\s\S])"
 NAN_WORD = "NaN"
 
 

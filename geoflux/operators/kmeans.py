@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from geoflux.functions.geo import EARTH_RADIUS_KM, haversine_km
 from geoflux.operators.positions import number_rows, positions_from
 from geoflux.operators.ranks import rows_at_ranks
-from geoflux.session import committed, path_exists, run_dir, ship_package
+from geoflux.session import committed, run_dir, ship_package
 
 # Parameters of the clustering as the project runs it.
 K = 4
@@ -401,17 +401,14 @@ def _chunk_runner(metric: str, threshold: float, chunk_steps: int):
 def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | None = None,
         k: int = K, seed: int = SEED, lanes: int = LANES, stride: int = STRIDE,
         take: int = TAKE, threshold: float = THRESHOLD, metric: str = SCALED,
-        chunk_steps: int = 64, work_path: str | None = None, max_chunks: int | None = None,
-        max_steps: int | None = None, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+        chunk_steps: int = 64, work_path: str | None = None,
+        lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Fit the clustering to ``points`` (one fit per ``group_col`` value when given).
 
     ``points`` need ``id_col`` (unique within a group) and finite ``lon`` and
     ``lat``.  Intermediate tables and the per-step state go under
     ``work_path``; calling ``fit`` again with the same ``work_path`` resumes
-    from the last kept step and gives the same result.  ``max_chunks`` stops
-    after that many chunks of ``chunk_steps`` steps (the result is then the
-    state reached so far, with ``stop_reason`` ``running``).  ``max_steps`` caps
-    the steps of every fit; a fit stopped by the cap reports ``exhausted``.
+    from the last kept step and gives the same result.
 
     Returns the final state per label and group:
     ``[group,] label, count, sum_lon, sum_lat, sumsq_lon, sumsq_lat, steps, stop_reason``.
@@ -419,7 +416,7 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     ship_package(spark)
     work = work_path or run_dir(spark, "kmeans_fit")
     state_path = f"{work}/state"
-    if not path_exists(spark, state_path):
+    if not committed(spark, state_path):
         # Each preparation table is written once and kept; a fit restarted on
         # the same folder skips the tables that were already committed.  The
         # points are written first, so seeding and batch selection read this
@@ -428,7 +425,7 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
             (points.select(
                 (F.col(group_col).cast("string") if group_col else F.lit("")).alias("_g"),
                 F.col(id_col).alias("_id"), F.col(lon).alias("longitude"), F.col(lat).alias("latitude"))
-             .write.mode("errorifexists").parquet(f"{work}/points"))
+             .write.mode("append").parquet(f"{work}/points"))
         pts = spark.read.parquet(f"{work}/points")
         if group_col:
             sample = grouped_seeded_sample(pts, "_g", "_id", k, seed)
@@ -438,9 +435,7 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
         if not committed(spark, f"{work}/meta"):
             sizes = pts.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
             total = F.ceil(F.floor(F.col("_n") / 2) / F.lit(stride)).cast("int")
-            if max_steps is not None:
-                total = F.least(total, F.lit(max_steps))
-            sizes.select("_g", "_n", total.alias("_total")).write.mode("errorifexists").parquet(
+            sizes.select("_g", "_n", total.alias("_total")).write.mode("append").parquet(
                 f"{work}/meta")
         meta = spark.read.parquet(f"{work}/meta")
         (seeds.join(meta, "_g").select(
@@ -452,7 +447,7 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     meta = spark.read.parquet(f"{work}/meta")
     runner = _chunk_runner(metric, threshold, chunk_steps)
     chunks = 0
-    while max_chunks is None or chunks < max_chunks:
+    while True:
         chunks += 1
         latest = _latest_state(spark.read.parquet(state_path))
         active = latest.where(F.col("status") == RUNNING).join(meta.select("_g", "_total"), "_g")

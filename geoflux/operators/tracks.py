@@ -23,7 +23,7 @@ from geoflux.functions.geo import haversine_km, km_to_miles
 
 # Date layouts accepted as a fix time: YYYY-MM-DD HH:MM:SS, YYYY-MM-DD:HH:MM:SS
 # or YYYY/MM/DD HH:MM:SS, each optionally followed by .fff.
-FIX_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[ :]|[0-9]{4}/[0-9]{2}/[0-9]{2} )[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
+FIX_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[ :]|[0-9]{4}/[0-9]{2}/[0-9]{2} )[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?(?![\s\S])"
 
 
 def fix_time(date_col) -> Column:

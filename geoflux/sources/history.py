@@ -22,6 +22,8 @@ SNAPSHOT_SCHEMA = ("struct<label: array<int>, count: array<bigint>, longitude: a
 HISTORY_COLUMNS = ["doc_id", "iteration", "label", "count", "longitude", "latitude", "width",
                    "height", *BOUND_KEYS]
 
+STRICT = {"allowSingleQuotes": "false"}
+
 INVALID_JSON = "invalid_json"
 MISSING_BOUNDS = "missing_bounds"
 OK = "ok"
@@ -29,9 +31,11 @@ OK = "ok"
 
 def is_single_object(body) -> Column:
     b = F.col(body) if isinstance(body, str) else body
-    wrapped = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>")
+    wrapped = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>", STRICT)
+    # A body that closes one of the wrappers early breaks the other.
+    named = F.from_json(F.concat(F.lit('{"x":'), b, F.lit("}")), "map<string,string>", STRICT)
     shaped = b.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    return F.coalesce((F.size(wrapped) == 1) & shaped, F.lit(False))
+    return F.coalesce((F.size(wrapped) == 1) & (F.size(named) == 1) & shaped, F.lit(False))
 
 
 def top_level(body) -> Column:

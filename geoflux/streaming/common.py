@@ -19,19 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geoflux.session import path_exists
+from geoflux.session import is_folder, path_exists
 
 
 def table_stream(spark: SparkSession, source: str, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``source``; with ``name``, only files called ``<name>.parquet``.
+    """Stream the Parquet files of ``source``; with ``name``, the table ``<name>.parquet`` in it.
+
+    The table may be one file or a folder of part files.
 
     The schema is taken from the files present now, as a streaming file
     source needs it declared up front.
     """
     reader = spark.readStream.format("parquet")
     static = spark.read.format("parquet")
-    if name:
+    if name and is_folder(spark, f"{source}/{name}.parquet"):
+        source = f"{source}/{name}.parquet"
+    elif name:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
         static = static.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:

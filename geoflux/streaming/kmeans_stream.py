@@ -22,6 +22,8 @@ from geoflux.streaming.common import run_until_caught_up, table_stream
 
 GEO_SAMPLES = "geo_samples"
 STREAM_STATE_COLUMNS = ["batch", *kmeans.STATE_COLUMNS, "converged"]
+STREAM_STATE_SCHEMA = ("batch bigint, label int, count bigint, sum_lon double, sum_lat double, "
+                       "sumsq_lon double, sumsq_lat double, converged boolean")
 
 
 def _latest_state(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame | None:
@@ -48,8 +50,8 @@ def stream_step_writer(state_path: str, k: int = kmeans.K, seed: int = kmeans.SE
                        metric: str = kmeans.SCALED):
     """A ``foreachBatch`` function running one step per micro-batch.
 
-    The first batch holding at least ``2k`` usable points also provides the
-    seeds, from its own seeded sample.
+    Points wait beside the state until ``2k`` usable ones have arrived.  These
+    provide the seeds, from their seeded sample, and make up the first step.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -57,8 +59,13 @@ def stream_step_writer(state_path: str, k: int = kmeans.K, seed: int = kmeans.SE
                   .select("sample_id", "latitude", "longitude"))
         state = _latest_state(spark, state_path, before=batch_id)
         if state is None:
-            # The first batch with enough points seeds the clusters, then steps on itself.
+            waiting = f"{state_path.rstrip('/')}-waiting"
+            if path_exists(spark, waiting):
+                earlier = spark.read.parquet(waiting).where(F.col("batch") < batch_id)
+                points = points.unionByName(earlier.drop("batch").distinct())
             if points.limit(2 * k).count() < 2 * k:
+                (points.withColumn("batch", F.lit(batch_id).cast("bigint"))
+                 .write.mode("append").parquet(waiting))
                 return
             seeds = kmeans.seed_clusters(kmeans.seeded_sample(points, "sample_id", k, seed))
             state = spark.createDataFrame(seeds.collect(), seeds.schema)
@@ -85,9 +92,13 @@ def run_kmeans_stream(spark: SparkSession, source: str, state_path: str, checkpo
 
 def stream_states(spark: SparkSession, state_path: str) -> DataFrame:
     """Every step's clusters: ``batch, label, count, longitude, latitude, width, height, converged``."""
-    states = spark.read.option("recursiveFileLookup", "true").parquet(state_path)
+    if not path_exists(spark, state_path):
+        states = spark.createDataFrame([], STREAM_STATE_SCHEMA)
+    else:
+        states = (spark.read.option("recursiveFileLookup", "true").parquet(state_path)
+                  .dropDuplicates(["batch", "label"]))
     summary = kmeans.cluster_summary(states, ("batch",))
-    return summary.join(states.select("batch", "label", "converged").dropDuplicates(["batch", "label"]),
+    return summary.join(states.select("batch", "label", "converged"),
                         ["batch", "label"])
 
 

@@ -14,8 +14,7 @@ from geoflux.plans import geo
 from tests.conftest import assert_same_rows, table_folder
 
 
-def brute_force_fit(points, k=4, seed=42, stride=50, take=10, threshold=0.1, metric="scaled",
-                    max_steps=None):
+def brute_force_fit(points, k=4, seed=42, stride=50, take=10, threshold=0.1, metric="scaled"):
     """points: list of (id, lon, lat). Returns {label: (c, S_lon, S_lat, Q_lon, Q_lat)}, steps, reason."""
     pts = sorted(points)
     n = len(pts)
@@ -27,7 +26,7 @@ def brute_force_fit(points, k=4, seed=42, stride=50, take=10, threshold=0.1, met
         state[j] = [2, s_lon, s_lat, s_lon * s_lon, s_lat * s_lat]
     lane = math.ceil(n / 2)
     steps, reason, t = 0, "exhausted", 0
-    while stride * t < n // 2 and (max_steps is None or t < max_steps):
+    while stride * t < n // 2:
         batch = [p for pos, p in enumerate(pts) if stride * t <= pos % lane < stride * t + take]
         sums = {j: [0, 0.0, 0.0, 0.0, 0.0] for j in state}
         for _, x, y in batch:
@@ -109,14 +108,23 @@ def test_fit_with_small_chunks_gives_same_result(spark):
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
 
 
-def test_stopped_fit_resumes_to_same_result(spark, scratch):
+def test_stopped_fit_resumes_to_same_result(spark, scratch, monkeypatch):
     pts = _clustered_points(2500, seed=11)
     df = spark.createDataFrame(pts, "sample_id bigint, longitude double, latitude double")
     full = kmeans.fit(spark, df, "sample_id", chunk_steps=2).orderBy("label").collect()
     work = f"{scratch}/fit"
-    # Run only the preparation and the first chunk, as if the job stopped there.
-    first = kmeans.fit(spark, df, "sample_id", chunk_steps=2, work_path=work, max_chunks=1)
-    assert first.agg(F.max("steps")).first()[0] <= 2
+    read_state, reads = kmeans._latest_state, []
+
+    def stop_after_one_chunk(states):
+        reads.append(states)
+        if len(reads) == 2:
+            raise InterruptedError
+        return read_state(states)
+
+    monkeypatch.setattr(kmeans, "_latest_state", stop_after_one_chunk)
+    with pytest.raises(InterruptedError):
+        kmeans.fit(spark, df, "sample_id", chunk_steps=2, work_path=work)
+    monkeypatch.setattr(kmeans, "_latest_state", read_state)
     resumed = kmeans.fit(spark, df, "sample_id", chunk_steps=2, work_path=work).orderBy("label").collect()
     assert [tuple(r) for r in resumed] == [tuple(r) for r in full]
 
@@ -284,13 +292,3 @@ def test_long_fit_switches_to_the_numbered_schedule(spark, monkeypatch):
     got = _fit_rows(spark, pts, chunk_steps=2)
     assert {r["steps"] for r in got} == {steps} and {r["stop_reason"] for r in got} == {reason}
     assert all(r["count"] == want[r["label"]][0] for r in got)
-
-
-def test_step_cap_stops_the_fit(spark):
-    pts = _clustered_points(3000, seed=3)
-    want, steps, reason = brute_force_fit(pts, max_steps=3)
-    got = _fit_rows(spark, pts, max_steps=3)
-    assert steps <= 3 and {r["steps"] for r in got} == {steps} and {r["stop_reason"] for r in got} == {reason}
-    for r in got:
-        assert r["count"] == want[r["label"]][0]
-        assert math.isclose(r["sum_lon"], want[r["label"]][1], rel_tol=1e-9)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from geoflux.functions.geo import haversine_km, km_to_miles, parse_decimal
 from geoflux.operators import cleaning, density, profile, text
@@ -224,3 +225,11 @@ def test_row_count_and_extent_use_finite_values(spark):
                                "longitude double, latitude double")
     assert profile.count_rows(df).first()["rows"] == 4
     assert tuple(profile.coordinate_extent(df).first()) == (-3.0, 1.0, 2.0, 5.0)
+
+
+def test_numbers_before_a_line_ending_are_not_numbers(spark):
+    from geoflux.functions.geo import DECIMAL_PATTERN
+
+    texts = {"40.5": True, "40.5\n": False, "40.5\r": False, "40.5\r\n": False, "-1e3": True}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.col("t").rlike(DECIMAL_PATTERN).alias("ok"))
+    assert {r.t: r.ok for r in rows.collect()} == texts

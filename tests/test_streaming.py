@@ -89,3 +89,30 @@ def test_kmeans_stream_steps_once_per_batch(spark, scratch):
 def test_stream_results_before_any_batch_are_empty(spark, scratch):
     assert word_count_stream.current_word_counts(spark, f"{scratch}/none").count() == 0
     assert density_stream.current_cells(spark, f"{scratch}/none").columns == ["px", "py", "n"]
+
+
+def test_small_first_batches_wait_for_the_seeds(spark, scratch):
+    """Files of 5, 5 and 30 points: all 40 are in the last state, besides the 8 seeds."""
+    source, first = f"{scratch}/geo_samples.parquet", 0
+    for n in (5, 5, 30):
+        rows = [(i, float(i % 7), float(i % 11)) for i in range(first, first + n)]
+        (spark.createDataFrame(rows, "sample_id bigint, latitude double, longitude double")
+         .coalesce(1).write.mode("append").parquet(source))
+        kmeans_stream.run_kmeans_stream(spark, scratch, f"{scratch}/state", f"{scratch}/checkpoint")
+        first += n
+    states = kmeans_stream.stream_states(spark, f"{scratch}/state").collect()
+    last = [r["count"] for r in states if r["batch"] == 2]
+    assert len(last) == 4 and sum(last) == 48
+
+
+def test_state_without_enough_points_is_empty(spark, scratch):
+    assert kmeans_stream.stream_states(spark, f"{scratch}/none").count() == 0
+
+
+def test_history_bodies_that_are_not_one_object(spark):
+    from geoflux.sources.history import is_single_object
+
+    bodies = {'{"a": 1}': True, ' {"a": {"b": [1]}}\n': True, "{'a': 1}": False, '{"a": 1} ] [ {"a": 2}': False,
+              '{"a": 1}} {"b": 1}': False, '{"a": 1} {"a": 2}': False, '{"a": 1}, "y": {"b": 2}': False, '{"a": 1} x': False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", is_single_object("body").alias("ok"))
+    assert {r.body: r.ok for r in rows.collect()} == bodies
