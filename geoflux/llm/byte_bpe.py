@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ SPLIT = regex.compile(
 # what follows the next space.
 ENTANGLED = regex.compile(r"\p{White_Space}[ \n](?:\p{White_Space}|$)")
 NO_RANK = 1 << 30
-CACHED_PIECES = 300_000
+CACHED_PIECES = 1_000_000
 CACHED_LENGTH = 64
 SHORT = 256
 
@@ -101,7 +102,8 @@ class ByteBpe:
         found = np.array(ids, "<u4").tobytes()
         if len(piece) <= CACHED_LENGTH:
             if len(self.known) > CACHED_PIECES:
-                self.known.clear()
+                # The pieces met first are the frequent ones.
+                self.known = dict(islice(self.known.items(), CACHED_PIECES // 2))
             self.known[piece] = found
         return found
 
@@ -112,8 +114,7 @@ class ByteBpe:
             pieces = SPLIT.findall(text)
         else:
             pieces = text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
-        known = self.known.get
-        return b"".join([known(p) or self._piece(p) for p in pieces])
+        return b"".join([self.known.get(p) or self._piece(p) for p in pieces])
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; special tokens in it become their own ids."""
