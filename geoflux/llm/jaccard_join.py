@@ -12,7 +12,10 @@ its first ``s`` segments of two or more elements.  Deletions cost a key per
 element, so they are spent where equal segments are not enough.  A set with too
 few such segments adds its smallest elements as keys.
 
-Candidates are compared by their whole sets.  Equal sets count as one node.
+Candidates are compared by their whole sets.  Equal sets count as one node.  A node also
+has a sketch: for each of 1024 groups of hash values, whether it holds an odd number
+of them.  Two sets differ in at least as many elements as their sketches have different
+bits, so pairs that cannot be similar drop out before any whole set is moved.
 Every key's nodes are first compared with the most central of them, the one whose
 keys are shared most.  Where a key's nodes are still in different components, they
 are compared with each other: as pairs where a key has few nodes, which tests a pair
@@ -23,7 +26,7 @@ components, never the pairs that were compared.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +42,8 @@ WORDS = 5
 PERCENT = 80
 # Most nodes of a key that are compared as pairs.
 PAIRED_NODES = 50
+# 64-bit words of a sketch.
+SKETCH_WORDS = 16
 # Nodes of one key in a block, and elements that are compared at once.
 BLOCK_NODES = 500
 COLUMNS = 4096
@@ -103,14 +108,20 @@ def keys(elements: np.ndarray, bands: SizeBands) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """One bit per group of hash values: whether the set holds an odd number of them."""
+    groups = (elements & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(groups, minlength=64 * SKETCH_WORDS).astype(np.uint8) & 1).view(np.int64)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
 
 def with_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, node, keys``; ``node`` is a hash of the whole set, null for an empty one."""
+    """``doc_id, n_shingles, node, keys, sketch``; ``node`` is a hash of the whole set, null for an empty one."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
-                        ("keys", pa.list_(pa.int64()))])
+                        ("keys", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = SizeBands(percent)
@@ -121,9 +132,11 @@ def with_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
             offsets = pa.array(np.cumsum([0] + [len(k) for k in found]), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found)))], schema=schema)
+                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found))),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * SKETCH_WORDS, pa.int32()),
+                                          pa.array(np.concatenate([sketch(s) for s in sets])))], schema=schema)
 
-    return _texts(docs).mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>")
+    return _texts(docs).mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>, sketch array<long>")
 
 
 def with_elements(docs: DataFrame, width: int) -> DataFrame:
@@ -140,8 +153,19 @@ def with_elements(docs: DataFrame, width: int) -> DataFrame:
     return _texts(docs).mapInArrow(run, "doc_id long, elements array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of nodes whose sizes and sketches allow the similarity."""
+    left = nodes.select(F.col("node").alias("a"), F.col("size").alias("m"), F.col("sketch").alias("x"))
+    right = nodes.select(F.col("node").alias("b"), F.col("size").alias("n"), F.col("sketch").alias("y"))
+    differ = sum((F.bit_count(F.col("x")[k].bitwiseXOR(F.col("y")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
+    return (pairs.join(right, "b").join(left, "a")
+            .filter((100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
+                    & ((100 + percent) * differ <= (100 - percent) * (F.col("m") + F.col("n")))).select("a", "b"))
+
+
+def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose sets reach the similarity."""
+    pairs = saved(_plausible(pairs, nodes, percent), "plausible-pairs")
     left = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("elements").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -160,8 +184,9 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     ship_package(docs.sparkSession)
     rows = saved(with_keys(docs, width, percent), "shingle-keys")
     nodes = saved(rows.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")), "nodes")
-    members = rows.filter("node IS NOT NULL").select("node", F.explode("keys").alias("key"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "nodes")
+    # Counting a key's nodes and looking them up read the same shuffled rows.
+    members = rows.filter("node IS NOT NULL").select("node", F.explode("keys").alias("key")).repartition("key")
     shared = members.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("key")
     members = saved(_with_pivots(saved(members.join(shared, "key").distinct(), "shared-keys")), "pivots")
 
@@ -172,18 +197,18 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
 
     pairs = (members.filter("node <> pivot")
              .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
-    links = saved(_linked(pairs, sets, percent), "links")
+    links = saved(_linked(pairs, nodes, sets, percent), "links")
     found = components(links)
     apart = saved(_apart(members, found, nodes), "apart")
     if not apart.isEmpty():
-        few = _linked(_pairs_apart(apart.filter(F.col("n") <= PAIRED_NODES), percent), sets, percent)
-        many = _linked_in_blocks(apart.filter(F.col("n") > PAIRED_NODES), sets, percent)
+        few = _linked(_pairs_apart(apart.filter(F.col("n") <= PAIRED_NODES), percent), nodes, sets, percent)
+        many = _linked_in_blocks(apart.filter(F.col("n") > PAIRED_NODES), nodes, sets, percent)
         found = components(links.unionByName(few).unionByName(many))
 
     placed = nodes.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     classes = placed.join(first, "root").select("node", "component_id")
-    return (rows.drop("keys").join(classes, "node", "left")
+    return (rows.drop("keys", "sketch").join(classes, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
@@ -241,33 +266,63 @@ def joining_links(nodes: np.ndarray, roots: np.ndarray, sets: list[np.ndarray],
     return found
 
 
-def _linked_in_blocks(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` between the components of each key; large keys are split into pairs of blocks."""
-    blocks = F.ceil(F.col("n") / BLOCK_NODES).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j")))
-    rows = (apart.withColumn("blocks", blocks).select("key", "node", "root", F.inline(pairs)).join(sets, "node")
-            .select("key", "i", "j", "node", "root", "elements").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
+def plausible_nodes(nodes: np.ndarray, roots: np.ndarray, sketches: list[np.ndarray], sizes: np.ndarray,
+                    percent: int) -> np.ndarray:
+    """Positions of the nodes whose sketch allows the similarity with a node of another component."""
+    bits = np.unpackbits(np.stack(sketches).view(np.uint8), axis=1).astype(np.float32)
+    ones = bits.sum(1)
+    differ = ones[:, None] + ones - 2 * (bits @ bits.T)
+    near = (100 + percent) * differ <= (100 - percent) * (sizes[:, None] + sizes)
+    return np.flatnonzero((near & (roots[:, None] != roots)).any(1))
+
+
+def _per_block(rows: DataFrame, values: str, judge: Callable, schema: str) -> DataFrame:
+    """Call ``judge(key, nodes, roots, values, sizes)`` on the rows of each pair of blocks ``key, i, j``; it returns tuples."""
+    rows = (rows.select("key", "i", "j", "node", "root", "size", values)
+            .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
+    names = [field.split()[0] for field in schema.split(", ")]
 
-    def links(group: list[tuple]) -> list[tuple[int, int]]:
-        nodes, roots = (np.array([g[k] for g in group], np.int64) for k in (1, 2))
-        return joining_links(nodes, roots, [g[3] for g in group], percent)
+    def judged(group: list[tuple]) -> list[tuple]:
+        nodes, roots, sizes = (np.array([g[k] for g in group], np.int64) for k in (1, 2, 3))
+        return judge(group[0][0], nodes, roots, [g[4] for g in group], sizes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, found = [], []
         for batch in batches:
-            elements = batch.column(5)
-            values, offsets = elements.values.to_numpy(), elements.offsets.to_pylist()
+            lists = batch.column(6)
+            flat, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
             keys_of = zip(*(batch.column(k).to_pylist() for k in range(3)))
-            for key, node, root, a, b in zip(keys_of, batch.column(3).to_pylist(), batch.column(4).to_pylist(), offsets, offsets[1:]):
+            for key, node, root, size, a, b in zip(keys_of, *(batch.column(k).to_pylist() for k in (3, 4, 5)), offsets, offsets[1:]):
                 if group and group[0][0] != key:
-                    found += links(group)
+                    found += judged(group)
                     group = []
-                group.append((key, node, root, values[a:b]))
-        found += links(group) if group else []
-        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+                group.append((key, node, root, size, flat[a:b]))
+        found += judged(group) if group else []
+        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(len(names))], names=names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _linked_in_blocks(apart: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the components of each key; large keys are split into pairs of blocks.
+
+    Sketches tell first which nodes can have a link at all; only their sets are moved.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_NODES).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                        lambda k: F.struct(F.least(own, k).cast("long").alias("i"), F.greatest(own, k).cast("long").alias("j")))
+    rows = apart.withColumn("blocks", blocks).select("key", "node", "root", "size", F.inline(pairs))
+
+    def near(key: tuple, ids: np.ndarray, roots: np.ndarray, sketches: list[np.ndarray], sizes: np.ndarray) -> list[tuple]:
+        return [(*key, int(ids[k]), int(roots[k]), int(sizes[k])) for k in plausible_nodes(ids, roots, sketches, sizes, percent)]
+
+    def links(key: tuple, ids: np.ndarray, roots: np.ndarray, elements: list[np.ndarray], sizes: np.ndarray) -> list[tuple]:
+        return joining_links(ids, roots, elements, percent)
 
-    return rows.mapInArrow(run, "a long, b long")
+    chosen = saved(_per_block(rows.join(nodes.select("node", "sketch"), "node"), "sketch", near,
+                              "key long, i long, j long, node long, root long, size long"), "plausible-nodes")
+    return _per_block(chosen.join(sets, "node"), "elements", links, "a long, b long")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

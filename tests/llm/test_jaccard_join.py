@@ -10,7 +10,7 @@ import pytest
 
 from geoflux.llm import jaccard_join
 from geoflux.llm.components import components
-from geoflux.llm.jaccard_join import SizeBands, keys, near_duplicates
+from geoflux.llm.jaccard_join import SizeBands, keys, near_duplicates, sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -82,3 +82,13 @@ def test_components_of_paths_and_rings(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 102), (102, 100), (7, 7)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(1, 61)}, 101: 100, 102: 100}
+
+
+@pytest.mark.parametrize("size", [5, 300, 5000])
+def test_sketches_differ_in_no_more_bits_than_their_sets(size):
+    rng = np.random.default_rng(size)
+    pool = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+    for changed in (0, 1, size // 5, size):
+        first, second = pool[:size], pool[changed:size + changed]
+        differ = sketch(first) ^ sketch(second)
+        assert sum(int(word).bit_count() for word in differ.view(np.uint64)) <= 2 * changed
