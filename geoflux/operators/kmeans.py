@@ -32,6 +32,8 @@ so a fit that stops early never sorts the whole table.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -408,7 +410,8 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     ``points`` need ``id_col`` (unique within a group) and finite ``lon`` and
     ``lat``.  Intermediate tables and the per-step state go under
     ``work_path``; calling ``fit`` again with the same ``work_path`` resumes
-    from the last kept step and gives the same result.
+    from the last kept step and gives the same result.  A folder that holds a
+    fit with other parameters raises ``ValueError``.
 
     Returns the final state per label and group:
     ``[group,] label, count, sum_lon, sum_lat, sumsq_lon, sumsq_lat, steps, stop_reason``.
@@ -416,6 +419,8 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     ship_package(spark)
     work = work_path or run_dir(spark, "kmeans_fit")
     state_path = f"{work}/state"
+    _keep_parameters(spark, f"{work}/parameters", group=group_col, k=k, seed=seed, lanes=lanes,
+                     stride=stride, take=take, threshold=threshold, metric=metric)
     if not committed(spark, state_path):
         # Each preparation table is written once and kept; a fit restarted on
         # the same folder skips the tables that were already committed.  The
@@ -475,6 +480,15 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     return result
 
 
+def _keep_parameters(spark: SparkSession, path: str, **parameters) -> None:
+    """Write a fit's parameters once; fail when the folder was begun with others."""
+    text = json.dumps(parameters, sort_keys=True)
+    if not committed(spark, path):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(path)
+    elif spark.read.text(path).where(F.col("value") != text).first():
+        raise ValueError(f"{path} belongs to a fit with other parameters than {text}")
+
+
 def step_states(spark: SparkSession, work_path: str, group_col: str | None = None) -> DataFrame:
     """Every kept step of a fit run under ``work_path``: ``[group,] step, status, label, c, S, Q``.
 

@@ -81,3 +81,25 @@ def track_distance(fixes: DataFrame, key: str, ts: str = "ts", tiebreak: str = "
     out = joined.groupBy(key).agg(
         F.sum("_n").alias("fixes"), (F.sum("_km") + F.sum("_bridge")).alias("km"))
     return out.select(key, "fixes", "km", km_to_miles("km").alias("miles"))
+
+
+def fix_speeds(fixes: DataFrame, key: str, max_kmh: float, ts: str = "ts", tiebreak: str = "line_id",
+               lat: str = "latitude", lon: str = "longitude", bucket_seconds: int = 60) -> DataFrame:
+    """``key, tiebreak, ts, km, seconds, kmh, bad_fix`` of each fix against the one before it.
+
+    Rows repeating a record count once.  A move within no time has no speed but is
+    a bad fix; the first fix of a key has nothing to compare and is not.
+    """
+    bucket = F.floor(F.col(ts) / F.lit(bucket_seconds * 1_000_000)).alias("_bucket")
+    pts = (fixes.select(key, tiebreak, ts, lat, lon, bucket)
+           .dropDuplicates([key, "_bucket", tiebreak]))
+    point = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("i"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+    inside = pts.select("*", F.lag(point).over(Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)).alias("_prev"))
+    # The first fix of a bucket follows the last fix of the bucket before it.
+    before = (pts.groupBy(key, "_bucket").agg(F.max(point).alias("_last"))
+              .select(key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_before")))
+    linked = inside.join(before, [key, "_bucket"]).withColumn("_from", F.coalesce("_prev", "_before"))
+    moved = linked.select(key, tiebreak, ts, haversine_km(F.col("_from.lat"), F.col("_from.lon"), lat, lon).alias("km"),
+                          ((F.col(ts) - F.col("_from.t")) / 1e6).alias("seconds"))
+    return moved.select("*", F.when(F.col("seconds") > 0, F.col("km") / F.col("seconds") * 3600).alias("kmh"),
+                        F.coalesce(F.col("km") > F.lit(max_kmh) * F.col("seconds") / 3600, F.lit(False)).alias("bad_fix"))

@@ -154,8 +154,8 @@ def label_device_fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tracks
 
-def device_track_distance(spark: SparkSession, folder: str, bucket_seconds: int = 60) -> DataFrame:
-    """Great-circle distance each device travelled over its time-ordered fixes."""
+def _timed_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned fixes with a device and a readable time: ``device_id, line_id, ts, latitude, longitude``."""
     parsed = parsed_status(spark, folder).withColumnRenamed("device_id", "_device")
     kept = cleaning.clean_device_status(parsed, keep=("line_id", "_device"))
     # The fix time is computed once per row; filtering on it afterwards keeps
@@ -164,5 +164,15 @@ def device_track_distance(spark: SparkSession, folder: str, bucket_seconds: int
              .select(evaluate_once(F.col("_device").alias("device_id"), F.col("line_id"),
                                    tracks.fix_time("date").alias("ts"),
                                    F.col("latitude"), F.col("longitude"))))
-    usable = timed.where(F.col("ts").isNotNull())
-    return tracks.track_distance(usable, "device_id", bucket_seconds=bucket_seconds)
+    return timed.where(F.col("ts").isNotNull())
+
+
+def device_track_distance(spark: SparkSession, folder: str, bucket_seconds: int = 60) -> DataFrame:
+    """Great-circle distance each device travelled over its time-ordered fixes."""
+    return tracks.track_distance(_timed_fixes(spark, folder), "device_id", bucket_seconds=bucket_seconds)
+
+
+def device_fix_speeds(spark: SparkSession, folder: str, max_kmh: float = 1000.0) -> DataFrame:
+    """Speed of each device since its previous fix; faster moves than ``max_kmh`` are bad fixes."""
+    speeds = tracks.fix_speeds(_timed_fixes(spark, folder), "device_id", max_kmh)
+    return speeds.select("device_id", "line_id", F.timestamp_micros("ts").alias("fixed_at"), "km", "seconds", "kmh", "bad_fix")

@@ -57,6 +57,19 @@ def geo_samples_rejects(spark: SparkSession, folder: str, out_path: str | None =
     return spark.read.parquet(path)
 
 
+def geo_samples_reuploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings uploaded more than once: same place, source and capture time under several ids.
+
+    One row per reading of such a group: ``sample_id, first_sample_id, readings``.
+    """
+    same = ["latitude", "longitude", "source", "captured_at"]
+    samples = read_table(spark, folder, GEO_SAMPLES).select("sample_id", *same)
+    groups = (samples.groupBy(*same).agg(F.min("sample_id").alias("first_sample_id"), F.count(F.lit(1)).alias("readings"))
+              .where(F.col("readings") > 1).select(*[F.col(c).alias(f"_{c}") for c in same], "first_sample_id", "readings"))
+    equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same]
+    return samples.join(groups, equal).select("sample_id", "first_sample_id", "readings")
+
+
 def viewport_point_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Samples inside each map window (bounds inclusive); windows without any give 0."""
     vp = read_table(spark, folder, VIEWPORTS)
@@ -120,9 +133,11 @@ def kmeans_fit_geodesic(spark: SparkSession, folder: str, work_path: str | None
 
 
 def kmeans_history(spark: SparkSession, folder: str, out_path: str | None = None,
-                   work_path: str | None = None) -> DataFrame:
+                   work_path: str | None = None, nested_path: str | None = None) -> DataFrame:
     """The fit's recorded history with the padded bounds, written as JSON Lines and read back.
 
+    The same history is also saved at ``nested_path`` as one JSON object with a key per iteration.
+
     One row per (iteration, label): the seeds are iteration 0, then every
     step up to but not including a converging one.
     """
@@ -135,7 +150,10 @@ def kmeans_history(spark: SparkSession, folder: str, out_path: str | None = None
                        *[F.lit(bounds[c]).cast("int").alias(c) for c in HISTORY_COLUMNS[8:]])
     path = out_path or run_dir(spark, "kmeans_history")
     history.write_history_jsonl(rows, path)
-    return history.read_history_jsonl(spark, path).select(*HISTORY_COLUMNS[1:])
+    saved = history.read_history_jsonl(spark, path).select(*HISTORY_COLUMNS[1:])
+    nested = history.nested_history_documents(saved.withColumn("doc_id", F.lit(0)))
+    history.write_history_documents(nested, nested_path or run_dir(spark, "kmeans_history_nested"))
+    return saved
 
 
 def _final_state(spark: SparkSession, folder: str) -> DataFrame:

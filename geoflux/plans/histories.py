@@ -44,6 +44,11 @@ def history_snapshot_last(spark: SparkSession, folder: str) -> DataFrame:
     return view.withColumn("_top", top).where(F.col("iteration") == F.col("_top")).drop("_top")
 
 
+def history_snapshot_at(spark: SparkSession, folder: str, iteration: int = 0) -> DataFrame:
+    """Rows of one chosen iteration of each document; documents without it give none."""
+    return history_view(spark, folder).where(F.col("iteration") == iteration)
+
+
 def _with_previous(view: DataFrame, *cols: str) -> DataFrame:
     """Add ``_prev_<col>`` from the same label's row at iteration ``i - 1`` (null when missing).
 

@@ -73,3 +73,45 @@ def convert_space_delimited(spark: SparkSession, in_path: str, out_path: str, he
     rows = read_space_header(spark, in_path, header)
     write_csv_header(rows, out_path, mode)
     return rows
+
+
+# Slices of a file's lines when they meet their header, so one large file is spread over tasks.
+HEADER_SLICES = 16
+
+
+def with_own_header(lines: DataFrame, file_col: str, order: tuple[str, ...], line_col: str = "line") -> DataFrame:
+    """Add ``is_header`` and the array ``names`` from each file's first line that is not empty.
+
+    Lines and names are split at every single space; empty lines are left out.
+    """
+    data = lines.where(F.col(line_col) != F.lit("")).select(file_col, *order, F.col(line_col).alias("_line"))
+    first = data.groupBy(F.col(file_col).alias("_file")).agg(F.min(F.struct(*order, "_line")).alias("_first"))
+    first = first.select("_file", "_first", F.explode(F.sequence(F.lit(0), F.lit(HEADER_SLICES - 1))).alias("_slice"))
+    place = F.pmod(F.xxhash64(*order), F.lit(HEADER_SLICES))
+    at_header = F.struct(*order) == F.struct(*[F.col("_first")[c].alias(c) for c in order])
+    return (data.join(first, (F.col(file_col) == F.col("_file")) & (place == F.col("_slice")))
+            .select(file_col, *order, at_header.alias("is_header"),
+                    F.split("_first._line", " ", -1).alias("names"), F.split("_line", " ", -1).alias("values")))
+
+
+def header_fields(headed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep..., column_no, column_name, value`` of every data line and header name."""
+    return (headed.where(~F.col("is_header"))
+            .select(*keep, "values", F.posexplode("names").alias("_at", "column_name"))
+            .select(*keep, (F.col("_at") + 1).alias("column_no"), "column_name",
+                    F.nullif(F.get("values", F.col("_at")), F.lit("")).alias("value")))
+
+
+def write_headed_csv(headed: DataFrame, file_col: str, order: tuple[str, ...], path: str) -> None:
+    """One folder of comma-separated text per source file; its first part starts with the header.
+
+    Fields holding commas, quotes or line breaks are quoted, inner quotes doubled.
+    """
+    def quoted(field):
+        doubled = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",\\r\\n]'), doubled).otherwise(field)
+
+    fields = F.transform("names", lambda name, at: quoted(F.coalesce(F.get("values", at), F.lit(""))))
+    (headed.select(file_col, *order, F.array_join(fields, ",").alias("value"))
+     .repartitionByRange(file_col, *order).sortWithinPartitions(file_col, *order)
+     .select(file_col, "value").write.partitionBy(file_col).mode("errorifexists").text(path))
