@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoflux.functions.geo import haversine_km, is_finite, km_to_miles
+from geoflux.functions.geo import haversine_km, is_finite, km_to_miles, parse_decimal
 from geoflux.operators import density, kmeans
 from geoflux.operators.profile import padded_bounds, point_profile
 from geoflux.session import run_dir
@@ -115,6 +115,11 @@ def kmeans_fit(spark: SparkSession, folder: str, work_path: str | None = None) -
     return kmeans.fit_summary(fit_state(spark, folder, work_path=work_path))
 
 
+def _file_points(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    return files.read_points_csv(spark, path, strict=strict).select(
+        F.col("id").alias("sample_id"), F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
+
+
 def kmeans_fit_path(spark: SparkSession, path: str, strict: bool = False,
                     work_path: str | None = None) -> DataFrame:
     """The fitted clusters for headerless ``lat,lon[,...]`` point files at ``path``.
@@ -122,9 +127,7 @@ def kmeans_fit_path(spark: SparkSession, path: str, strict: bool = False,
     Points are numbered at ingest in file order; lines without finite
     coordinates are dropped, or fail the fit in ``strict`` mode.
     """
-    points = files.read_points_csv(spark, path, strict=strict).select(
-        F.col("id").alias("sample_id"), F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
-    return kmeans.fit_summary(kmeans.fit(spark, points, "sample_id", work_path=work_path))
+    return kmeans.fit_summary(kmeans.fit(spark, _file_points(spark, path, strict), "sample_id", work_path=work_path))
 
 
 def kmeans_fit_geodesic(spark: SparkSession, folder: str, work_path: str | None = None) -> DataFrame:
@@ -141,18 +144,32 @@ def kmeans_history(spark: SparkSession, folder: str, out_path: str | None = None
     One row per (iteration, label): the seeds are iteration 0, then every
     step up to but not including a converging one.
     """
+    return _recorded_history(spark, geo_points(spark, folder), out_path, work_path, nested_path)
+
+
+def point_files_kmeans_history(spark: SparkSession, path: str, out_path: str | None = None, work_path: str | None = None,
+                               nested_path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """From headerless ``lat,lon[,...]`` files at ``path`` to a saved clustering history.
+
+    The history is saved as :func:`kmeans_history` does; with ``mode="overwrite"`` a
+    second run replaces the saved files, so there is always one JSON object.
+    """
+    return _recorded_history(spark, _file_points(spark, path), out_path, work_path, nested_path, mode)
+
+
+def _recorded_history(spark: SparkSession, points: DataFrame, out_path: str | None, work_path: str | None,
+                      nested_path: str | None, mode: str = "errorifexists") -> DataFrame:
     work = work_path or run_dir(spark, "kmeans_fit")
-    points = geo_points(spark, folder)
     kmeans.fit(spark, points, "sample_id", work_path=work)
     hist = kmeans.history(kmeans.step_states(spark, work))
     bounds = padded_bounds(points).first()
     rows = hist.select(*HISTORY_COLUMNS[1:5], *HISTORY_COLUMNS[5:8],
                        *[F.lit(bounds[c]).cast("int").alias(c) for c in HISTORY_COLUMNS[8:]])
     path = out_path or run_dir(spark, "kmeans_history")
-    history.write_history_jsonl(rows, path)
+    history.write_history_jsonl(rows, path, mode)
     saved = history.read_history_jsonl(spark, path).select(*HISTORY_COLUMNS[1:])
     nested = history.nested_history_documents(saved.withColumn("doc_id", F.lit(0)))
-    history.write_history_documents(nested, nested_path or run_dir(spark, "kmeans_history_nested"))
+    history.write_history_documents(nested, nested_path or run_dir(spark, "kmeans_history_nested"), mode)
     return saved
 
 
@@ -211,3 +228,10 @@ def density_grid_geo(spark: SparkSession, folder: str) -> DataFrame:
 def density_map_geo(spark: SparkSession, folder: str) -> DataFrame:
     """Equalized 500×500 map of the samples, spread adaptively (threshold 0.32, radius ≤ 25)."""
     return density.density_map(geo_points(spark, folder), 500, 500, 0.32, 25)
+
+
+def tsv_files_density_map(spark: SparkSession, path: str) -> DataFrame:
+    """The map of :func:`density_map_geo` for tab-separated files with ``Latitude`` and ``Longitude`` columns."""
+    rows = files.read_tsv_header(spark, path, infer=False)
+    points = rows.select(parse_decimal("Latitude").alias("latitude"), parse_decimal("Longitude").alias("longitude"))
+    return density.density_map(points.where(is_finite("latitude", "longitude")), 500, 500, 0.32, 25)

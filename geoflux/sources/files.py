@@ -3,7 +3,7 @@
 * Text lines: one row per line, as ``value``.
 * Point lines: headerless ``lat,lon[,...]``; extra fields are ignored and
   rows whose coordinates are not finite decimals are dropped, or fail the
-  read in strict mode.  Points carry ``lon, lat`` plus an ingest ``id``.
+  read in strict mode.  Points carry ``lon, lat`` plus an ``id`` in file order.
 * Tab-separated files with a header, types inferred.
 * Space-separated files with a header, every column kept as text.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoflux.functions.geo import is_finite, parse_decimal
+from geoflux.operators.positions import number_rows
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,13 +25,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_points_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Headerless ``lat,lon[,...]`` lines as ``id, lon, lat``.
 
-    ``id`` numbers the points at ingest (task index in the high bits), so
-    persist the result when the numbering must stay fixed.
+    ``id`` numbers the points from 0 by file path, then line, whatever the sizes
+    of the files.  The numbered points are written to the shared folder once.
     """
     lines = spark.read.text(path)
     parts = F.split(F.col("value"), ",", -1)
+    # A task reads each piece of a file from its start, so its row numbers rise with the lines.
+    place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("row"))
     pts = lines.select(
-        F.col("value"),
+        F.col("value"), place.alias("_place"),
         parse_decimal(F.get(parts, 1)).alias("lon"),
         parse_decimal(F.get(parts, 0)).alias("lat"))
     ok = is_finite("lon", "lat")
@@ -38,13 +41,14 @@ def read_points_csv(spark: SparkSession, path: str, strict: bool = False) -> Dat
         pts = pts.withColumn("_check", F.when(~ok, F.raise_error(
             F.concat(F.lit("not a point line: "), F.col("value")))))
         ok = F.col("_check").isNull()
-    return pts.where(ok).select(F.monotonically_increasing_id().alias("id"), "lon", "lat")
+    return (number_rows(spark, pts.where(ok).select("_place", "lon", "lat"), "_place")
+            .select(F.col("pos").alias("id"), "lon", "lat"))
 
 
-def read_tsv_header(spark: SparkSession, path: str) -> DataFrame:
-    """A tab-separated file whose first line names the columns; column types are inferred."""
+def read_tsv_header(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
+    """Tab-separated files whose first lines name the columns; types are inferred, or all text."""
     return (spark.read.option("sep", "\t").option("header", "true")
-            .option("inferSchema", "true").option("escape", '"').csv(path))
+            .option("inferSchema", str(infer).lower()).option("escape", '"').csv(path))
 
 
 def read_space_header(spark: SparkSession, path: str, header: bool = True) -> DataFrame:

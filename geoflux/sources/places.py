@@ -63,8 +63,11 @@ def write_places_csv(rows: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def read_places_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read files written by :func:`write_places_csv`, all columns as text."""
-    return (spark.read.option("header", "true")
+    """Read files written by :func:`write_places_csv`, all columns as text.
+
+    Quoted fields may hold line breaks.
+    """
+    return (spark.read.option("header", "true").option("multiLine", "true").option("lineSep", "\n")
             .schema("Latitude string, Longitude string, Link string")
             .option("encoding", "UTF-8")
             .option("quote", '"')

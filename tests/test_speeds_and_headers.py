@@ -8,7 +8,8 @@ import glob
 import pytest
 
 from geoflux.operators import kmeans, tracks
-from geoflux.sources import files
+from geoflux.plans import geo
+from geoflux.sources import files, history, places
 
 
 def test_speeds_compare_each_fix_with_the_one_before(spark):
@@ -52,3 +53,38 @@ def test_a_folder_holds_one_fit(spark, scratch):
     assert kmeans.fit(spark, points, "id", work_path=scratch + "/fit").orderBy("label").collect() == first
     with pytest.raises(ValueError, match="other parameters"):
         kmeans.fit(spark, points, "id", metric=kmeans.GEODESIC, work_path=scratch + "/fit")
+
+
+def test_points_are_numbered_in_file_order(spark, scratch):
+    lines = {"a.txt": 3, "b.txt": 5000, "c.txt": 40}
+    for k, (name, count) in enumerate(lines.items()):
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as out:
+            out.writelines(f"{k},{i}\n" if i % 10 != 7 else "n/a,1\n" for i in range(count))
+    expected = [(float(k), float(i)) for k, count in enumerate(lines.values()) for i in range(count) if i % 10 != 7]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (before, "4096"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = sorted(files.read_points_csv(spark, scratch).collect())
+            assert [r.id for r in rows] == list(range(len(expected)))
+            assert [(r.lat, r.lon) for r in rows] == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_second_run_leaves_one_history(spark, scratch):
+    with open(f"{scratch}/points.txt", "w", encoding="utf-8") as out:
+        out.writelines(f"{i % 9}.5,{i % 13}\n" for i in range(60))
+    for _ in range(2):
+        rows = geo.point_files_kmeans_history(spark, f"{scratch}/points.txt", out_path=f"{scratch}/rows",
+                                              nested_path=f"{scratch}/nested", mode="overwrite")
+    bodies = spark.read.text(f"{scratch}/nested").selectExpr("0L AS doc_id", "value AS body")
+    assert bodies.count() == 1
+    found = history.history_rows(bodies).drop("doc_id").collect()
+    assert found and sorted(map(tuple, found)) == sorted(map(tuple, rows.collect()))
+
+
+def test_line_breaks_inside_place_fields_survive(spark, scratch):
+    rows = [("1", "2", "a\rb"), ("3", "4", "c\nd"), ("5", "6", "e\r\nf"), ("7", "8", "g\r"), ("9", None, 'h,"i"')]
+    places.write_places_csv(spark.createDataFrame(rows, "Latitude string, Longitude string, Link string"), f"{scratch}/csv")
+    assert sorted(map(tuple, places.read_places_csv(spark, f"{scratch}/csv").collect())) == rows
