@@ -3,17 +3,18 @@
 Everything is built from DataFrame expressions.  Inside a document the rules
 count words, symbols, repeated lines and words in repeated three-word windows.
 
-Across documents, lines are normalised and hashed, and each host's distinct
-documents per line are counted.  A line is boilerplate when it stands in more
-documents of a host than the limit and among changing neighbours: copies of one
-document repeat a line too, but together with the lines around it, and are left
-to deduplication.  Boilerplate lines are removed, and a document is rejected
-when too small a share of its text is left.
+Across documents, lines are normalised and hashed.  Exact copies of a page count
+once.  A line is common when it stands in more pages of a host than the limit.
+Near copies of one page repeat lines too, but always with the same lines around
+them, and are left to deduplication.  So a common line is boilerplate when the
+block of common lines around it stands in changing places: what comes before the
+block or after it differs from page to page.  Boilerplate lines are removed, and a
+document is rejected when too small a share of its text is left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoflux.llm.storage import WORD, documents, saved, single_spaced, words
@@ -22,10 +23,10 @@ SYMBOLS = r"[#*$%&|<>]"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Documents of a host in which a line may stand before it counts as boilerplate.
+# Pages of a host in which a line may stand before it counts as common.
 LINE_LIMIT = 20
-# Boilerplate has at least this share of different neighbours, per document, on either side.
-NEIGHBOUR_SHARE = 0.5
+# What stands next to a line: mostly the same line, mostly the page's end, or changing lines.
+SAME, END, CHANGING = range(3)
 # A document needs this share of its text outside boilerplate.
 MIN_SHARE_LEFT = 0.2
 
@@ -57,10 +58,11 @@ def repeated_words(docs: DataFrame) -> DataFrame:
 
 
 def document_rules(docs: DataFrame, host: str) -> DataFrame:
-    """Counts, ``base_failed`` and the hashed ``lines`` of every row.
+    """Counts, ``base_failed``, the hashed ``lines`` and the ``page`` of every row.
 
     A null or empty text has no words and fails.  ``lines`` holds, for every line
     with a word, the hash of its lower-case text with single spaces and its length.
+    Rows of a host with equal ``lines`` have the same ``page``.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -70,37 +72,60 @@ def document_rules(docs: DataFrame, host: str) -> DataFrame:
                            F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"))
                .withColumn("word_chars", F.length(F.array_join("doc_words", "")).cast("long"))
                .withColumn("n_dup_lines", (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long"))
-               .withColumn("lines", hashed).drop("filled"))
+               .withColumn("lines", hashed).withColumn("page", F.xxhash64("host", "lines")).drop("filled"))
     return repeated_words(counted).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
 
-def with_neighbours(rows: DataFrame) -> DataFrame:
-    """One row per hashed line of every document, with the lines before and after it."""
-    return rows.select("doc_id", "host", F.expr("""
-        inline(transform(lines, (l, k) -> struct(l.line AS line, l.chars AS chars, get(lines, k - 1).line AS before,
-                                                 get(lines, k + 1).line AS after)))"""))
+def page_lines(rules: DataFrame) -> DataFrame:
+    """One row per hashed line of every different page, with its place and the lines before and after it."""
+    return rules.select("page", "host", "lines").dropDuplicates(["page"]).select("page", "host", F.expr("""
+        inline(transform(lines, (l, k) -> struct(k AS place, l.line AS line, l.chars AS chars,
+                                                 get(lines, k - 1).line AS before, get(lines, k + 1).line AS after)))"""))
 
 
-def boilerplate_lines(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
-    """The ``(host, line)`` pairs found in more than ``limit`` documents among changing neighbours."""
-    def changing(side: str) -> Column:
-        return F.count_distinct(F.coalesce(side, F.col("doc_id"))) >= NEIGHBOUR_SHARE * F.count_distinct("doc_id")
-
-    return (lines.groupBy("host", "line")
-            .agg(F.count_distinct("doc_id").alias("n_docs"), changing("before").alias("b"), changing("after").alias("a"))
-            .filter((F.col("n_docs") > limit) & F.col("a") & F.col("b")).select("host", "line"))
+def _surroundings(common: DataFrame, side: str) -> DataFrame:
+    """``host, line`` and what mostly stands on the given side of the line: SAME, END or CHANGING."""
+    # Where a page repeats a line, only what surrounds all its repeats counts.
+    outermost = F.min_by if side == "before" else F.max_by
+    usual = (common.groupBy("host", "line", "page").agg(outermost(side, "place").alias("next"))
+             .groupBy("host", "line", "next").agg(F.count("*").alias("n"))
+             .groupBy("host", "line").agg(F.max(F.struct("n", "next")).alias("top"), F.sum("n").alias("n_pages")))
+    kind = (F.when(2 * F.col("top.n") <= F.col("n_pages"), CHANGING)
+            .when(F.col("top.next").isNull(), END).otherwise(SAME))
+    return usual.select("host", "line", "n_pages", kind.alias(side))
 
 
-def depleted_documents(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
-    """Ids of documents left with too little text once their host's boilerplate lines are removed."""
+def boilerplate_lines(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
+    """The ``(host, line)`` pairs found in more than ``limit`` pages, in blocks that stand in changing places."""
+    often = lines.groupBy("host", "line").agg(F.count_distinct("page").alias("n")).filter(F.col("n") > limit)
+    common = saved(lines.drop("chars").join(often.select(F.col("host").alias("h"), F.col("line").alias("l")),
+                                            F.expr("host <=> h AND line = l")).drop("h", "l"), "common-lines")
+    kinds = saved(_surroundings(common, "before").alias("b").join(
+        _surroundings(common, "after").alias("a"), F.expr("b.host <=> a.host AND b.line = a.line"))
+        .select("b.*", "a.after"), "line-surroundings")
+    placed = (common.select("page", "place", F.col("host").alias("h"), F.col("line").alias("l"))
+              .join(kinds, F.expr("h <=> host AND l = line")))
+    # Common lines that follow each other on a page form a block.
+    blocks = placed.withColumn("block", F.col("place") - F.row_number().over(Window.partitionBy("page").orderBy("place")))
+    inside = Window.partitionBy("page", "block").orderBy("place")
+    above = F.max("before").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    below = F.max("after").over(inside.rowsBetween(0, Window.unboundedFollowing))
+    return (blocks.withColumn("above", above).withColumn("below", below)
+            .filter((F.least("above", "below") >= END) & (F.greatest("above", "below") == CHANGING))
+            .groupBy("host", "line").agg(F.count_distinct("page").alias("n"), F.first("n_pages").alias("n_pages"))
+            .filter(2 * F.col("n") >= F.col("n_pages")).select("host", "line"))
+
+
+def depleted_pages(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
+    """The pages left with too little text once their host's boilerplate lines are removed."""
     common = boilerplate_lines(lines, limit)
     removed = (lines.alias("l").join(common.alias("c"), F.expr("l.host <=> c.host AND l.line = c.line"))
-               .groupBy("doc_id").agg(F.sum("chars").alias("removed")))
-    totals = lines.groupBy("doc_id").agg(F.sum("chars").alias("total"))
-    return (totals.join(removed, "doc_id")
-            .filter(F.col("total") - F.col("removed") < MIN_SHARE_LEFT * F.col("total")).select("doc_id"))
+               .groupBy("page").agg(F.sum("chars").alias("removed")))
+    totals = lines.groupBy("page").agg(F.sum("chars").alias("total"))
+    return (totals.join(removed, "page")
+            .filter(F.col("total") - F.col("removed") < MIN_SHARE_LEFT * F.col("total")).select("page"))
 
 
 def judge(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT) -> DataFrame:
@@ -110,9 +135,9 @@ def judge(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT) -> Dat
     host); other columns are ignored.  Repeated rows get the same verdict.
     """
     rules = saved(document_rules(docs, host), "document-rules")
-    depleted = depleted_documents(with_neighbours(rules), limit).withColumn("depleted", F.lit(True))
-    return (rules.drop("host", "lines").join(depleted, "doc_id", "left")
-            .withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull()).drop("depleted"))
+    depleted = depleted_pages(page_lines(rules), limit).withColumn("depleted", F.lit(True))
+    return (rules.drop("host", "lines").join(depleted, "page", "left")
+            .withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull()).drop("page", "depleted"))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,37 @@ def test_boilerplate_depletes_but_copies_do_not(spark):
     assert kept == {*range(30), *range(200, 240)}
 
 
+def kept_ids(spark, texts):
+    rows = [(i, text, "h") for i, text in enumerate(texts)]
+    return {r.doc_id for r in line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+            .filter("kept").collect()}
+
+
+def long_line(name):
+    return " ".join(f"{name}w{k}" for k in range(60))
+
+
+@pytest.mark.parametrize("page", ["x{i}\n{a}\n{b}\ny{i}", "{a}\n{b}\ny{i}", "x{i}\n{a}\n{b}\n{c}"])
+def test_notices_of_several_lines_deplete(spark, page):
+    notice = {name: long_line(name) for name in "abc"}
+    texts = [page.format(i=i, **notice) for i in range(30)] + [long_line(f"own{i}") for i in range(5)]
+    assert kept_ids(spark, texts) == set(range(30, 35))
+
+
+def test_copies_of_a_notice_page_do_not_hide_the_notice(spark):
+    notice = long_line("notice")
+    texts = [f"x{i}\n{notice}\ny{i}" for i in range(30)] + [f"x0\n{notice}\ny0"] * 300
+    assert kept_ids(spark, texts) == set()
+
+
+def test_near_copies_are_left_to_deduplication(spark):
+    """Every copy has another word in one of its lines; all share a footer with other pages."""
+    lines, footer = [long_line(f"line{k}") for k in range(8)], "all rights reserved"
+    texts = ["\n".join([*lines[:i % 8], f"{lines[i % 8]} x{i}", *lines[i % 8 + 1:], footer]) for i in range(40)]
+    texts += ["\n".join([*lines, footer])] + [f"{long_line(f'own{i}')}\n{footer}" for i in range(60)]
+    assert kept_ids(spark, texts) == set(range(len(texts)))
+
+
 @pytest.mark.parametrize("digest", [lambda t: F.sha2(t, 256), lambda t: F.length(t).cast("string")])
 def test_copies_match_plain_groups(spark, docs, digest):
     """The second digest lets different texts collide; comparing full texts keeps them apart."""
