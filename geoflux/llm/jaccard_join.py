@@ -16,11 +16,10 @@ Candidates are compared by their whole sets.  Equal sets count as one node.  A n
 has a sketch: for each of 1024 groups of hash values, whether it holds an odd number
 of them.  Two sets differ in at least as many elements as their sketches have different
 bits, so pairs that cannot be similar drop out before any whole set is moved.
-Every key's nodes are first compared with the most central of them, the one whose
-keys are shared most.  Where a key's nodes are still in different components, they
-are compared with each other: as pairs where a key has few nodes, which tests a pair
-once for all its keys, and else in blocks, which return only links that join two
-components, never the pairs that were compared.
+Every pair of nodes with a common key is compared once.  Where a key has few nodes they
+are compared as pairs.  Where it has many they are compared in blocks, which return each
+node's number of links and one node that it is connected to, never the pairs; a pair
+belongs to the first of the large keys that both nodes have.
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ from geoflux.session import ship_package
 WORDS = 5
 PERCENT = 80
 # Most nodes of a key that are compared as pairs.
-PAIRED_NODES = 50
+PAIRED_NODES = 20
 # 64-bit words of a sketch.
 SKETCH_WORDS = 16
 # Nodes of one key in a block, and elements that are compared at once.
@@ -174,157 +173,159 @@ def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -
 
 
 def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Group documents whose sets of ``width``-word shingles are at least ``percent`` % similar.
+    """Link documents whose sets of ``width``-word shingles are at least ``percent`` % similar.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
-    input row: ``doc_id, n_shingles, component_id``, the smallest id reachable by links.
-    Texts without words have no shingles and stand alone.  Repeated rows have equal sets
-    and so share a component.  Shingles are compared by 64-bit hashes.
+    input row: ``doc_id, n_shingles, component_id, n_links``.  ``component_id`` is the smallest
+    id reachable by links, ``n_links`` the number of different sets that are similar to the
+    row's own.  Texts without words have no shingles and stand alone.  Repeated rows have equal
+    sets and so share a component.  Shingles are compared by 64-bit hashes.
     """
     ship_package(docs.sparkSession)
     rows = saved(with_keys(docs, width, percent), "shingle-keys")
     nodes = saved(rows.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "nodes")
     # Counting a key's nodes and looking them up read the same shuffled rows.
-    members = rows.filter("node IS NOT NULL").select("node", F.explode("keys").alias("key")).repartition("key")
+    members = (rows.filter("node IS NOT NULL").select("node", F.col("n_shingles").alias("size"), F.explode("keys").alias("key"))
+               .repartition("key"))
     shared = members.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("key")
-    members = saved(_with_pivots(saved(members.join(shared, "key").distinct(), "shared-keys")), "pivots")
+    members = saved(members.join(shared, "key").distinct(), "shared-keys")
+    large = members.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > PAIRED_NODES)
+    crowded = saved(members.join(large, "key"), "large-keys")
+    large_keys = saved(crowded.groupBy("node").agg(F.collect_list("key").alias("large")), "large-keys-of-nodes")
 
     candidates = members.select("node").distinct().join(nodes, "node").select("node", F.col("doc_id").alias("id"))
     texts = docs.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("id")).select(
         F.col("node").alias("doc_id"), "text").dropDuplicates(["doc_id"])
     sets = saved(with_elements(texts, width).withColumnRenamed("doc_id", "node"), "shingle-sets")
 
-    pairs = (members.filter("node <> pivot")
-             .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
-    links = saved(_linked(pairs, nodes, sets, percent), "links")
-    found = components(links)
-    apart = saved(_apart(members, found, nodes), "apart")
-    if not apart.isEmpty():
-        few = _linked(_pairs_apart(apart.filter(F.col("n") <= PAIRED_NODES), percent), nodes, sets, percent)
-        many = _linked_in_blocks(apart.filter(F.col("n") > PAIRED_NODES), nodes, sets, percent)
-        found = components(links.unionByName(few).unionByName(many))
-
-    placed = nodes.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    few = members.join(large, "key", "left_anti").join(large_keys, "node", "left")
+    pairs = saved(_linked(_pairs(few, percent), nodes, sets, percent), "links")
+    links = pairs.select("a", "b", F.lit(1).cast("long").alias("n"))
+    links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
+    if not crowded.isEmpty():
+        links = links.unionByName(saved(_linked_in_blocks(crowded.join(large_keys, "node"), nodes, sets, percent), "block-links"))
+
+    placed = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    classes = placed.join(first, "root").select("node", "component_id")
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
+    classes = placed.join(first, "root").join(counts, "node", "left").select("node", "component_id", "n_links")
     return (rows.drop("keys", "sketch").join(classes, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
-
-
-def _with_pivots(members: DataFrame) -> DataFrame:
-    """Add to each ``node, key`` the ``pivot`` of the key: its node that shares keys most often."""
-    often = members.join(members.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("node").agg(F.sum("n").alias("n"))
-    pivots = members.join(often, "node").groupBy("key").agg(F.max_by("node", F.struct("n", "node")).alias("pivot"))
-    return members.join(pivots, "key")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 
 
-def _apart(members: DataFrame, found: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``key, node, root, size, n`` of the keys whose ``n`` nodes are in several components."""
-    placed = (members.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-              .join(nodes.select("node", "size"), "node").select("key", "node", "root", "size"))
-    split = (placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("n"))
-             .filter("a < b").select("key", "n"))
-    return placed.join(split, "key")
-
-
-def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
-    """Pairs with a common key in different components whose sizes allow the similarity."""
-    other = apart.select("key", F.col("node").alias("b"), F.col("root").alias("other_root"), F.col("size").alias("other_size"))
-    return (apart.join(other, "key").filter((F.col("node") > F.col("b")) & (F.col("root") != F.col("other_root"))
-                                            & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")))
+def _pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs with a common key and no common large key whose sizes allow the similarity."""
+    other = members.select("key", F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("large").alias("other_large"))
+    return (members.join(other, "key")
+            .filter((F.col("node") > F.col("b")) & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
+                    & ~F.coalesce(F.arrays_overlap("large", "other_large"), F.lit(False)))
             .select(F.col("node").alias("a"), "b").distinct())
 
 
-def joining_links(nodes: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets that join components, given by ``roots``, and none that join them again."""
-    sizes = np.array([len(x) for x in sets])
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """For every two sets, how many elements they share."""
     _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner, common = np.repeat(np.arange(len(sets)), sizes), times[element] > 1
+    owner, common = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), times[element] > 1
     element, owner = np.unique(element[common], return_inverse=True)[1], owner[common]
     shared = np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(element, kind="stable")
     element, owner = element[order], owner[order]
-    for start in range(0, int(element[-1]) + 1 if len(element) else 0, COLUMNS):
+    n = int(element[-1]) + 1 if len(element) else 0
+    for start in range(0, n, COLUMNS):
         a, b = np.searchsorted(element, (start, start + COLUMNS))
-        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has = np.zeros((len(sets), min(COLUMNS, n - start)), np.float32)
         has[owner[a:b], element[a:b] - start] = 1
         shared += has @ has.T
-    similar = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
-    top, found = {r: r for r in roots.tolist()}, []
-
-    def of(r: int) -> int:
-        while top[r] != r:
-            r = top[r]
-        return r
+    return shared.astype(np.int64)
 
-    for i, j in np.argwhere(similar & (roots[:, None] < roots)).tolist():
-        a, b = of(int(roots[i])), of(int(roots[j]))
-        if a != b:
-            top[b] = a
-            found.append((int(nodes[i]), int(nodes[j])))
-    return found
 
-
-def plausible_nodes(nodes: np.ndarray, roots: np.ndarray, sketches: list[np.ndarray], sizes: np.ndarray,
-                    percent: int) -> np.ndarray:
-    """Positions of the nodes whose sketch allows the similarity with a node of another component."""
+def sketches_allow(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For every two sets, whether their sketches allow the similarity."""
     bits = np.unpackbits(np.stack(sketches).view(np.uint8), axis=1).astype(np.float32)
     ones = bits.sum(1)
     differ = ones[:, None] + ones - 2 * (bits @ bits.T)
-    near = (100 + percent) * differ <= (100 - percent) * (sizes[:, None] + sizes)
-    return np.flatnonzero((near & (roots[:, None] != roots)).any(1))
+    return (100 + percent) * differ <= (100 - percent) * (sizes[:, None] + sizes)
+
+
+def connected(similar: np.ndarray) -> np.ndarray:
+    """For every row of a symmetric matrix, the first row that it is connected to."""
+    first = np.arange(len(similar))
+    while True:
+        least = np.minimum(first, np.where(similar, first, len(similar)).min(1))
+        least = least[least]
+        if (least == first).all():
+            return first
+        first = least
 
 
 def _per_block(rows: DataFrame, values: str, judge: Callable, schema: str) -> DataFrame:
-    """Call ``judge(key, nodes, roots, values, sizes)`` on the rows of each pair of blocks ``key, i, j``; it returns tuples."""
-    rows = (rows.select("key", "i", "j", "node", "root", "size", values)
+    """Call ``judge(block, nodes, own, sizes, open, values)`` on the rows of each pair of blocks ``key, i, j``.
+
+    ``own`` is the block of each node.  ``open`` tells for every two nodes whether their pair
+    belongs here: to this key, the first that both have, and to these blocks.
+    """
+    rows = (rows.select("key", "i", "j", "node", "own", "size", F.filter("large", lambda k: k < F.col("key")).alias("earlier"), values)
             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
     names = [field.split()[0] for field in schema.split(", ")]
 
     def judged(group: list[tuple]) -> list[tuple]:
-        nodes, roots, sizes = (np.array([g[k] for g in group], np.int64) for k in (1, 2, 3))
-        return judge(group[0][0], nodes, roots, [g[4] for g in group], sizes)
+        block = group[0][0]
+        nodes, own, sizes = (np.array([g[k] for g in group], np.int64) for k in (1, 2, 3))
+        open_pairs = shared_counts([g[4] for g in group]) == 0
+        if block[1] != block[2]:
+            open_pairs &= own[:, None] != own
+        np.fill_diagonal(open_pairs, False)
+        return judge(block, nodes, own, sizes, open_pairs, [g[5] for g in group]) if open_pairs.any() else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, found = [], []
         for batch in batches:
-            lists = batch.column(6)
-            flat, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
-            keys_of = zip(*(batch.column(k).to_pylist() for k in range(3)))
-            for key, node, root, size, a, b in zip(keys_of, *(batch.column(k).to_pylist() for k in (3, 4, 5)), offsets, offsets[1:]):
-                if group and group[0][0] != key:
+            lists = [[flat[a:b] for a, b in zip(ends, ends[1:])] for flat, ends in (
+                (batch.column(k).values.to_numpy(), batch.column(k).offsets.to_pylist()) for k in (6, 7))]
+            blocks = zip(*(batch.column(k).to_pylist() for k in range(3)))
+            for row in zip(blocks, *(batch.column(k).to_pylist() for k in (3, 4, 5)), *lists):
+                if group and group[0][0] != row[0]:
                     found += judged(group)
                     group = []
-                group.append((key, node, root, size, flat[a:b]))
+                group.append(row)
         found += judged(group) if group else []
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(len(names))], names=names)
 
     return rows.mapInArrow(run, schema)
 
 
-def _linked_in_blocks(apart: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` between the components of each key; large keys are split into pairs of blocks.
+def _linked_in_blocks(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b, n``: node ``a`` has ``n`` links in a pair of blocks and is connected to ``b`` by links there.
 
-    Sketches tell first which nodes can have a link at all; only their sets are moved.
+    Large keys are split into pairs of blocks.  Sketches tell first which nodes can have
+    a link at all; only their sets are moved.
     """
     blocks = F.ceil(F.col("n") / BLOCK_NODES).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("long")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda k: F.struct(F.least(own, k).cast("long").alias("i"), F.greatest(own, k).cast("long").alias("j")))
-    rows = apart.withColumn("blocks", blocks).select("key", "node", "root", "size", F.inline(pairs))
+                        lambda k: F.struct(F.least("own", k.cast("long")).alias("i"), F.greatest("own", k.cast("long")).alias("j")))
+    rows = (members.withColumn("blocks", blocks).withColumn("own", own)
+            .select("key", "node", "own", "size", "large", F.inline(pairs)))
 
-    def near(key: tuple, ids: np.ndarray, roots: np.ndarray, sketches: list[np.ndarray], sizes: np.ndarray) -> list[tuple]:
-        return [(*key, int(ids[k]), int(roots[k]), int(sizes[k])) for k in plausible_nodes(ids, roots, sketches, sizes, percent)]
+    def near(block: tuple, ids: np.ndarray, own: np.ndarray, sizes: np.ndarray, open_pairs: np.ndarray,
+             sketches: list[np.ndarray]) -> list[tuple]:
+        chosen = np.flatnonzero((open_pairs & sketches_allow(sketches, sizes, percent)).any(1))
+        return [(*block, int(ids[k]), int(own[k]), int(sizes[k])) for k in chosen]
 
-    def links(key: tuple, ids: np.ndarray, roots: np.ndarray, elements: list[np.ndarray], sizes: np.ndarray) -> list[tuple]:
-        return joining_links(ids, roots, elements, percent)
+    def links(block: tuple, ids: np.ndarray, own: np.ndarray, sizes: np.ndarray, open_pairs: np.ndarray,
+              elements: list[np.ndarray]) -> list[tuple]:
+        shared = shared_counts(elements)
+        similar = open_pairs & (100 * shared >= percent * (sizes[:, None] + sizes - shared))
+        return [(a, b, n) for a, b, n in zip(ids.tolist(), ids[connected(similar)].tolist(), similar.sum(1).tolist()) if n]
 
     chosen = saved(_per_block(rows.join(nodes.select("node", "sketch"), "node"), "sketch", near,
-                              "key long, i long, j long, node long, root long, size long"), "plausible-nodes")
-    return _per_block(chosen.join(sets, "node"), "elements", links, "a long, b long")
+                              "key long, i long, j long, node long, own long, size long"), "plausible-nodes")
+    large_keys = members.select("node", "large").dropDuplicates(["node"])
+    return _per_block(chosen.join(large_keys, "node").join(sets, "node"), "elements", links, "a long, b long, n long")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the class of documents that it nearly repeats: three-word shingles, 90 % similar."""
+    """Every document with its class of near copies and its links: three-word shingles, 90 % similar."""
     return near_duplicates(documents(spark, folder), width=3, percent=90)

@@ -15,8 +15,8 @@ from geoflux.llm.jaccard_join import SizeBands, keys, near_duplicates, sketch
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def plain_classes(texts: dict[int, str | None], width: int, percent: int) -> dict[int, tuple[int, int]]:
-    """Shingle counts and smallest linked ids, by comparing all pairs."""
+def plain_classes(texts: dict[int, str | None], width: int, percent: int) -> dict[int, tuple[int, int, int]]:
+    """Shingle counts, smallest linked ids and numbers of similar other sets, by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -27,12 +27,16 @@ def plain_classes(texts: dict[int, str | None], width: int, percent: int) -> dic
         return i if smallest[i] == i else root(smallest[i])
 
     ids = sorted(texts)
+    similar = {i: set() for i in ids}
     for i in ids:
         for j in ids:
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 a, b = sorted((root(i), root(j)))
                 smallest[b] = a
-    return {i: (len(sets[i]), root(i)) for i in ids}
+                if sets[i] != sets[j]:
+                    similar[i].add(frozenset(sets[j]))
+                    similar[j].add(frozenset(sets[i]))
+    return {i: (len(sets[i]), root(i), len(similar[i])) for i in ids}
 
 
 def made_up_texts(rng: random.Random) -> dict[int, str | None]:
@@ -50,12 +54,12 @@ def made_up_texts(rng: random.Random) -> dict[int, str | None]:
 
 
 @pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
-def test_classes_match_all_pairs(spark, monkeypatch, width, percent):
+def test_classes_and_links_match_all_pairs(spark, monkeypatch, width, percent):
     monkeypatch.setattr(jaccard_join, "PAIRED_NODES", 4)
     monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 3)
     texts = made_up_texts(random.Random(width))
     docs = spark.createDataFrame([(i, t, 1, "k") for i, t in texts.items()], "doc_id long, text string, node int, keys string")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, width, percent).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_duplicates(docs, width, percent).collect()}
     assert found == plain_classes(texts, width, percent)
 
 
