@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from geoflux.llm import byte_bpe, jaccard_join, line_rules, mixing, storage, stream_dedup
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a hash of id and text."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The documents with their row keys as ids."""
+    return _keyed(docs).withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
@@ -35,8 +45,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as often as the mix takes it: up to three times, or not at all."""
-    copies = mixing.mix(docs).filter("copies > 0").select("doc_id", F.explode(F.expr("array_repeat(0, int(copies))")).alias("copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    copies = mixing.mix(_by_key(docs)).filter("copies > 0").select(
+        F.col("doc_id").alias("row_key"), F.explode(F.expr("array_repeat(0, int(copies))")).alias("copy"))
+    return _keyed(docs).join(copies, "row_key").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
