@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)``, works on all rows that the stage
 before it kept, and returns a DataFrame.  All but the last keep the columns of
-the documents table.  ``run`` writes every stage's rows to the shared folder
+the documents table.  Ids may be null or repeated: rows are told apart by id and
+text together, and of rows that repeat both, deduplication leaves one.  ``run`` writes every stage's rows to the shared folder
 and reads them again, so a lost executor never repeats an earlier stage.
 """
 
@@ -25,22 +26,35 @@ def _by_key(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose row key is not a ``doc_id`` of ``dropped``."""
+    keys = dropped.select(F.col("doc_id").alias("row_key")).distinct()
+    return _keyed(docs).join(keys, "row_key", "left_anti").select(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return _without(docs, line_rules.judge(docs).filter("NOT kept"))
+    return _without(docs, line_rules.judge(_by_key(docs)).filter("NOT kept"))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group with the same text."""
-    return _without(docs, stream_dedup.find_copies(docs).filter("NOT kept"))
+    found = storage.saved(stream_dedup.find_copies(docs).select(F.col("doc_id").alias("id"), F.col("digest").alias("sha"), "kept"),
+                          "found-copies")
+    repeated = found.filter("kept").groupBy("id", "sha").count().filter("count > 1").select("id", "sha")
+    digested = docs.withColumn("digest", F.sha2(storage.single_spaced(F.col("text")), 256))
+    same = F.expr("digest = sha AND doc_id <=> id")
+    single = digested.join(found.filter("NOT kept").select("id", "sha").unionByName(repeated).distinct(), same, "left_anti")
+    first = digested.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "digest"])
+    return single.unionByName(first).select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group that shares most five-word shingles."""
-    return _without(docs, jaccard_join.near_duplicates(docs).filter("doc_id <> component_id"))
+    """One document of every group that shares most five-word shingles: the one with the smallest id."""
+    linked = storage.saved(jaccard_join.near_duplicates(_by_key(docs)).filter("n_links > 0 OR doc_id <> component_id")
+                           .select(F.col("doc_id").alias("row_key"), "component_id"), "linked-rows")
+    members = storage.saved(_keyed(docs).select("row_key", F.col("doc_id").alias("id")).join(linked, "row_key"), "linked-ids")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("id", "row_key")).alias("first")).select("first.row_key")
+    return _without(docs, members.join(kept, "row_key", "left_anti").select(F.col("row_key").alias("doc_id")))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
