@@ -29,12 +29,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoflux.llm.components import components
 from geoflux.llm.hashing import mix, slices, word_hashes
-from geoflux.llm.storage import documents, saved
+from geoflux.llm.storage import discard, documents, saved
 from geoflux.session import ship_package
 
 WORDS = 5
@@ -113,13 +113,15 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(groups, minlength=64 * SKETCH_WORDS).astype(np.uint8) & 1).view(np.int64)
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+def _row() -> Column:
+    """Tells rows apart that have no id or share one."""
+    return F.xxhash64("doc_id", "text").alias("row")
 
 
 def with_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, node, keys, sketch``; ``node`` is a hash of the whole set, null for an empty one."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
+    """``doc_id, row, n_shingles, node, keys, sketch``; ``node`` is a hash of the whole set, null for an empty one."""
+    own = pa.struct([("doc_id", pa.int64()), ("row", pa.int64())])
+    schema = pa.schema([("own", own), ("n_shingles", pa.int64()), ("node", pa.int64()),
                         ("keys", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,17 +132,19 @@ def with_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
             found = [keys(s, bands).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
             offsets = pa.array(np.cumsum([0] + [len(k) for k in found]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
+                [pa.array(ids, own), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
                  pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found))),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * SKETCH_WORDS, pa.int32()),
                                           pa.array(np.concatenate([sketch(s) for s in sets])))], schema=schema)
 
-    return _texts(docs).mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>, sketch array<long>")
+    return (docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), _row()).alias("own"), F.col("text").cast("binary"))
+            .mapInArrow(run, "own struct<doc_id: long, row: long>, n_shingles long, node long, keys array<long>, sketch array<long>")
+            .select("own.*", "n_shingles", "node", "keys", "sketch"))
 
 
-def with_elements(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, elements``: the shingle hashes of every row."""
-    schema = pa.schema([("doc_id", pa.int64()), ("elements", pa.list_(pa.int64()))])
+def with_elements(texts: DataFrame, width: int) -> DataFrame:
+    """``node, elements``: the shingle hashes of every row of ``node, text``."""
+    schema = pa.schema([("node", pa.int64()), ("elements", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in slices(batches):
@@ -149,7 +153,7 @@ def with_elements(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets)))], schema=schema)
 
-    return _texts(docs).mapInArrow(run, "doc_id long, elements array<long>")
+    return texts.select("node", F.col("text").cast("binary")).mapInArrow(run, "node long, elements array<long>")
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -177,27 +181,27 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
     input row: ``doc_id, n_shingles, component_id, n_links``.  ``component_id`` is the smallest
-    id reachable by links, ``n_links`` the number of different sets that are similar to the
+    id reachable by links (null where no row has one), ``n_links`` the number of different sets that are similar to the
     row's own.  Texts without words have no shingles and stand alone.  Repeated rows have equal
-    sets and so share a component.  Shingles are compared by 64-bit hashes.
+    sets and so share a component; so may different texts under one id, or without any.  Shingles are compared by 64-bit hashes.
     """
     ship_package(docs.sparkSession)
     rows = saved(with_keys(docs, width, percent), "shingle-keys")
     nodes = saved(rows.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "nodes")
-    # Counting a key's nodes and looking them up read the same shuffled rows.
-    members = (rows.filter("node IS NOT NULL").select("node", F.col("n_shingles").alias("size"), F.explode("keys").alias("key"))
-               .repartition("key"))
+        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "nodes")
+    # Counting a key's nodes and looking them up read the same shuffled rows, as long as both take the same columns.
+    members = rows.filter("node IS NOT NULL").select("node", F.explode("keys").alias("key")).repartition("key")
     shared = members.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("key")
-    members = saved(members.join(shared, "key").distinct(), "shared-keys")
+    members = saved(members.join(shared, "key").distinct().join(nodes.select("node", "size"), "node"), "shared-keys")
+    keyed, rows = rows, saved(rows.select("doc_id", "n_shingles", "node"), "shingle-counts")
+    discard(keyed)
     large = members.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > PAIRED_NODES)
     crowded = saved(members.join(large, "key"), "large-keys")
     large_keys = saved(crowded.groupBy("node").agg(F.collect_list("key").alias("large")), "large-keys-of-nodes")
 
-    candidates = members.select("node").distinct().join(nodes, "node").select("node", F.col("doc_id").alias("id"))
-    texts = docs.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("id")).select(
-        F.col("node").alias("doc_id"), "text").dropDuplicates(["doc_id"])
-    sets = saved(with_elements(texts, width).withColumnRenamed("doc_id", "node"), "shingle-sets")
+    candidates = members.select("node").distinct().join(nodes, "node").select("node", "row")
+    texts = docs.select(_row(), "text").join(candidates, "row").select("node", "text").dropDuplicates(["node"])
+    sets = saved(with_elements(texts, width), "shingle-sets")
 
     few = members.join(large, "key", "left_anti").join(large_keys, "node", "left")
     pairs = saved(_linked(_pairs(few, percent), nodes, sets, percent), "links")
@@ -210,7 +214,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     first = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
     classes = placed.join(first, "root").join(counts, "node", "left").select("node", "component_id", "n_links")
-    return (rows.drop("keys", "sketch").join(classes, "node", "left")
+    return (rows.join(classes, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoflux.llm.hashing import POWERS, mix, prefix_sums, slices, span_hashes
-from geoflux.llm.storage import documents, saved
+from geoflux.llm.storage import discard, documents, saved
 from geoflux.session import ship_package
 
 LENGTH = 200
@@ -39,8 +39,8 @@ ANCHORS = (0.32, 0.64, 0.82, 0.91, 1)
 INDEXED_STRETCHES = 4000
 # Bytes of stretches in one index, unless one anchor has more.
 INDEX_BYTES = 1 << 16
-# Low bits that hold a place next to its hash; texts are shorter than that.
-PLACE_BITS = 28
+# Low bits that hold a place next to its hash; a text has less than 2 GiB.
+PLACE_BITS = 31
 
 
 def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -185,24 +185,29 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     in the table.  Spans may overlap.
     """
     ship_package(docs.sparkSession)
-    rows, found = docs.withColumn("shift", F.lit(0).cast("long")), []
+    rows, found, texts = docs.withColumn("shift", F.lit(0).cast("long")), [], docs
     for share in ANCHORS:
         own = cut(rows, length, max(1, round(share * length)))
         shared = own.groupBy("anchor").count().filter("count > 1").select("anchor")
         met = saved(own.join(shared, "anchor"), "stretches")
         kinds = met.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "stop")).alias("one"))
         kinds = saved(kinds, "stretch-kinds")
-        found.append(met.join(kinds.filter("n > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "start", "stop"))
+        discard(texts)
+        whole = met.join(kinds.filter("n > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "start", "stop")
+        found.append(saved(whole, "repeated-stretches"))
+        discard(met)
         open_anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
         places = (kinds.join(open_anchors, "anchor").select("one.*", "anchor", "kinds").groupBy("doc_id")
                   .agg(F.collect_list(F.struct("anchor", "kinds", "start", "stop")).alias("places")))
         texts = saved(docs.join(places, "doc_id").select("doc_id", F.expr("""
             inline(transform(places, p -> struct(p.anchor AS anchor, p.kinds AS kinds, p.start AS start,
                                                  substring(text, int(p.start) + 1, int(p.stop - p.start)) AS text)))""")), "stretch-texts")
-        found.append(indexed_spans(texts.filter(F.col("kinds") <= INDEXED_STRETCHES), length))
+        discard(kinds)
+        found.append(saved(indexed_spans(texts.filter(F.col("kinds") <= INDEXED_STRETCHES), length), "indexed-spans"))
         rows = texts.filter(F.col("kinds") > INDEXED_STRETCHES).select("doc_id", F.col("start").alias("shift"), "text")
         if rows.isEmpty():
             break
+    discard(texts)
     spans = found[0]
     for more in found[1:]:
         spans = spans.unionByName(more)
@@ -214,11 +219,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Every byte covered by a repeated window is removed; ``kept`` are the other bytes of the
     UTF-8 text in order.  All occurrences go, the first one too.  A null text
-    counts as empty.  Rows that repeat an id or text are repeats of each other.
-    Ids are not null; other columns are ignored.
+    counts as empty.  Rows with equal texts are repeats of each other.  Ids may be
+    null or repeated; other columns are ignored.
     """
-    whole = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    spans = (repeats(whole, length).distinct().groupBy("doc_id")
+    whole = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"),
+                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    spans = (repeats(whole.select(F.col("row").alias("doc_id"), "text"), length).distinct().groupBy(F.col("doc_id").alias("row"))
              .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
 
@@ -237,7 +243,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate([pa.int64()] * 4 + [pa.binary()])],
                                              names=names)
 
-    return whole.join(spans, "doc_id", "left").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return whole.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

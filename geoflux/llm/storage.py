@@ -12,6 +12,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
 
+# Folders that ``saved`` made in this run.
+_MADE = set()
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read back.
 
@@ -19,7 +23,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    _MADE.add(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.saved_at = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``saved`` returned, once all that reads them is written."""
+    for table in tables:
+        path = vars(table).get("saved_at")
+        if path in _MADE:
+            folder = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            _MADE.remove(path)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

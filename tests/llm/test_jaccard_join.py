@@ -69,6 +69,14 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted(r.component_id for r in near_duplicates(docs).collect()) == [1, 1, 2]
 
 
+def test_rows_without_an_id_or_with_a_shared_one(spark):
+    words = " ".join(f"w{k}" for k in range(60))
+    rows = [(None, words), (7, words + " more"), (7, "x y"), (None, "a b"), (3, words + " else")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.n_shingles, r.component_id, r.n_links) for r in found), key=str) == [
+        (1, 7, 0), (1, None, 0), (56, 3, 2), (57, 3, 2), (57, 3, 2)]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_a_key(percent):
     rng, bands = np.random.default_rng(percent), SizeBands(percent)

@@ -66,3 +66,9 @@ def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "abcdefgh" * 3), (1, "abcdefgh" * 3)], "doc_id long, text string")
     assert without_repeats(docs.filter("doc_id > 5"), 20).count() == 0
     assert [r.n_removed for r in without_repeats(docs, 20).collect()] == [24, 24]
+
+
+def test_rows_without_an_id_or_with_a_shared_one(spark):
+    rows = [(None, "abcdefgh" * 3), (None, "once only, this text stands here"), (1, "abcdefgh" * 3 + "!"), (1, "another text that has no repeat")]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 20).collect()
+    assert sorted((r.n_bytes, r.n_removed) for r in found) == [(24, 24), (25, 24), (31, 0), (32, 0)]
