@@ -3,7 +3,7 @@
 Spark counts the words and word pairs of the training texts.  The model is a set
 of sorted hash arrays in the shared folder: the word hashes with their counts,
 per word what its contexts and continuations add up to, and the pairs, dealt out
-by hash.  Workers memory-map them, so a model can be larger than their memory.
+by their first words.  Workers memory-map them, so a model can be larger than their memory.
 
 Counts are discounted by how often they occur (separately for one, two, and
 three or more), and what the discounts free is given to the lower order: pairs
@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from geoflux.llm.files import map_array, write_array
 from geoflux.llm.hashing import mix, slices, word_hashes
-from geoflux.llm.storage import documents, saved
+from geoflux.llm.storage import discard, documents, saved
 from geoflux.session import run_dir, ship_package
 
 # Stands for the end of a text, and before its first word.
@@ -132,17 +134,25 @@ def write_vocabulary(counts: DataFrame, folder: str) -> Vocabulary:
 
 @dataclass
 class Pairs:
-    """Sorted pair keys and their counts, dealt out to shards by hash."""
+    """Sorted pair keys and their counts in shards.
+
+    A key is the context's id times the size of the vocabulary plus the follower's id.  The pairs
+    of a context share a shard, so its sums are made in one place; those of ``frequent`` contexts are spread.
+    """
 
     folder: str
     shards: int
+    size: int
+    frequent: np.ndarray
     maps: dict = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"maps": {}}
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return (mix(keys.view(np.uint64)) % np.uint64(self.shards)).astype(np.int64)
+        context = keys // self.size
+        dealt = np.where(np.isin(context, self.frequent), keys, context)
+        return (mix(dealt.view(np.uint64)) % np.uint64(self.shards)).astype(np.int64)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """How often each of the sorted keys was counted."""
@@ -151,7 +161,7 @@ class Pairs:
         cuts = np.searchsorted(shard[order], np.arange(self.shards + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             if k not in self.maps:
-                self.maps[k] = [map_array(self.folder, f"{kind}-{k}", t) for kind, t in (("pairs", "<i8"), ("times", "<u4"))]
+                self.maps[k] = [map_array(self.folder, f"{kind}-{k}", "<i8") for kind in ("pairs", "times")]
             own, times = self.maps[k]
             some = order[cuts[k]:cuts[k + 1]]
             if len(own):
@@ -160,49 +170,81 @@ class Pairs:
         return found
 
 
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[list[np.ndarray]]]]:
+    """Rows sorted by their first column as ``value, pieces``; a piece holds the other columns of some rows."""
+    def pieces() -> Iterator[tuple[int, list[np.ndarray]]]:
+        for batch in batches:
+            first, *others = (column.to_numpy() for column in batch.columns)
+            for a, b in pairwise([0, *(np.flatnonzero(np.diff(first)) + 1).tolist(), len(first)] if len(first) else []):
+                yield int(first[a]), [column[a:b] for column in others]
+
+    for value, same in groupby(pieces(), key=lambda piece: piece[0]):
+        yield value, (columns for _, columns in same)
+
+
 def count_pairs(docs: DataFrame, words: Vocabulary, pairs: Pairs) -> DataFrame:
-    """Count all word pairs, write them, and return each shard's sums by vocabulary part.
+    """Count all word pairs, write them, and return what they add to the sums of the words.
 
-    Rows are ``part, ids, sums``.  The sums of a word are the occurrences as a context,
-    its followers seen once, twice and more often, and the words it follows.  Part -1
-    has the number of pairs seen one to four times.
+    Rows are ``part, word, total, once, twice, more, follows``: the occurrences of a word as a context,
+    its followers seen once, twice and more often, and the words that it follows.  Part -1
+    has the number of pairs seen one to four times, in the columns from ``total`` on.
     """
-    size = len(words)
+    names = ["part", "word", "total", "once", "twice", "more", "follows"]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             distinct, at = np.unique(block, return_inverse=True)
             ids = words.ids(distinct)[at]
             before = np.r_[words.ids(np.array([END])), ids[:-1]]
-            keys, n = np.unique(before * size + ids, return_counts=True)
-            shard = pairs.shard_of(keys)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(pairs.shards + 1))
-            some = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(pairs.shards), pa.int32()), pa.array([keys[s].tobytes() for s in some], pa.binary()),
-                 pa.array([n[s].astype("<u4").tobytes() for s in some], pa.binary())], names=["shard", "keys", "times"])
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, n = np.frombuffer(b"".join(rows["keys"]), "<i8"), np.frombuffer(b"".join(rows["times"]), "<u4")
-        order = np.argsort(keys, kind="stable")
-        keys, n = keys[order], n[order]
-        heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
-        keys, n = keys[heads], np.add.reduceat(n, heads) if len(heads) else n
-        shard = rows["shard"].iloc[0]
-        write_array(pairs.folder, f"pairs-{shard}", keys)
-        write_array(pairs.folder, f"times-{shard}", n.astype("<u4"))
-        out = [(-1, b"", np.array([(n == k).sum() for k in (1, 2, 3, 4)]).tobytes())]
-        context, follower = np.divmod(keys, size)
-        for ids, columns in ((context, [n, n == 1, n == 2, n > 2, 0 * n]), (follower, [0 * n] * 4 + [n > 0])):
-            distinct, at = np.unique(ids, return_inverse=True)
-            sums = np.stack([np.bincount(at, c, len(distinct)) for c in columns], 1).astype("<i8")
-            cuts = np.searchsorted(distinct, words.starts)
-            out += [(part, distinct[a:b].tobytes(), sums[a:b].tobytes()) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        return pd.DataFrame(out, columns=["part", "ids", "sums"])
-
-    return (_texts(docs).mapInArrow(emit, "shard int, keys binary, times binary")
-            .groupBy("shard").applyInPandas(merge, "part int, ids binary, sums binary"))
+            keys, n = np.unique(before * pairs.size + ids, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.shard_of(keys)), pa.array(keys), pa.array(n)], names=["shard", "pair", "n"])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, pieces in _grouped(batches):
+            keys, n = [], []
+            for some, times in pieces:
+                # Equal keys stand side by side, also across pieces.
+                heads = np.flatnonzero(np.r_[True, some[1:] != some[:-1]])
+                some, times = some[heads], np.add.reduceat(times, heads)
+                if keys and keys[-1][-1] == some[0]:
+                    n[-1][-1] += times[0]
+                    some, times = some[1:], times[1:]
+                if len(some):
+                    keys.append(some)
+                    n.append(times)
+            keys, n = np.concatenate(keys), np.concatenate(n)
+            write_array(pairs.folder, f"pairs-{shard}", keys)
+            write_array(pairs.folder, f"times-{shard}", n)
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (-1, 0, *((n == k).sum() for k in (1, 2, 3, 4)), 0)], names=names)
+            context, follower = np.divmod(keys, pairs.size)
+            heads = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
+            sums = [np.add.reduceat(x, heads, dtype=np.int64) for x in (n, n == 1, n == 2, n > 2)]
+            yield added(context[heads], *sums, np.zeros(len(heads), np.int64))
+            follower, follows = np.unique(follower, return_counts=True)
+            yield added(follower, *[np.zeros(len(follower), np.int64)] * 4, follows)
+
+    def added(word: np.ndarray, *sums: np.ndarray) -> pa.RecordBatch:
+        part = np.searchsorted(words.starts, word, "right") - 1
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (part, word, *sums)], names=names)
+
+    return (_texts(docs).mapInArrow(emit, "shard long, pair long, n long").repartition("shard").sortWithinPartitions("shard", "pair")
+            .mapInArrow(write, ", ".join(f"{name} long" for name in names)))
+
+
+def write_sums(sums: DataFrame, words: Vocabulary) -> DataFrame:
+    """Write every part's sums beside its words; return, for each part, how many words follow 1 to 4 others, all words and all pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, pieces in _grouped(batches):
+            dense = np.zeros((words.starts[part + 1] - words.starts[part], 5), np.int64)
+            for word, *columns in pieces:
+                for k, column in enumerate(columns):
+                    np.add.at(dense[:, k], word - words.starts[part], column)
+            write_array(words.folder, f"sums-{words.parts[part]}", dense)
+            found = [*((dense[:, 4] == k).sum() for k in (1, 2, 3, 4)), len(dense), dense[:, 4].sum()]
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in found], names=["n1", "n2", "n3", "n4", "words", "pairs"])
+
+    return (sums.repartition("part").sortWithinPartitions("part")
+            .mapInArrow(run, "n1 long, n2 long, n3 long, n4 long, words long, pairs long"))
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -250,26 +292,32 @@ class Model:
                              "base_score": np.add.reduceat(base[at], starts), "score": np.add.reduceat(np.log10(p)[place], starts)})
 
 
-def train(docs: DataFrame) -> Model:
-    """Count the words and pairs of ``docs`` (``doc_id``, ``text``) and write the model's arrays."""
+def _frequent(words: Vocabulary, most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of the words in the given parts that occur more than ``most`` times."""
+    for batch in batches:
+        for part in batch.column(0).to_pylist():
+            found = np.flatnonzero(words.array("counts", part) > most) + words.starts[part]
+            yield pa.RecordBatch.from_arrays([pa.array(found)], names=["word"])
+
+
+def train(docs: DataFrame, shard_tokens: int = SHARD_TOKENS) -> Model:
+    """Count the words and pairs of ``docs`` (``doc_id``, ``text``) and write the model's arrays.
+
+    A shard of pairs comes from about ``shard_tokens`` tokens.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     folder = run_dir(spark, "language-model")
     words = write_vocabulary(count_words(docs), folder)
-    pairs = Pairs(folder, words.total // SHARD_TOKENS + 1)
+    # Contexts that would fill much of a shard are few: their number is bounded by that of the shards.
+    counts = spark.createDataFrame([(k,) for k in range(len(words.parts))], "part long")
+    often = counts.mapInArrow(partial(_frequent, words, shard_tokens // 16), "word long").collect()
+    pairs = Pairs(folder, words.total // shard_tokens + 1, len(words), np.sort(np.array([r.word for r in often], np.int64)))
     sums = saved(count_pairs(docs, words, pairs), "pair-sums")
 
-    def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        part = rows["part"].iloc[0]
-        dense = np.zeros((words.starts[part + 1] - words.starts[part], 5), np.int64)
-        for ids, own in zip(rows["ids"], rows["sums"]):
-            dense[np.frombuffer(ids, "<i8") - words.starts[part]] += np.frombuffer(own, "<i8").reshape(-1, 5)
-        write_array(folder, f"sums-{words.parts[part]}", dense)
-        return pd.DataFrame([[int((dense[:, 4] == k).sum()) for k in (1, 2, 3, 4)] + [len(dense), int(dense[:, 4].sum())]])
-
-    seen = np.sum([np.frombuffer(r.sums, "<i8") for r in sums.filter("part = -1").select("sums").collect()] or [np.zeros(4)], 0)
-    parts = (sums.filter("part >= 0").groupBy("part")
-             .applyInPandas(gather, "n1 long, n2 long, n3 long, n4 long, words long, pairs long").collect())
+    seen = np.sum([r[2:6] for r in sums.filter("part = -1").collect()] or [[0] * 4], 0)
+    parts = write_sums(sums.filter("part >= 0"), words).collect()
+    discard(sums)
     n1, n2, n3, n4, size, distinct = np.sum([[*p] for p in parts] or [[0] * 6], 0)
     less = discounts(np.array([n1, n2, n3, n4]))
     freed = less[1] * n1 + less[2] * n2 + less[3] * (size - n1 - n2)

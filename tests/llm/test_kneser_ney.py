@@ -53,12 +53,14 @@ def plain_scores(training: list, texts: list) -> list[tuple]:
     return out
 
 
-def test_scores_match_plain_formulas(spark):
+@pytest.mark.parametrize("shard_tokens", [4_000_000, 100])
+def test_scores_match_plain_formulas(spark, shard_tokens):
+    """With small shards, frequent words are spread over many of them."""
     rng = random.Random(2)
     texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 300}" for _ in range(rng.randrange(40))) for _ in range(200)]
     texts += [None, "", " \n", "Unseen WORDS only", "W1 w1\tw1", "é É", "w1 " * 20_000]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, score int").repartition(4)
-    found = score(docs, train(docs.filter("doc_id < 150"))).orderBy("doc_id").collect()
+    found = score(docs, train(docs.filter("doc_id < 150"), shard_tokens)).orderBy("doc_id").collect()
     for row, expected in zip(found, plain_scores(texts[:150], texts), strict=True):
         assert tuple(row)[1:] == pytest.approx(expected)
 
