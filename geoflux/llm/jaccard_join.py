@@ -200,7 +200,8 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     large_keys = saved(crowded.groupBy("node").agg(F.collect_list("key").alias("large")), "large-keys-of-nodes")
 
     candidates = members.select("node").distinct().join(nodes, "node").select("node", "row")
-    texts = docs.select(_row(), "text").join(candidates, "row").select("node", "text").dropDuplicates(["node"])
+    # A node has one row, so removing repeated rows needs no further shuffle.
+    texts = docs.select(_row(), "text").join(candidates, "row").dropDuplicates(["row"])
     sets = saved(with_elements(texts, width), "shingle-sets")
 
     few = members.join(large, "key", "left_anti").join(large_keys, "node", "left")

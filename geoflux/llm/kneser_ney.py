@@ -32,7 +32,7 @@ from geoflux.session import run_dir, ship_package
 
 # Stands for the end of a text, and before its first word.
 END = np.int64(0x7E4D)
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 1_000_000
 BLOCK_TOKENS = 2_000_000
 
 
@@ -227,7 +227,7 @@ def count_pairs(docs: DataFrame, words: Vocabulary, pairs: Pairs) -> DataFrame:
         part = np.searchsorted(words.starts, word, "right") - 1
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (part, word, *sums)], names=names)
 
-    return (_texts(docs).mapInArrow(emit, "shard long, pair long, n long").repartition("shard").sortWithinPartitions("shard", "pair")
+    return (_texts(docs).mapInArrow(emit, "shard long, pair long, n long").repartition(pairs.shards, "shard").sortWithinPartitions("shard", "pair")
             .mapInArrow(write, ", ".join(f"{name} long" for name in names)))
 
 
