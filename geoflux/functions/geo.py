@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 KM_TO_MILES = 0.621371
 
-# A coordinate written as a decimal number: optional sign, digits, an optional
-# point followed by fraction digits, optional exponent; or the word NaN.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?(?![\s\S])"
+# A coordinate written as a decimal number: optional sign, at least one digit with an
+# optional point before, among or after the digits, optional exponent; or the word NaN.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
 NAN_WORD = "NaN"
 
 

@@ -37,6 +37,17 @@ def history_docs_validation(spark: SparkSession, folder: str, quarantine_path: s
     return checked.select("doc_id", "file_name", "status")
 
 
+def history_recover_appended(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The clusters of every run in the saved histories, also where runs were appended or the last one was cut off.
+
+    Each run is also written as a JSON object of its own.  Rows are those of the history view, with ``run`` after ``doc_id``.
+    """
+    runs = history.recovered_runs(read_table(spark, folder, HISTORY_DOCS))
+    history.write_runs(runs, out_path or run_dir(spark, "recovered_runs"))
+    named = runs.select(F.struct("doc_id", "run").alias("_id"), "body")
+    return history.history_rows(named, "_id").select("_id.*", *history.HISTORY_COLUMNS[1:])
+
+
 def history_snapshot_last(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each document's highest iteration."""
     view = history_view(spark, folder)

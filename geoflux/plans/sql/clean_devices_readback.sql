@@ -16,8 +16,8 @@ WITH parts AS (
     nullif(p[10], '') AS f10,
     nullif(p[11], '') AS f11,
     nullif(p[12], '') AS f12,
-    CASE WHEN regexp_full_match(nullif(p[13], ''), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') OR nullif(p[13], '') = 'NaN' THEN CAST(nullif(p[13], '') AS DOUBLE) END AS latitude,
-    CASE WHEN regexp_full_match(nullif(p[14], ''), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') OR nullif(p[14], '') = 'NaN' THEN CAST(nullif(p[14], '') AS DOUBLE) END AS longitude
+    CASE WHEN regexp_full_match(nullif(p[13], ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR nullif(p[13], '') = 'NaN' THEN CAST(nullif(p[13], '') AS DOUBLE) END AS latitude,
+    CASE WHEN regexp_full_match(nullif(p[14], ''), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR nullif(p[14], '') = 'NaN' THEN CAST(nullif(p[14], '') AS DOUBLE) END AS longitude
   FROM parts
 ), clean AS (
   SELECT line_id, date,

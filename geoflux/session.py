@@ -108,3 +108,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def committed_children(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path`` whose write finished, in the order of their names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    children = sorted(f"{path.rstrip('/')}/{entry.getPath().getName()}" for entry in found if entry.isDirectory())
+    return [child for child in children if committed(spark, child)]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself made in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -117,3 +117,40 @@ def nested_history_documents(rows: DataFrame, id_col: str = "doc_id") -> DataFra
 def write_history_documents(docs: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write each nested document as one text file line (``body`` only)."""
     docs.select("body").write.mode(mode).text(path)
+
+
+def recovered_runs(docs: DataFrame, id_col: str = "doc_id", body: str = "body") -> DataFrame:
+    """``id, run, body``: the complete JSON objects at the start of each body, numbered from 0.
+
+    A file that was saved several times holds several objects, with or without white space
+    between them; the last may be cut off.  Reading ends at the first text that is not a
+    complete object.  Braces inside quoted text do not count.
+    """
+    # Escaped characters are blanked out, so every quote left over begins or ends a text.
+    plain = F.regexp_replace(F.col(body), r"(?s)\\.", "__")
+    pieces = F.regexp_extract_all(plain, F.lit(r'"[^"]*+"?|[{}]|[^"{}]++'), F.lit(0))
+    # One pass over the pieces: the place reached, the open braces, where the object began and the objects found.
+    cuts = F.expr("""
+        aggregate(_pieces, named_struct('at', 1, 'depth', 0, 'began', 0, 'ended', false, 'found', cast(array() AS array<struct<a: int, n: int>>)),
+            (s, p) -> named_struct(
+                'at', s.at + length(p),
+                'depth', s.depth + CASE WHEN p = '{' THEN 1 WHEN p = '}' THEN -1 ELSE 0 END,
+                'began', if(s.depth = 0, s.at, s.began),
+                'ended', s.ended OR (s.depth = 0 AND p <> '{' AND p RLIKE '[^ \\\\t\\\\r\\\\n]'),
+                'found', if(s.depth = 1 AND p = '}' AND NOT s.ended,
+                            array_append(s.found, named_struct('a', s.began, 'n', s.at + 1 - s.began)), s.found)),
+            s -> s.found)""")
+    objects = F.transform("_cuts", lambda c: F.substring(F.col("_body"), c["a"], c["n"]))
+    loadable = F.transform("_objects", is_single_object)
+    first_bad = F.array_position("_loadable", False).cast("int")
+    kept = F.when(first_bad > 0, F.slice("_objects", 1, first_bad - 1)).otherwise(F.col("_objects"))
+    return (docs.select(id_col, F.col(body).alias("_body"), pieces.alias("_pieces"))
+            .select(id_col, "_body", cuts.alias("_cuts")).select(id_col, objects.alias("_objects"))
+            .select(id_col, "_objects", loadable.alias("_loadable"))
+            .select(id_col, F.posexplode(kept).alias("run", "body")))
+
+
+def write_runs(runs: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write each run as a JSON object on a line of its own, which any reader of saved histories can load."""
+    # Line breaks can only stand between the parts of an object, never inside its texts.
+    runs.select(F.regexp_replace("body", r"[\r\n]+", " ").alias("value")).write.mode(mode).text(path)
