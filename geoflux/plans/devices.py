@@ -154,19 +154,22 @@ def label_device_fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tracks
 
-def _timed_fixes(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned fixes with a device and a readable time: ``device_id, line_id, ts, latitude, longitude``."""
-    parsed = parsed_status(spark, folder).withColumnRenamed("device_id", "_device")
-    kept = cleaning.clean_device_status(parsed, keep=("line_id", "_device"))
+def timed_fixes(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned fixes with a device and a readable time: ``device_id, line_id, ts, keep..., latitude, longitude``."""
+    kept = cleaning.clean_device_status(parsed.withColumnRenamed("device_id", "_device"), keep=("line_id", "_device"))
     # The fix time is computed once per row; filtering on it afterwards keeps
     # the filter from being pushed down with the whole time expression inlined.
     timed = (kept.where(F.col("_device").isNotNull() & is_finite("latitude", "longitude"))
              .select(evaluate_once(F.col("_device").alias("device_id"), F.col("line_id"),
-                                   tracks.fix_time("date").alias("ts"),
+                                   tracks.fix_time("date").alias("ts"), *map(F.col, keep),
                                    F.col("latitude"), F.col("longitude"))))
     return timed.where(F.col("ts").isNotNull())
 
 
+def _timed_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    return timed_fixes(parsed_status(spark, folder))
+
+
 def device_track_distance(spark: SparkSession, folder: str, bucket_seconds: int = 60) -> DataFrame:
     """Great-circle distance each device travelled over its time-ordered fixes."""
     return tracks.track_distance(_timed_fixes(spark, folder), "device_id", bucket_seconds=bucket_seconds)

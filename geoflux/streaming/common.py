@@ -4,11 +4,11 @@ Sources are folders of Parquet files that grow as data arrives.  Every job
 keeps its progress in a checkpoint folder, so a stopped job restarted with
 the same checkpoint neither loses nor repeats input.
 
-Keyed running results (word counts, cell counts) are kept as an append-only
-log of updated rows: each micro-batch writes the rows whose value changed,
-under its batch id, to a fresh folder of its own.  The current table is the
-row with the highest batch id per key; a batch replayed after a restart
-writes the same values again, so reading stays exact.
+Keyed running results (word counts, cell counts, latest positions) are kept as a
+table with one current row per key.  Each micro-batch merges its rows into the
+newest version of the table and writes the next one; a version counts once its
+write has finished, so a job can stop at any point.  Merging the same batch again
+changes nothing.  A batch rewrites the table once, which costs as much as it has keys.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geoflux.session import is_folder, path_exists
+from geoflux.session import committed_children, delete_folder, is_folder
 
 
 def table_stream(spark: SparkSession, source: str, name: str | None = None,
@@ -50,26 +50,32 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def append_updates(updates_path: str):
-    """A ``foreachBatch`` function that appends a batch's updated rows under its batch id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("errorifexists")
-         .parquet(f"{updates_path}/batch_{batch_id:012d}_{uuid.uuid4().hex}"))
-    return write
+def keep_current(path: str, keys: list[str], newest_by: list[str] | None = None):
+    """A ``foreachBatch`` function that keeps one current row per key in the table at ``path``.
 
-
-def latest_values(spark: SparkSession, updates_path: str, keys: list[str],
-                  schema: str | None = None) -> DataFrame:
-    """The current table of a keyed update log: the row of the highest batch per key.
-
-    Before any batch has written (an empty source), the table is empty with ``schema``.
+    Of several rows of a key the one with the highest ``newest_by`` stays, whatever
+    the order of arrival; without it a batch's row replaces the one before.  The
+    last two versions stay, for jobs that still read the older one.
     """
-    if not path_exists(spark, updates_path):
-        if schema is None:
-            raise FileNotFoundError(updates_path)
-        return spark.createDataFrame([], schema)
-    log = spark.read.option("recursiveFileLookup", "true").parquet(updates_path)
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+    made = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        versions = committed_children(spark, path)
+        number = int(versions[-1].split("_")[-2]) + 1 if versions else 0
+        rows = batch.withColumn("_version", F.lit(number).cast("bigint"))
+        if versions:
+            rows = rows.unionByName(spark.read.parquet(versions[-1]))
+        values = [c for c in rows.columns if c not in keys]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*(newest_by or ["_version"]))).alias("_row"))
+        made.append(f"{path}/version_{number:012d}_{uuid.uuid4().hex}")
+        newest.select(*keys, "_row.*").write.parquet(made[-1])
+        while len(made) > 2:
+            delete_folder(spark, made.pop(0))
+    return merge
+
+
+def current_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table that :func:`keep_current` keeps at ``path``; empty before any batch has written."""
+    versions = committed_children(spark, path)
+    return spark.read.parquet(versions[-1]).drop("_version") if versions else spark.createDataFrame([], schema)

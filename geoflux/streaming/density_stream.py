@@ -2,7 +2,7 @@
 
 Fixes are cleaned row by row, joined to the window (a one-row static table,
 broadcast) and counted per cell in the stream's state store; each
-micro-batch appends the changed cells to an update log.
+micro-batch merges the changed cells into the table of current counts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from geoflux.functions.geo import is_finite
 from geoflux.operators import density
 from geoflux.session import run_dir
 from geoflux.sources.tables import read_table
-from geoflux.streaming.common import append_updates, latest_values, run_until_caught_up, table_stream
+from geoflux.streaming.common import current_rows, keep_current, run_until_caught_up, table_stream
 from geoflux.streaming.device_etl_stream import STATUS_LINES, clean_stream
 
 VIEWPORTS = "viewports"
@@ -27,27 +27,27 @@ def window_cell_counts(lines: DataFrame, window: DataFrame) -> DataFrame:
     return cells.groupBy("px", "py").agg(F.count(F.lit(1)).alias("n"))
 
 
-def run_density_stream(spark: SparkSession, source: str, window: DataFrame, updates_path: str,
+def run_density_stream(spark: SparkSession, source: str, window: DataFrame, table_path: str,
                        checkpoint: str, name: str | None = STATUS_LINES,
                        max_files_per_trigger: int | None = None) -> None:
     counts = window_cell_counts(table_stream(spark, source, name, max_files_per_trigger), window)
     query = (counts.writeStream.outputMode("update")
-             .foreachBatch(append_updates(updates_path))
+             .foreachBatch(keep_current(table_path, ["px", "py"]))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     run_until_caught_up(query)
 
 
-def current_cells(spark: SparkSession, updates_path: str) -> DataFrame:
-    return latest_values(spark, updates_path, ["px", "py"], "px int, py int, n bigint").select("px", "py", "n")
+def current_cells(spark: SparkSession, table_path: str) -> DataFrame:
+    return current_rows(spark, table_path, "px int, py int, n bigint").select("px", "py", "n")
 
 
 def device_density_stream(spark: SparkSession, folder: str, viewport_id: int = 1,
-                          updates_path: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                          table_path: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Run the live cell counts for one map window over the table folder; return the current cells."""
     work = run_dir(spark, "device_density_stream")
     window = read_table(spark, folder, VIEWPORTS).where(F.col("viewport_id") == viewport_id)
-    updates = updates_path or f"{work}/updates"
-    run_density_stream(spark, folder, window, updates, checkpoint or f"{work}/checkpoint")
-    return current_cells(spark, updates)
+    table = table_path or f"{work}/table"
+    run_density_stream(spark, folder, window, table, checkpoint or f"{work}/checkpoint")
+    return current_cells(spark, table)

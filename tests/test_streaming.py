@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geoflux.operators import text
 from geoflux.plans import devices
 from geoflux.sources.tables import read_table
-from geoflux.streaming import density_stream, device_etl_stream, kmeans_stream, word_count_stream
+from geoflux.streaming import common, density_stream, device_etl_stream, kmeans_stream, last_fix_stream, word_count_stream
 from tests.conftest import assert_same_rows, spark_rows, table_folder
 
 
@@ -116,3 +116,40 @@ def test_history_bodies_that_are_not_one_object(spark):
               '{"a": 1}} {"b": 1}': False, '{"a": 1} {"a": 2}': False, '{"a": 1}, "y": {"b": 2}': False, '{"a": 1} x': False}
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", is_single_object("body").alias("ok"))
     assert {r.body: r.ok for r in rows.collect()} == bodies
+
+
+def test_last_fixes_survive_stops_late_lines_and_copies(spark, scratch):
+    src = table_folder("odd")
+    chunks = _chunks(f"{src}/status_lines.parquet", "received_at", 5)[::-1]  # the latest lines come first
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+
+    def run(checkpoint):
+        last_fix_stream.run_last_fix_stream(spark, landing, table, checkpoint, name=None, max_files_per_trigger=1)
+
+    _land(landing, chunks, 0, 2)
+    run(ckpt)
+    # A stop within a write leaves a version that does not count.
+    spark.createDataFrame([("x",)], "device_id string").write.parquet(f"{table}/version_999999999999_stopped")
+    os.remove(f"{table}/version_999999999999_stopped/_SUCCESS")
+    _land(landing, chunks, 2, 5)
+    run(ckpt)
+    run(f"{scratch}/other-checkpoint")  # merges every line once more
+    want = {}
+    for r in devices._timed_fixes(spark, src).collect():
+        want[r.device_id] = max(want.get(r.device_id, (0, 0)), (r.ts, r.line_id))
+    got = last_fix_stream.last_fixes(spark, table)
+    assert got.columns == ["device_id", "line_id", "fixed_at", "manufacturer", "model", "latitude", "longitude"]
+    rows = got.select("device_id", F.unix_micros("fixed_at"), "line_id").collect()
+    assert len(rows) == len(want) and {r[0]: (r[1], r[2]) for r in rows} == want
+    fixes = {r.line_id: tuple(r)[1:] for r in devices.clean_fixes(spark, src).select(
+        "line_id", "manufacturer", "model", "latitude", "longitude").collect()}
+    assert all(fixes[r.line_id] == (r.manufacturer, r.model, r.latitude, r.longitude) for r in got.collect())
+
+
+def test_tables_keep_one_row_per_key_and_two_versions(spark, scratch):
+    merge = common.keep_current(f"{scratch}/table", ["word"])
+    for n in range(4):
+        merge(spark.createDataFrame([("a", n), (f"only {n}", 1)], "word string, count bigint"), n)
+    rows = common.current_rows(spark, f"{scratch}/table", "word string, count bigint").collect()
+    assert sorted(map(tuple, rows)) == [("a", 3), *((f"only {n}", 1) for n in range(4))]
+    assert len(os.listdir(f"{scratch}/table")) == 2
