@@ -95,21 +95,12 @@ def device_rejects(parsed_with_lines: DataFrame) -> DataFrame:
 def write_clean_csv(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write cleaned fixes as headerless, unquoted comma-separated part files.
 
-    Null is an empty field.  Quoting is switched off so quotes stay ordinary
-    characters, and no white space is trimmed.  ``mode`` must be given
-    explicitly to replace an existing folder.
+    Null is an empty field.  Every field is written as it is: quotes, spaces and carriage
+    returns are ordinary characters, and only a line feed ends a row.  ``mode`` must be
+    given explicitly to replace an existing folder.
     """
-    (clean.select(*CLEAN_COLUMNS).write.mode(mode)
-        .option("header", "false")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("quoteAll", "false")
-        .option("escapeQuotes", "false")
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path))
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CLEAN_COLUMNS]
+    clean.select(F.concat_ws(",", *fields).alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -117,16 +108,9 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Headerless and without quoting; an empty field reads back as null.
     """
-    return (spark.read.schema(READBACK_SCHEMA)
-            .option("header", "false")
-            .option("sep", ",")
-            .option("quote", "\u0000")
-            .option("escape", "\u0000")
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", "")
-            .csv(path))
+    rows = spark.read.option("lineSep", "\n").text(path).select(F.split("value", ",", -1).alias("_parts"))
+    return rows.select(evaluate_once(*[F.nullif(F.get("_parts", i), F.lit("")).try_cast(field.dataType).alias(field.name)
+                                       for i, field in enumerate(READBACK_SCHEMA)]))
 
 
 def file_report(parsed_with_files: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ so a fit that stops early never sorts the whole table.
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -40,9 +42,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoflux.functions.geo import EARTH_RADIUS_KM, haversine_km
-from geoflux.operators.positions import number_rows, positions_from
+from geoflux.operators.positions import number_rows
 from geoflux.operators.ranks import rows_at_ranks
-from geoflux.session import committed, run_dir, ship_package
+from geoflux.session import committed_children, run_dir, ship_package
 
 # Parameters of the clustering as the project runs it.
 K = 4
@@ -421,40 +423,30 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
     state_path = f"{work}/state"
     _keep_parameters(spark, f"{work}/parameters", group=group_col, k=k, seed=seed, lanes=lanes,
                      stride=stride, take=take, threshold=threshold, metric=metric)
-    if not committed(spark, state_path):
-        # Each preparation table is written once and kept; a fit restarted on
-        # the same folder skips the tables that were already committed.  The
-        # points are written first, so seeding and batch selection read this
-        # copy instead of re-running the query that produced them.
-        if not committed(spark, f"{work}/points"):
-            (points.select(
-                (F.col(group_col).cast("string") if group_col else F.lit("")).alias("_g"),
-                F.col(id_col).alias("_id"), F.col(lon).alias("longitude"), F.col(lat).alias("latitude"))
-             .write.mode("append").parquet(f"{work}/points"))
-        pts = spark.read.parquet(f"{work}/points")
+    # The points are written first, so seeding and batch selection read this
+    # copy instead of re-running the query that produced them.
+    pts = _kept(spark, f"{work}/points", lambda: points.select(
+        (F.col(group_col).cast("string") if group_col else F.lit("")).alias("_g"),
+        F.col(id_col).alias("_id"), F.col(lon).alias("longitude"), F.col(lat).alias("latitude")))
+    total = F.ceil(F.floor(F.col("_n") / 2) / F.lit(stride)).cast("int")
+    meta = _kept(spark, f"{work}/meta", lambda: pts.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+                 .select("_g", "_n", total.alias("_total")))
+    if not committed_children(spark, state_path):
         if group_col:
             sample = grouped_seeded_sample(pts, "_g", "_id", k, seed)
         else:
             sample = seeded_sample(pts, "_id", k, seed).withColumn("_g", F.lit(""))
         seeds = seed_clusters(sample, ("_g",))
-        if not committed(spark, f"{work}/meta"):
-            sizes = pts.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-            total = F.ceil(F.floor(F.col("_n") / 2) / F.lit(stride)).cast("int")
-            sizes.select("_g", "_n", total.alias("_total")).write.mode("append").parquet(
-                f"{work}/meta")
-        meta = spark.read.parquet(f"{work}/meta")
         (seeds.join(meta, "_g").select(
             "_g", "label", F.col("count").cast("bigint").alias("count"), "sum_lon", "sum_lat",
             "sumsq_lon", "sumsq_lat", F.lit(0).alias("step"), F.lit(RUNNING).alias("status"))
-         .write.mode("append").parquet(state_path))
+         .write.parquet(_new_child(state_path)))
 
-    pts = spark.read.parquet(f"{work}/points")
-    meta = spark.read.parquet(f"{work}/meta")
     runner = _chunk_runner(metric, threshold, chunk_steps)
     chunks = 0
     while True:
         chunks += 1
-        latest = _latest_state(spark.read.parquet(state_path))
+        latest = _latest_state(_all_states(spark, work))
         active = latest.where(F.col("status") == RUNNING).join(meta.select("_g", "_total"), "_g")
         starts = active.select("_g", F.col("step").alias("_from")).distinct()
         # The next step of each running group; a short list comes back in one
@@ -471,21 +463,95 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
                                               lanes, stride, take)
         out = (chunk.groupBy("_g").cogroup(active.groupBy("_g"))
                .applyInPandas(runner, STATE_SCHEMA))
-        out.write.mode("append").parquet(state_path)
+        out.write.parquet(_new_child(state_path))
 
-    final = _latest_state(spark.read.parquet(state_path))
+    final = _latest_state(_all_states(spark, work))
     result = final.select(
         *([F.col("_g").alias(group_col)] if group_col else []),
         *STATE_COLUMNS, F.col("step").alias("steps"), F.col("status").alias("stop_reason"))
     return result
 
 
+def fit_sizes(spark: SparkSession, points: DataFrame, id_col: str, sizes: list[int], seed: int = SEED, lanes: int = LANES,
+              stride: int = STRIDE, take: int = TAKE, threshold: float = THRESHOLD, metric: str = SCALED,
+              chunk_steps: int = 64) -> DataFrame:
+    """The fits of :func:`fit` for several numbers of clusters at once: its result with ``k`` in front.
+
+    All fits read the same batches, so the points are numbered once, and a chunk of steps is
+    read once and handed to every fit that still runs.
+    """
+    ship_package(spark)
+    work = run_dir(spark, "kmeans_fit_sizes")
+    pts = _kept(spark, f"{work}/points", lambda: points.select(F.col(id_col).alias("_id"), "longitude", "latitude"))
+    # The seeds of a smaller fit are the first ones of a larger fit.
+    ranked = seeded_sample(pts, "_id", max(sizes), seed)
+    groups = F.explode(F.array(*map(F.lit, sorted(set(sizes)))))
+    seeds = seed_clusters(ranked.select("*", groups.alias("k")).where(F.col("rank") <= 2 * F.col("k"))
+                          .withColumn("_g", F.col("k").cast("string")), ("_g",))
+    batches = _kept(spark, f"{work}/batches", lambda: minibatch_schedule(spark, pts, "_id", None, lanes, stride, take)
+                    .select("pos", "step", "longitude", "latitude").sortWithinPartitions("step", "pos"))
+    n = pts.count()
+    total = -(-(n // 2) // stride)
+    (seeds.select("_g", "label", F.col("count").cast("bigint").alias("count"), *STATE_COLUMNS[2:], F.lit(0).alias("step"), F.lit(RUNNING).alias("status"))
+     .write.parquet(_new_child(f"{work}/state")))
+    runner, first = _chunk_runner(metric, threshold, chunk_steps), 0
+    while True:
+        running = _latest_state(_all_states(spark, work)).where(F.col("status") == RUNNING).withColumn("_total", F.lit(total))
+        names = [r["_g"] for r in running.select("_g").distinct().collect()]
+        if not names:
+            break
+        chunk = (batches.where((F.col("step") >= first) & (F.col("step") < first + chunk_steps))
+                 .select("*", F.explode(F.array(*map(F.lit, names))).alias("_g")))
+        (chunk.groupBy("_g").cogroup(running.groupBy("_g")).applyInPandas(runner, STATE_SCHEMA)
+         .write.parquet(_new_child(f"{work}/state")))
+        first += chunk_steps
+    return _latest_state(_all_states(spark, work)).select(
+        F.col("_g").cast("int").alias("k"), *STATE_COLUMNS, F.col("step").alias("steps"), F.col("status").alias("stop_reason"))
+
+
+def distances_to_centres(points: DataFrame, states: DataFrame) -> DataFrame:
+    """``k, label, points, km``: the points nearest to each cluster of several fits, and their distances in sum.
+
+    All fits label a point in the same pass over the points.
+    """
+    sizes = [r["k"] for r in states.select("k").distinct().orderBy("k").collect()]
+    x, y = F.col("longitude"), F.col("latitude")
+    labels = []
+    for k in sizes:
+        state = states.where(F.col("k") == k)
+        pairs = F.transform(state_literal(state), lambda c: F.struct(
+            scaled_distance(x, y, c["mu_lon"], c["mu_lat"], c["v_lon"], c["v_lat"]).alias("d"), c["label"].alias("label"),
+            c["mu_lon"].alias("lon"), c["mu_lat"].alias("lat")))
+        nearest = F.array_min(F.filter(pairs, lambda p: ~F.isnan(p["d"]) & (p["d"] < F.lit(float("inf")))))
+        labels.append(F.struct(F.lit(k).alias("k"), nearest.alias("c")))
+    labelled = points.select("longitude", "latitude", F.inline(F.array(*labels))).where(F.col("c").isNotNull())
+    km = haversine_km("latitude", "longitude", F.col("c.lat"), F.col("c.lon"))
+    return labelled.groupBy("k", F.col("c.label").alias("label")).agg(F.count(F.lit(1)).alias("points"), F.sum(km).alias("km"))
+
+
+def _new_child(path: str) -> str:
+    """A new folder for one write.  Without its success marker it never counts, so a stopped write leaves no trace in the fit."""
+    return f"{path}/{uuid.uuid4().hex}"
+
+
+def _kept(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table kept under ``path``; ``make`` provides it unless an earlier run finished writing it."""
+    if not committed_children(spark, path):
+        make().write.parquet(_new_child(path))
+    return spark.read.parquet(committed_children(spark, path)[0])
+
+
+def _all_states(spark: SparkSession, work: str) -> DataFrame:
+    """The states of all finished writes."""
+    return spark.read.parquet(*committed_children(spark, f"{work}/state"))
+
+
 def _keep_parameters(spark: SparkSession, path: str, **parameters) -> None:
     """Write a fit's parameters once; fail when the folder was begun with others."""
     text = json.dumps(parameters, sort_keys=True)
-    if not committed(spark, path):
-        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(path)
-    elif spark.read.text(path).where(F.col("value") != text).first():
+    if not committed_children(spark, path):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(_new_child(path))
+    elif spark.read.text(committed_children(spark, path)).where(F.col("value") != text).first():
         raise ValueError(f"{path} belongs to a fit with other parameters than {text}")
 
 
@@ -494,7 +560,7 @@ def step_states(spark: SparkSession, work_path: str, group_col: str | None = Non
 
     Step 0 is the seed state; step ``t`` is the state after ``t`` steps.
     """
-    states = spark.read.parquet(f"{work_path}/state").dropDuplicates(["_g", "label", "step"])
+    states = _all_states(spark, work_path).dropDuplicates(["_g", "label", "step"])
     return states.select(*([F.col("_g").alias(group_col)] if group_col else []),
                          "step", "status", *STATE_COLUMNS)
 
@@ -560,20 +626,14 @@ def _chunk_rows_from_schedule(spark, pts, work, starts, chunk_steps, lanes, stri
     step, so each chunk's step range prunes row groups.
     """
     path = f"{work}/batches"
-    if not committed(spark, path):
-        if committed(spark, f"{work}/positions"):
-            positioned = positions_from(spark, f"{work}/positions", "_g")
-            sched = (positioned.select("*", *schedule_columns(lanes, stride, take))
-                     .where(F.col("step").isNotNull()))
-        else:
-            sched = minibatch_schedule(spark, pts, "_id", "_g", lanes, stride, take,
-                                       path=f"{work}/positions")
+    if not committed_children(spark, path):
+        sched = minibatch_schedule(spark, pts, "_id", "_g", lanes, stride, take)
         (sched.select("_g", "pos", "step", "longitude", "latitude")
          .sortWithinPartitions("step", "_g", "pos")
-         .write.mode("errorifexists").parquet(path))
+         .write.parquet(_new_child(path)))
     bounds = starts.agg(F.min("_from").alias("lo"), F.max("_from").alias("hi")).first()
     lo, hi = int(bounds["lo"]), int(bounds["hi"]) + chunk_steps
-    return (spark.read.parquet(path).where((F.col("step") >= lo) & (F.col("step") < hi))
+    return (spark.read.parquet(committed_children(spark, path)[0]).where((F.col("step") >= lo) & (F.col("step") < hi))
             .join(starts, "_g")
             .where((F.col("step") >= F.col("_from")) & (F.col("step") < F.col("_from") + chunk_steps))
             .select("_g", "pos", "step", "longitude", "latitude"))

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoflux.functions.geo import evaluate_once, is_finite
-from geoflux.operators import cleaning, density, kmeans, tracks
+from geoflux.operators import cleaning, density, kmeans, nearest, tracks
 from geoflux.operators.profile import extent_columns, padded_bounds
 from geoflux.session import run_dir
 from geoflux.sources.device_status import parse_status_lines
+from geoflux.sources.places import parse_place_lines
 from geoflux.sources.tables import read_table
 
 STATUS_LINES = "status_lines"
 VIEWPORTS = "viewports"
+PLACE_LINES = "place_lines"
 
 
 def parsed_status(spark: SparkSession, folder: str,
@@ -175,6 +177,17 @@ def device_track_distance(spark: SparkSession, folder: str, bucket_seconds: int
     return tracks.track_distance(_timed_fixes(spark, folder), "device_id", bucket_seconds=bucket_seconds)
 
 
+def device_nearest_place(spark: SparkSession, folder: str) -> DataFrame:
+    """The linked place nearest to each device's latest position, whatever the distance."""
+    on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    latest = (_timed_fixes(spark, folder).where(on_earth).groupBy("device_id")
+              .agg(F.max(F.struct("ts", "line_id", "latitude", "longitude")).alias("_fix"))
+              .select("device_id", F.col("_fix.line_id").alias("fix_line_id"), "_fix.latitude", "_fix.longitude"))
+    places = parse_place_lines(read_table(spark, folder, PLACE_LINES)).where(on_earth & F.col("link").isNotNull())
+    found = nearest.nearest_place(latest, places, "device_id", "line_id")
+    return found.select("device_id", "fix_line_id", F.col("place.line_id").alias("place_line_id"), "place.link", "km")
+
+
 def device_fix_speeds(spark: SparkSession, folder: str, max_kmh: float = 1000.0) -> DataFrame:
     """Speed of each device since its previous fix; faster moves than ``max_kmh`` are bad fixes."""
     speeds = tracks.fix_speeds(_timed_fixes(spark, folder), "device_id", max_kmh)

@@ -220,6 +220,16 @@ def point_cluster_distance_km(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("miles", km_to_miles("km")))
 
 
+def kmeans_choose_k(spark: SparkSession, folder: str, sizes: tuple[int, ...] = (2, 3, 4, 5, 6, 7, 8)) -> DataFrame:
+    """How well 2 to 8 clusters describe the samples: the used clusters and the mean distance to their centres."""
+    points = geo_points(spark, folder)
+    states = kmeans.fit_sizes(spark, points, "sample_id", list(sizes))
+    fits = states.groupBy("k").agg(F.first("steps").alias("steps"), F.first("stop_reason").alias("stop_reason"))
+    found = kmeans.distances_to_centres(points, states).groupBy("k").agg(
+        F.count("label").cast("int").alias("used_labels"), (F.sum("km") / F.sum("points")).alias("mean_km"))
+    return fits.join(found, "k").select("k", "steps", "stop_reason", "used_labels", "mean_km")
+
+
 def density_grid_geo(spark: SparkSession, folder: str) -> DataFrame:
     """Point counts per occupied cell of a 500×500 grid over the samples' extent."""
     return density.density_grid(geo_points(spark, folder), 500, 500)
@@ -232,6 +242,6 @@ def density_map_geo(spark: SparkSession, folder: str) -> DataFrame:
 
 def tsv_files_density_map(spark: SparkSession, path: str) -> DataFrame:
     """The map of :func:`density_map_geo` for tab-separated files with ``Latitude`` and ``Longitude`` columns."""
-    rows = files.read_tsv_header(spark, path, infer=False)
+    rows = files.read_tsv_columns(spark, path, ["Latitude", "Longitude"])
     points = rows.select(parse_decimal("Latitude").alias("latitude"), parse_decimal("Longitude").alias("longitude"))
     return density.density_map(points.where(is_finite("latitude", "longitude")), 500, 500, 0.32, 25)

@@ -4,7 +4,7 @@
 * Point lines: headerless ``lat,lon[,...]``; extra fields are ignored and
   rows whose coordinates are not finite decimals are dropped, or fail the
   read in strict mode.  Points carry ``lon, lat`` plus an ``id`` in file order.
-* Tab-separated files with a header, types inferred.
+* Tab-separated files, columns found by each file's own header.
 * Space-separated files with a header, every column kept as text.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoflux.functions.geo import is_finite, parse_decimal
-from geoflux.operators.positions import number_rows
+from geoflux.operators.positions import join_small, number_rows
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -45,10 +45,28 @@ def read_points_csv(spark: SparkSession, path: str, strict: bool = False) -> Dat
             .select(F.col("pos").alias("id"), "lon", "lat"))
 
 
-def read_tsv_header(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
-    """Tab-separated files whose first lines name the columns; types are inferred, or all text."""
-    return (spark.read.option("sep", "\t").option("header", "true")
-            .option("inferSchema", str(infer).lower()).option("escape", '"').csv(path))
+def read_tsv_header(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated files that all begin with the same line of column names; types are inferred."""
+    return (spark.read.option("sep", "\t").option("header", "true").option("inferSchema", "true").option("escape", '"')
+            .option("enforceSchema", "false").csv(path))
+
+
+def read_tsv_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The named columns of tab-separated files, as text.
+
+    Each file's first line names its own columns, so files may order them differently.  A
+    column that a file lacks, and an empty field, are null.  A repeated header line is no row.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("_file"))
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    headers = (spark.read.text(path).select("value", F.col("_metadata.file_path").alias("_file"), place.alias("_place"))
+               .groupBy("_file").agg(F.min_by("value", "_place").alias("_header")))
+    names = F.split("_header", "\t", -1)
+    placed = headers.select("_file", "_header", *[F.array_position(names, name).cast("int").alias(f"_at{k}") for k, name in enumerate(columns)])
+    fields = F.split("value", "\t", -1)
+    return (join_small(lines, placed, "_file").where("value <> _header")
+            .select(*[F.when(F.col(f"_at{k}") > 0, F.nullif(F.get(fields, F.col(f"_at{k}") - 1), F.lit(""))).alias(name)
+                      for k, name in enumerate(columns)]))
 
 
 def read_space_header(spark: SparkSession, path: str, header: bool = True) -> DataFrame:

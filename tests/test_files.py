@@ -38,6 +38,14 @@ def test_tsv_header_infers_types(spark, scratch):
     assert dict(df.dtypes) == {"Latitude": "double", "Longitude": "double", "Name": "string"}
 
 
+def test_tsv_columns_are_found_in_each_file(spark, scratch):
+    _write(f"{scratch}/tsv/a.tsv", "Latitude\tLongitude\tName\n40.5\t-78.25\tA\n41.0\t\tB\n")
+    _write(f"{scratch}/tsv/b.tsv", "Name\tLongitude\tLatitude\nC\t5.\t.5\nD\n")
+    _write(f"{scratch}/tsv/c.tsv", "Longitude\n7\n")
+    rows = files.read_tsv_columns(spark, f"{scratch}/tsv", ["Latitude", "Longitude"]).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([("40.5", "-78.25"), ("41.0", None), (".5", "5."), (None, "7"), (None, None)], key=str)
+
+
 def test_space_delimited_conversion_round_trip(spark, scratch):
     # made-up place lines; one link holds a comma, one a quote
     _write(f"{scratch}/in/a.txt", 'Latitude Longitude Link\n40.5 -78.25 http://x/A,_B\n'

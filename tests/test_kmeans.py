@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 
 import pytest
@@ -257,6 +258,41 @@ def test_fit_resumes_after_stopping_during_preparation(spark, scratch):
     assert [tuple(r) for r in resumed] == [tuple(r) for r in full]
 
 
+@pytest.mark.parametrize("stopped", ["parameters", "points", "meta", "state", "batches"])
+def test_unfinished_writes_leave_no_trace(spark, scratch, monkeypatch, stopped):
+    """A stop within any write leaves some of its files, without the marker of a finished write."""
+    monkeypatch.setattr(kmeans, "RANK_SELECTED_CHUNKS", 0)
+    pts = _clustered_points(1500, seed=22)
+    df = spark.createDataFrame(pts, "sample_id bigint, longitude double, latitude double")
+    work = f"{scratch}/fit"
+    full = kmeans.fit(spark, df, "sample_id", chunk_steps=2, work_path=work).orderBy("label").collect()
+    for table in {stopped, "state"}:
+        for child in os.listdir(f"{work}/{table}"):
+            os.remove(f"{work}/{table}/{child}/_SUCCESS")
+    resumed = kmeans.fit(spark, df, "sample_id", chunk_steps=2, work_path=work).orderBy("label").collect()
+    assert [tuple(r) for r in resumed] == [tuple(r) for r in full]
+
+
+def test_fits_of_several_sizes_equal_single_fits(spark):
+    for seed, n in ((23, 400), (24, 3000)):
+        df = spark.createDataFrame(_clustered_points(n, seed=seed), "sample_id bigint, longitude double, latitude double")
+        found = kmeans.fit_sizes(spark, df, "sample_id", [2, 5, 3], chunk_steps=3).cache()
+        for k in (2, 3, 5):
+            alone = kmeans.fit(spark, df, "sample_id", k=k).orderBy("label").collect()
+            assert [tuple(r)[1:] for r in found.where(f"k = {k}").orderBy("label").collect()] == [tuple(r) for r in alone]
+
+
+def test_choosing_k_agrees_with_the_single_fit(spark):
+    folder = table_folder("sf0.01")
+    found = {r.k: r for r in geo.kmeans_choose_k(spark, folder).collect()}
+    assert sorted(found) == [2, 3, 4, 5, 6, 7, 8] and all(1 <= r.used_labels <= k for k, r in found.items())
+    fit = geo.kmeans_fit(spark, folder).first()
+    distances = [(r.label, r.km) for r in geo.point_cluster_distance_km(spark, folder).collect()]
+    assert (found[4].steps, found[4].stop_reason) == (fit.steps, fit.stop_reason)
+    assert found[4].used_labels == len({label for label, _ in distances})
+    assert math.isclose(found[4].mean_km, sum(km for _, km in distances) / len(distances), rel_tol=1e-9)
+
+
 def test_grouped_fit_without_listing_groups_on_the_driver(spark, monkeypatch):
     a = [("north", *p) for p in _clustered_points(600, seed=4)]
     b = [("south", p[0] + 1, p[1], p[2]) for p in _clustered_points(900, seed=5)]

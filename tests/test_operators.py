@@ -40,12 +40,13 @@ def test_parse_pads_short_lines_and_ignores_extra_fields(spark):
 
 def test_decimal_parsing_rejects_spaces_and_words(spark):
     df = spark.createDataFrame([(s,) for s in ["1", "-2.5", "+3.25", "7E-1", "1e3", " 1", "1 ", "n/a", "NaN", "nan",
-                                               "Infinity", "1d", "", None, "5.", ".5"]], "s string")
+                                               "Infinity", "1d", "", None, ".", "5.", ".5", "-.5e1"]], "s string")
     got = [r[0] for r in df.select(parse_decimal("s")).collect()]
     assert got[:5] == [1.0, -2.5, 3.25, 0.7, 1000.0]
     assert got[5:8] == [None, None, None]
     assert math.isnan(got[8])
-    assert got[9:] == [None] * 7
+    assert got[9:15] == [None] * 6
+    assert got[15:] == [5.0, 0.5, -5.0]
 
 
 def test_cleaning_rules_and_model_split(spark):
@@ -74,12 +75,14 @@ def test_cleaning_rules_and_model_split(spark):
 def test_clean_csv_round_trip_keeps_text_exactly(spark, scratch):
     # a made-up model holding a quote, inner spaces and non-ASCII letters
     rows = _lines(spark, ['d x,Acme  "Q" Ünï ,dev,4,5,6,7,8,9,10,11,12,NaN,-78.125',
-                          ", Lead,dev,4,5,6,7,8,9,10,11,12,1.0000000000000002,2"])
+                          ", Lead,dev,4,5,6,7,8,9,10,11,12,1.0000000000000002,2",
+                          "d,Acme a\rb,dev,4,5,6,7,8,9,10,11,12,1,2"])
     clean = cleaning.clean_device_status(parse_status_lines(rows))
     cleaning.write_clean_csv(clean, f"{scratch}/out")
     back = cleaning.read_clean_csv(spark, f"{scratch}/out").collect()
     got = {r["code"]: (r["timestamp"], r["name"], r["code"], r["lat"], r["long"]) for r in back}
     assert got["Lead"] == (None, None, "Lead", 1.0000000000000002, 2.0)
+    assert len(back) == 3 and got["a\rb"][1:] == ("Acme", "a\rb", 1.0, 2.0)
     quoted = got[' "Q" Ünï ']
     assert quoted[:2] == ("d x", "Acme") and math.isnan(quoted[3]) and quoted[4] == -78.125
     with pytest.raises(Exception):
