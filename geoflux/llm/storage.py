@@ -26,12 +26,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     shuffled for the table is deleted as soon as it is written.
     """
     spark, path = df.sparkSession, run_dir(df.sparkSession, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
+    # Stays on, so that it also holds for the query that reads the table in the end.
     spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    df.write.parquet(path)
     _MADE.add(path)
     table = spark.read.schema(df.schema).parquet(path)
     table.saved_at = path
