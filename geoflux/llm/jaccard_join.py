@@ -166,9 +166,10 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                     & ((100 + percent) * differ <= (100 - percent) * (F.col("m") + F.col("n")))).select("a", "b"))
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose sets reach the similarity."""
-    pairs = saved(_plausible(pairs, nodes, percent), "plausible-pairs")
+    # Only the sets of these pairs are moved.
+    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     left = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("elements").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -205,7 +206,9 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     sets = saved(with_elements(texts, width), "shingle-sets")
 
     few = members.join(large, "key", "left_anti").join(large_keys, "node", "left")
-    pairs = saved(_linked(_pairs(few, percent), nodes, sets, percent), "links")
+    plausible = saved(_plausible(_pairs(few, percent), nodes, percent), "plausible-pairs")
+    discard(members)
+    pairs = saved(_linked(plausible, sets, percent), "links")
     links = pairs.select("a", "b", F.lit(1).cast("long").alias("n"))
     links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
     if not crowded.isEmpty():

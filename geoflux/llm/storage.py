@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoflux.session import run_dir
+from geoflux.session import delete_folder, run_dir
 
 # Words are runs of anything but ASCII white space (space, tab to carriage return).
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,11 +38,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Delete the files of tables that ``saved`` returned, once all that reads them is written."""
     for table in tables:
-        path = vars(table).get("saved_at")
-        if path in _MADE:
-            folder = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-            _MADE.remove(path)
+        delete_made(table.sparkSession, {vars(table).get("saved_at")})
+
+
+def made() -> set[str]:
+    """The folders of all tables that ``saved`` has written in this run and that still exist."""
+    return set(_MADE)
+
+
+def delete_made(spark: SparkSession, folders: set[str]) -> None:
+    """Delete those of the folders that ``saved`` made in this run."""
+    for path in folders & _MADE:
+        delete_folder(spark, path)
+        _MADE.remove(path)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
