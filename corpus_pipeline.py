@@ -3,12 +3,16 @@
 Each stage takes ``(spark, docs, folder)``, works on all rows that the stage
 before it kept, and returns a DataFrame.  All but the last keep the columns of
 the documents table.  Ids may be null or repeated: rows are told apart by id and
-text together, and of rows that repeat both, deduplication leaves one.  ``run`` writes every stage's rows to the shared folder
-and reads them again, so a lost executor never repeats an earlier stage.
+text together, and of rows that repeat both, deduplication leaves one.  ``run`` writes
+every stage's rows to the shared folder and reads them again, so a lost executor never
+repeats an earlier stage.  A stage's result has to be written before the next stage begins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,12 +73,32 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return byte_bpe.encode(docs, byte_bpe.tokenizer_text())
 
 
+# Folders that the stage before left behind.
+_LEFT = set()
+
+
+def _clearing(stage: Callable) -> Callable:
+    """The stage, which first deletes what the stage before it wrote on the way.
+
+    By then that stage's result has been written, so nothing reads those tables any more.
+    """
+    @wraps(stage)
+    def clear_and_run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        storage.delete_made(spark, _LEFT)
+        before = storage.made()
+        result = stage(spark, docs, folder)
+        _LEFT.clear()
+        _LEFT.update(storage.made() - before)
+        return result
+    return clear_and_run
+
+
 STAGES = [
-    ("quality rules", quality_rules),
-    ("exact deduplication", exact_copies),
-    ("near duplicates", near_copies),
-    ("source mix", source_mix),
-    ("token ids", token_ids),
+    ("quality rules", _clearing(quality_rules)),
+    ("exact deduplication", _clearing(exact_copies)),
+    ("near duplicates", _clearing(near_copies)),
+    ("source mix", _clearing(source_mix)),
+    ("token ids", _clearing(token_ids)),
 ]
 
 
@@ -82,5 +106,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of a table folder."""
     docs = storage.documents(spark, folder)
     for name, stage in STAGES:
-        docs = storage.saved(stage(spark, docs, folder), name.replace(" ", "-"))
+        before, docs = docs, storage.saved(stage(spark, docs, folder), name.replace(" ", "-"))
+        storage.discard(before)
     return docs
