@@ -12,7 +12,7 @@ from geoflux.operators import text
 from geoflux.sources.device_status import DEVICE_STATUS_SCHEMA, parse_status_lines
 from geoflux.sources.places import parse_place_lines
 
-DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 ALPHABET = st.sampled_from(list("0123456789.,-+eE NaN\t\"|/xÜñ") + [" ", "  "])
 NUMBERS = st.sampled_from(["1", "-2.5", "40.123456", "+3.25", "7E-1", "0", "0.0", "NaN", "nan", "", " 1",
                            "1 ", "n/a", ".5", "5.", "1e999", "-0.0"])
