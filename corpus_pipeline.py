@@ -36,8 +36,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that pass the quality rules."""
-    return _without(docs, line_rules.judge(_by_key(docs)).filter("NOT kept"))
+    """The documents that pass the quality rules.  Copies are left to the next stages, which keep one of each group."""
+    return _without(docs, line_rules.judge(_by_key(docs), spare_copies=True).filter("NOT kept"))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

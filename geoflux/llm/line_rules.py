@@ -3,13 +3,15 @@
 Everything is built from DataFrame expressions.  Inside a document the rules
 count words, symbols, repeated lines and words in repeated three-word windows.
 
-Across documents, lines are normalised and hashed.  Exact copies of a page count
-once.  A line is common when it stands in more pages of a host than the limit.
-Near copies of one page repeat lines too, but always with the same lines around
-them, and are left to deduplication.  So a common line is boilerplate when the
-block of common lines around it stands in changing places: what comes before the
-block or after it differs from page to page.  Boilerplate lines are removed, and a
-document is rejected when too small a share of its text is left.
+Across documents, lines are normalised and hashed.  A line in more documents of a
+host than the limit is removed, and a document is rejected when too small a share of
+its text is left.
+
+Copies of a page repeat its lines as well, so a page with many copies is rejected with
+all of them.  Where deduplication follows, ``spare_copies`` leaves them to it.  Exact
+copies then count once, and a common line is removed only when the block of common
+lines around it stands in changing places: what comes before the block or after it
+differs from page to page.  Near copies have the same lines around theirs.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ SYMBOLS = r"[#*$%&|<>]"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Pages of a host in which a line may stand before it counts as common.
+# Documents of a host in which a line may stand before it counts as common.
 LINE_LIMIT = 20
 # What stands next to a line: mostly the same line, mostly the page's end, or changing lines.
 SAME, END, CHANGING = range(3)
@@ -79,12 +81,19 @@ def document_rules(docs: DataFrame, host: str) -> DataFrame:
 
 
 def page_lines(rules: DataFrame) -> DataFrame:
-    """One row per hashed line of every different page, with its place and the lines before and after it."""
-    return rules.select("page", "host", "lines").dropDuplicates(["page"]).select("page", "host", F.expr("""
+    """One row per hashed line of every different page: its place, the lines around it and the documents with this page."""
+    pages = rules.groupBy("page").agg(F.first("host").alias("host"), F.first("lines").alias("lines"), F.count("*").alias("copies"))
+    return pages.select("page", "host", "copies", F.expr("""
         inline(transform(lines, (l, k) -> struct(k AS place, l.line AS line, l.chars AS chars,
                                                  get(lines, k - 1).line AS before, get(lines, k + 1).line AS after)))"""))
 
 
+def common_lines(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
+    """The ``(host, line)`` pairs found in more than ``limit`` documents; a document that repeats a line counts once."""
+    return (lines.select("host", "line", "page", "copies").distinct().groupBy("host", "line")
+            .agg(F.sum("copies").alias("n")).filter(F.col("n") > limit).select("host", "line"))
+
+
 def _surroundings(common: DataFrame, side: str) -> DataFrame:
     """``host, line`` and what mostly stands on the given side of the line: SAME, END or CHANGING."""
     # Where a page repeats a line, only what surrounds all its repeats counts.
@@ -100,7 +109,7 @@ def _surroundings(common: DataFrame, side: str) -> DataFrame:
 def boilerplate_lines(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """The ``(host, line)`` pairs found in more than ``limit`` pages, in blocks that stand in changing places."""
     often = lines.groupBy("host", "line").agg(F.count_distinct("page").alias("n")).filter(F.col("n") > limit)
-    common = saved(lines.drop("chars").join(often.select(F.col("host").alias("h"), F.col("line").alias("l")),
+    common = saved(lines.drop("chars", "copies").join(often.select(F.col("host").alias("h"), F.col("line").alias("l")),
                                             F.expr("host <=> h AND line = l")).drop("h", "l"), "common-lines")
     kinds = saved(_surroundings(common, "before").alias("b").join(
         _surroundings(common, "after").alias("a"), F.expr("b.host <=> a.host AND b.line = a.line"))
@@ -118,9 +127,9 @@ def boilerplate_lines(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
             .filter(2 * F.col("n") >= F.col("n_pages")).select("host", "line"))
 
 
-def depleted_pages(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
-    """The pages left with too little text once their host's boilerplate lines are removed."""
-    common = boilerplate_lines(lines, limit)
+def depleted_pages(lines: DataFrame, limit: int = LINE_LIMIT, spare_copies: bool = False) -> DataFrame:
+    """The pages left with too little text once their host's common lines are removed."""
+    common = boilerplate_lines(lines, limit) if spare_copies else common_lines(lines, limit)
     removed = (lines.alias("l").join(common.alias("c"), F.expr("l.host <=> c.host AND l.line = c.line"))
                .groupBy("page").agg(F.sum("chars").alias("removed")))
     totals = lines.groupBy("page").agg(F.sum("chars").alias("total"))
@@ -128,14 +137,15 @@ def depleted_pages(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
             .filter(F.col("total") - F.col("removed") < MIN_SHARE_LEFT * F.col("total")).select("page"))
 
 
-def judge(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT, spare_copies: bool = False) -> DataFrame:
     """Every row's counts, ``base_failed`` and ``kept``.
 
     ``docs`` needs ``doc_id``, ``text`` and the ``host`` column (nulls form one
-    host); other columns are ignored.  Repeated rows get the same verdict.
+    host); other columns are ignored.  Repeated rows get the same verdict, and each
+    counts as a document.  ``spare_copies`` leaves copies of a page to deduplication.
     """
     rules = saved(document_rules(docs, host), "document-rules")
-    depleted = depleted_pages(page_lines(rules), limit).withColumn("depleted", F.lit(True))
+    depleted = depleted_pages(page_lines(rules), limit, spare_copies).withColumn("depleted", F.lit(True))
     return (rules.drop("host", "lines").join(depleted, "page", "left")
             .withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull()).drop("page", "depleted"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import random
 import re
 
 import pytest
@@ -46,15 +47,48 @@ def test_boilerplate_depletes_but_copies_do_not(spark):
     rows = [(i, f"{own[i]}\n{notice}\n{own[i + 30]}", "h") for i in range(30)]  # a notice inside real text
     rows += [(100 + i, f"x{i}\n{notice}\ny{i}", "h") for i in range(30)]  # little but the notice
     rows += [(200 + i, f"{own[60]}\n{own[61]}\n{own[62]}", "h") for i in range(40)]  # copies of one text
-    kept = {r.doc_id for r in line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-            .filter("kept").collect()}
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id for r in line_rules.judge(table, spare_copies=True).filter("kept").collect()}
     assert kept == {*range(30), *range(200, 240)}
 
 
+def plain_verdicts(rows, limit):
+    """Whether each ``(id, text, host)`` is kept: every line in more than ``limit`` documents of its host goes."""
+    def lines(text):
+        return [(re.sub(r"[\x20\x09-\x0D]+", " ", x.lower()).strip(" "), len(x)) for x in (text or "").split("\n") if WORD.search(x)]
+    seen = collections.Counter((host, line) for _, text, host in rows for line in {line for line, _ in lines(text)})
+    verdicts = {}
+    for i, text, host in rows:
+        found = WORD.findall(text or "")
+        windows = [tuple(found[k:k + 3]) for k in range(len(found) - 2)]
+        times = collections.Counter(windows)
+        repeated = {k + j for k, w in enumerate(windows) if times[w] > 1 for j in range(3)}
+        total = sum(n for _, n in lines(text))
+        left = sum(n for line, n in lines(text) if seen[host, line] <= limit)
+        verdicts[i] = len(found) >= 50 and 2 * len(repeated) <= len(found) and left >= line_rules.MIN_SHARE_LEFT * total
+    return verdicts
+
+
+def test_verdicts_match_plain_line_counts(spark):
+    """Made-up pages of shared and own lines, with copies, near copies, odd white space and missing texts and hosts."""
+    draw = random.Random(5)
+    shared = [" ".join(f"s{k}w{j}" for j in range(5 + 9 * k)) for k in range(8)]
+    texts = [None, "", *TEXTS[5:]]
+    for i in range(160):
+        lines = draw.choices(shared, k=draw.randint(0, 5)) + [" ".join(f"o{i}w{j}" for j in range(draw.choice([3, 40, 90])))]
+        draw.shuffle(lines)
+        texts += ["\n".join(draw.choice([x, x.upper(), f" {x}\t", x.replace(" ", "  ")]) for x in lines)] * draw.choice([1, 1, 1, 7])
+    rows = [(i, text, draw.choice(["a", "a", "b", None])) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    expected = plain_verdicts(rows, 6)
+    assert {r.doc_id: r.kept for r in line_rules.judge(table, limit=6).collect()} == expected
+    assert 20 < sum(expected.values()) < len(rows) - 20
+
+
 def kept_ids(spark, texts):
     rows = [(i, text, "h") for i, text in enumerate(texts)]
-    return {r.doc_id for r in line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-            .filter("kept").collect()}
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    return {r.doc_id for r in line_rules.judge(table, spare_copies=True).filter("kept").collect()}
 
 
 def long_line(name):
