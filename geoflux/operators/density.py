@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoflux.functions.geo import in_window, is_finite
-from geoflux.operators.positions import join_small
+from geoflux.operators.positions import BROADCAST_ROW_LIMIT, join_small
 from geoflux.session import shared_dir
 
 
@@ -90,38 +90,66 @@ def viewport_cells(points: DataFrame, viewports: DataFrame, lon: str = "longitud
 
 # Window lists up to this size are broadcast and tested point by point.
 NESTED_LOOP_WINDOWS = 64
-# Tile edge in degrees for joining points to many windows.
-TILE_DEGREES = 1.0
+# Tiles for joining points to many windows have sides of 2^level degrees; one last level holds everything.
+SMALLEST_TILE, LARGEST_TILE, EVERYWHERE = -10, 9, 10
+# Shares into which the points of a tile are split when there are too many windows to broadcast.
+TILE_SHARES = 16
+
+
+def _tiles(level: Column, value: Column) -> Column:
+    """The tile of a coordinate on an axis; on the last level all values share one."""
+    return F.when(level == EVERYWHERE, F.lit(0)).otherwise(F.floor(value / F.pow(F.lit(2.0), level))).cast("bigint")
+
+
+def tiled_windows(windows: DataFrame) -> DataFrame:
+    """Every window once per tile it touches, as ``_level, _tx, _ty``.
+
+    A window uses tiles at least as large as its longer side, so it touches two per axis at most
+    (three where rounding decides), whatever its size.  Windows without any point inside are left out.
+    """
+    side = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"), F.lit(2.0 ** SMALLEST_TILE))
+    level = F.when(side <= 2.0 ** LARGEST_TILE, F.ceil(F.log2(side))).otherwise(EVERYWHERE).cast("int")
+    return (windows.where((F.col("min_lon") <= F.col("max_lon")) & (F.col("min_lat") <= F.col("max_lat")))
+            .withColumn("_level", level)
+            .withColumn("_tx", F.explode(F.sequence(_tiles(F.col("_level"), F.col("min_lon")), _tiles(F.col("_level"), F.col("max_lon")))))
+            .withColumn("_ty", F.explode(F.sequence(_tiles(F.col("_level"), F.col("min_lat")), _tiles(F.col("_level"), F.col("max_lat"))))))
 
 
 def window_join(points: DataFrame, windows: DataFrame, lon: str = "longitude",
                 lat: str = "latitude", nested_loop_limit: int = NESTED_LOOP_WINDOWS,
-                tile: float = TILE_DEGREES) -> DataFrame:
+                broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Pair points with every window (``min_lon..max_lat``, inclusive) that contains them.
 
     With at most ``nested_loop_limit`` windows (checked), the windows are
     broadcast and each point is tested against each.  Otherwise every window
-    is listed once per ``tile``-degree tile it overlaps, every point gets its
-    one tile, and an equi-join on the tile followed by the exact bounds test
-    finds each (point, window) pair exactly once.
+    is listed in the few tiles it touches (see :func:`tiled_windows`), every
+    point gets its tile on each level in use, and an equi-join on the tile followed
+    by the exact bounds test finds each (point, window) pair exactly once.
+    Up to ``broadcast_limit`` listed windows are broadcast, so the points stay
+    where they are; beyond it, each tile's points are split into shares.
     """
     cond = in_window(F.col(lon), F.col(lat), windows["min_lon"], windows["max_lon"],
                      windows["min_lat"], windows["max_lat"])
     if windows.limit(nested_loop_limit + 1).count() <= nested_loop_limit:
         return points.join(F.broadcast(windows), cond, "inner")
-    tile_x = F.floor(F.col(lon) / tile).cast("bigint")
-    tile_y = F.floor(F.col(lat) / tile).cast("bigint")
-    tiled_points = points.where(is_finite(lon, lat)).withColumn("_tx", tile_x).withColumn("_ty", tile_y)
-    tiled_windows = (windows
-                     .withColumn("_tx", F.explode(F.sequence(
-                         F.floor(F.col("min_lon") / tile).cast("bigint"),
-                         F.floor(F.col("max_lon") / tile).cast("bigint"))))
-                     .withColumn("_ty", F.explode(F.sequence(
-                         F.floor(F.col("min_lat") / tile).cast("bigint"),
-                         F.floor(F.col("max_lat") / tile).cast("bigint")))))
-    joined = tiled_points.join(tiled_windows, ["_tx", "_ty"])
+    tiled = tiled_windows(windows)
+    levels = [r["_level"] for r in tiled.select("_level").distinct().collect()]
+    places = [F.struct(F.lit(level).alias("_level"), _tiles(F.lit(level), F.col(lon)).alias("_tx"),
+                       _tiles(F.lit(level), F.col(lat)).alias("_ty")) for level in sorted(levels)]
+    if not places:
+        return points.join(windows, F.lit(False))
+    located = points.where(is_finite(lon, lat)).select("*", F.inline(F.array(*places)))
+    on = ["_level", "_tx", "_ty"]
+    if tiled.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        joined = located.join(F.broadcast(tiled), on)
+    else:
+        # By the rows' own values, so that a repeated task deals them out alike.
+        hashed = [name for name, kind in points.dtypes if "map<" not in kind]
+        share = F.pmod(F.xxhash64(*hashed), F.lit(TILE_SHARES))
+        joined = (located.withColumn("_share", share)
+                  .join(tiled.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(TILE_SHARES - 1)).cast("array<bigint>"))), [*on, "_share"]))
     return joined.where(in_window(F.col(lon), F.col(lat), F.col("min_lon"), F.col("max_lon"),
-                                  F.col("min_lat"), F.col("max_lat"))).drop("_tx", "_ty")
+                                  F.col("min_lat"), F.col("max_lat"))).drop(*on, "_share")
 
 
 def viewport_grid(points: DataFrame, viewports: DataFrame, lon: str = "longitude",
@@ -163,35 +191,69 @@ def spread(shaded: DataFrame, radius: int, width: int, height: int) -> DataFrame
     return inside.groupBy("px", "py").agg(F.max("shade").alias("shade"))
 
 
+def covering_radii(cells: DataFrame, reach: int, width: int, height: int) -> DataFrame:
+    """``px, py, radius``: the smallest radius at which spreading covers each cell, up to ``reach``.
+
+    The squared distance to the nearest occupied cell is found one axis after the other: first
+    within each row, then across rows.  A disc of radius ``r`` holds squared distances up to
+    ``(r + 0.5)²``.
+    """
+    steps = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
+    along = (cells.select("px", "py", steps.alias("step"))
+             .groupBy((F.col("px") + F.col("step")).alias("px"), "py").agg(F.min(F.col("step") * F.col("step")).alias("d"))
+             .where((F.col("px") >= 0) & (F.col("px") < width)))
+    across = (along.select("px", "py", "d", steps.alias("step"))
+              .groupBy("px", (F.col("py") + F.col("step")).alias("py"))
+              .agg(F.min(F.col("d") + F.col("step") * F.col("step")).alias("d"))
+              .where((F.col("py") >= 0) & (F.col("py") < height)))
+    radius = F.ceil(F.sqrt(F.col("d") + 0.25) - 0.5).cast("int")
+    return across.select("px", "py", radius.alias("radius")).where(F.col("radius") <= reach)
+
+
+def densities_by_radius(covered: DataFrame) -> dict[int, float]:
+    """The raster density at every radius of a :func:`covering_radii` table that adds cells.
+
+    Two neighbours both count from the larger of their radii on.  Each cell sends its radius to
+    its neighbours, so one shuffle of the bounded raster serves all radii.
+    """
+    own = F.struct(F.lit(0).alias("dx"), F.lit(0).alias("dy"))
+    around = F.array(own, *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOURS])
+    is_own = (F.col("dx") == 0) & (F.col("dy") == 0)
+    met = (covered.select("px", "py", "radius", F.inline(around))
+           .groupBy((F.col("px") + F.col("dx")).alias("px"), (F.col("py") + F.col("dy")).alias("py"))
+           .agg(F.max(F.when(is_own, F.col("radius"))).alias("own"),
+                F.collect_list(F.struct(F.col("radius").alias("other"), is_own.alias("itself"))).alias("met"))
+           .where(F.col("own").isNotNull()))
+    counts = (met.select("own", F.inline("met")).groupBy(F.greatest("own", "other").alias("radius"))
+              .agg(F.count_if("itself").alias("cells"), F.count_if(~F.col("itself")).alias("pairs")))
+    found, cells, pairs = {}, 0, 0
+    for row in counts.orderBy("radius").collect():
+        cells, pairs = cells + row["cells"], pairs + row["pairs"]
+        found[row["radius"]] = pairs / (8.0 * cells)
+    return found
+
+
 def raster_density(cells: DataFrame) -> float | None:
     """Mean over cells of the share of their 8 neighbours that are present."""
-    present = cells.select("px", "py")
-    neighbours = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOURS])
-    probes = present.select("px", "py", F.inline(neighbours)).select(
-        "px", "py", (F.col("px") + F.col("dx")).alias("qx"), (F.col("py") + F.col("dy")).alias("qy"))
-    hits = (probes.join(present.select(F.col("px").alias("qx"), F.col("py").alias("qy")), ["qx", "qy"])
-            .groupBy("px", "py").agg(F.count(F.lit(1)).alias("_h")))
-    row = (present.join(hits, ["px", "py"], "left")
-           .agg(F.count(F.lit(1)).alias("c"), F.sum(F.coalesce("_h", F.lit(0))).alias("h")).first())
-    if not row["c"]:
-        return None
-    return row["h"] / (8.0 * row["c"])
+    return densities_by_radius(cells.select("px", "py", F.lit(0).alias("radius"))).get(0)
 
 
 def adaptive_spread(shaded: DataFrame, threshold: float, max_radius: int,
                     width: int, height: int) -> DataFrame:
     """Spread at the smallest radius in ``0..max_radius`` whose raster density reaches ``threshold``.
 
-    Searches upward from 0; each try is one job over the bounded grid.
+    The radius is read from a map of the distances to the nearest occupied cell, and only the
+    chosen one is spread.  Most maps need a small radius, so the distances first reach one cell
+    and four times as far whenever no radius within reach is enough.
     Returns ``px, py, shade, radius``.
     """
-    chosen = max_radius
-    for r in range(0, max_radius + 1):
-        candidate = spread(shaded, r, width, height)
-        dens = raster_density(candidate)
-        if dens is not None and dens >= threshold:
-            chosen = r
-            break
+    reach, chosen = min(1, max_radius), None
+    while chosen is None:
+        found = densities_by_radius(covering_radii(shaded, reach, width, height))
+        enough = [r for r, dense in found.items() if dense >= threshold]
+        if enough or reach == max_radius or not found:
+            chosen = min(enough, default=max_radius)
+        reach = min(4 * reach, max_radius)
     return spread(shaded, chosen, width, height).withColumn("radius", F.lit(chosen))
 
 

@@ -41,7 +41,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoflux.functions.geo import EARTH_RADIUS_KM, haversine_km
+from geoflux.functions.geo import EARTH_RADIUS_KM, haversine_km, is_finite
+from geoflux.operators.candidates import cell_levels, geodesic_bounds, nearest_candidates, scaled_bounds
+from geoflux.operators.density import cell_index, extents
 from geoflux.operators.positions import number_rows
 from geoflux.operators.ranks import rows_at_ranks
 from geoflux.session import committed_children, run_dir, ship_package
@@ -161,29 +163,35 @@ def minibatch_schedule(spark: SparkSession, points: DataFrame, id_col: str,
 
 # Largest number of clusters whose state is inlined into expressions.
 MAX_CLUSTERS = 10_000
+# Up to this many clusters every point is compared with all; beyond it, with those near its cell.
+COMPARED_CLUSTERS = 256
+
+
+def _model(count: Column, sum_lon: Column, sum_lat: Column, sumsq_lon: Column, sumsq_lat: Column) -> list[Column]:
+    """Centre and floored variance per axis."""
+    c = count.cast("double")
+    mu_lon, mu_lat = sum_lon / c, sum_lat / c
+    return [mu_lon.alias("mu_lon"), mu_lat.alias("mu_lat"),
+            F.greatest(sumsq_lon / c - mu_lon * mu_lon, F.lit(VARIANCE_FLOOR)).alias("v_lon"),
+            F.greatest(sumsq_lat / c - mu_lat * mu_lat, F.lit(VARIANCE_FLOOR)).alias("v_lat")]
+
+
+def _rows_literal(rows: list) -> Column:
+    """Collected state rows as an array literal of ``label, mu_lon, mu_lat, v_lon, v_lat`` structs."""
+    return F.array(*[F.struct(F.lit(r["label"]).cast("int").alias("label"), *_model(*[F.lit(r[c]) for c in STATE_COLUMNS[1:]]))
+                     for r in rows])
 
 
 def state_literal(state: DataFrame) -> Column:
-    """The fitted state as an array literal of ``label, c, mu_lon, mu_lat, v_lon, v_lat`` structs.
+    """The fitted state as an array literal of ``label, mu_lon, mu_lat, v_lon, v_lat`` structs.
 
     The state has one row per cluster, a size fixed by the model (checked),
     so it travels inside the expression: labelling needs no join at all.
     """
-    rows = (state.select("label", "count", "sum_lon", "sum_lat", "sumsq_lon", "sumsq_lat")
-            .orderBy("label").limit(MAX_CLUSTERS + 1).collect())
+    rows = state.select(*STATE_COLUMNS).orderBy("label").limit(MAX_CLUSTERS + 1).collect()
     if len(rows) > MAX_CLUSTERS:
         raise ValueError(f"more than {MAX_CLUSTERS} clusters")
-    structs = []
-    for r in rows:
-        c = F.lit(float(r["count"]))
-        mu_lon = F.lit(r["sum_lon"]) / c
-        mu_lat = F.lit(r["sum_lat"]) / c
-        structs.append(F.struct(
-            F.lit(r["label"]).cast("int").alias("label"),
-            mu_lon.alias("mu_lon"), mu_lat.alias("mu_lat"),
-            F.greatest(F.lit(r["sumsq_lon"]) / c - mu_lon * mu_lon, F.lit(VARIANCE_FLOOR)).alias("v_lon"),
-            F.greatest(F.lit(r["sumsq_lat"]) / c - mu_lat * mu_lat, F.lit(VARIANCE_FLOOR)).alias("v_lat")))
-    return F.array(*structs)
+    return _rows_literal(rows)
 
 
 def scaled_distance(lon, lat, mu_lon, mu_lat, v_lon, v_lat) -> Column:
@@ -208,11 +216,11 @@ def _distance_fn(metric: str):
     raise ValueError(f"unknown metric {metric!r}")
 
 
-def _distance_pairs(state: DataFrame, metric: str, lon: str, lat: str) -> Column:
-    """Per point, the array of ``(d, label)`` for every cluster."""
+def _distance_pairs(clusters: Column, metric: str, lon: str, lat: str) -> Column:
+    """Per point, the array of ``(d, label)`` for every one of the ``clusters``."""
     dist = _distance_fn(metric)
     x, y = F.col(lon), F.col(lat)
-    return F.transform(state_literal(state), lambda c: F.struct(
+    return F.transform(clusters, lambda c: F.struct(
         dist(x, y, c["mu_lon"], c["mu_lat"], c["v_lon"], c["v_lat"]).alias("d"),
         c["label"].alias("label")))
 
@@ -225,24 +233,49 @@ def point_cluster_distances(points: DataFrame, state: DataFrame, id_col: str,
     One output row per point and cluster, generated from the inlined state;
     no join and no shuffle.
     """
-    pairs = _distance_pairs(state, metric, lon, lat)
+    pairs = _distance_pairs(state_literal(state), metric, lon, lat)
     return (points.select(id_col, F.inline(pairs))
             .select(id_col, "label", F.col("d").alias("distance")))
 
 
 def assign_nearest_cluster(points: DataFrame, state: DataFrame, metric: str = SCALED,
-                           lon: str = "longitude", lat: str = "latitude") -> DataFrame:
-    """Add ``label`` and ``distance`` of the nearest cluster to each point; no join, no shuffle.
+                           lon: str = "longitude", lat: str = "latitude",
+                           compared: int = COMPARED_CLUSTERS) -> DataFrame:
+    """Add ``label`` and ``distance`` of the nearest cluster to each point.
 
     Each point takes ``array_min`` over its ``(distance, label)`` pairs, so
     ties go to the lowest label.  A point with no finite distance gets null.
+    Up to ``compared`` clusters travel inside the expression, without join or
+    shuffle.  With more, each point looks up the few clusters that can be
+    nearest within its cell (see :mod:`geoflux.operators.candidates`).
     """
-    pairs = _distance_pairs(state, metric, lon, lat)
+    few = state.select(*STATE_COLUMNS).limit(compared + 1).collect()
+    if len(few) <= compared:
+        located, clusters = points, _rows_literal(few)
+    else:
+        located, clusters = _with_candidates(points, state, metric, lon, lat), F.col("_clusters")
+    pairs = _distance_pairs(clusters, metric, lon, lat)
     best = F.array_min(F.filter(pairs, lambda p: ~F.isnan(p["d"]) & (p["d"] < F.lit(float("inf")))))
-    return (points.withColumn("_best", best)
+    return (located.withColumn("_best", best)
             .withColumn("label", F.col("_best")["label"])
             .withColumn("distance", F.col("_best")["d"])
-            .drop("_best"))
+            .drop("_best", "_clusters"))
+
+
+def _with_candidates(points: DataFrame, state: DataFrame, metric: str, lon: str, lat: str) -> DataFrame:
+    """Add ``_clusters``, those that can be nearest to the point; null where a coordinate is not finite."""
+    finite = is_finite(lon, lat)
+    model = state.select(F.col("label").cast("int").alias("label"), *_model(*map(F.col, STATE_COLUMNS[1:])))
+    extent = extents(points.where(finite), (), lon, lat).first()
+    if extent["x0"] is None:
+        # No point can be labelled; an empty list of clusters gives them all null.
+        return points.withColumn("_clusters", F.filter(_rows_literal(state.limit(1).collect()), lambda c: F.lit(False)))
+    levels = cell_levels(state.count())
+    cells = nearest_candidates(model, extent, levels, scaled_bounds if metric == SCALED else geodesic_bounds)
+    at = [F.when(finite, cell_index(value, F.lit(low), F.lit(high), F.lit(4 ** levels)))
+          for value, low, high in ((lon, extent["x0"], extent["x1"]), (lat, extent["y0"], extent["y1"]))]
+    found = cells.select(F.col("px").alias("_px"), F.col("py").alias("_py"), F.col("clusters").alias("_clusters"))
+    return points.withColumns({"_px": at[0], "_py": at[1]}).join(found, ["_px", "_py"], "left").drop("_px", "_py")
 
 
 # ---------------------------------------------------------------- state algebra

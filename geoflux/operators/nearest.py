@@ -31,7 +31,7 @@ BROADCAST_LEVELS = 3
 SLACK = 1e-13
 
 
-def _written(rows: DataFrame, name: str) -> DataFrame:
+def written(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to the shared folder and read back, so that each level starts from a plain table."""
     path = run_dir(rows.sparkSession, name)
     rows.write.parquet(path)
@@ -60,7 +60,7 @@ def _above(cell: str, levels: int) -> Column:
 def cell_tree(places: DataFrame, levels: int) -> list[DataFrame]:
     """``parent, child`` and the box around the places of each child, for every level from the top."""
     bounds = [(f"{side}_{axis}", fn) for axis in AXES for side, fn in (("min", F.min), ("max", F.max))]
-    smallest = _written(places.groupBy(_cell(levels).alias("cell")).agg(*[fn(name[-1]).alias(name) for name, fn in bounds]), "cells")
+    smallest = written(places.groupBy(_cell(levels).alias("cell")).agg(*[fn(name[-1]).alias(name) for name, fn in bounds]), "cells")
     return [smallest.groupBy(_above("cell", levels - level).alias("child")).agg(*[fn(name).alias(name) for name, fn in bounds])
             .withColumn("parent", _above("child", 1)) for level in range(1, levels + 1)]
 
@@ -73,7 +73,7 @@ def nearest_place(positions: DataFrame, places: DataFrame, key: str, place_key:
     taken.  Latitudes lie within 90 degrees and longitudes within 180.  Without places there are no rows.
     """
     once = places.groupBy(lat, lon).agg(F.min_by(F.struct(*places.columns), place_key).alias("place"))
-    located = _written(with_sphere_point(once, lat, lon), "places")
+    located = written(with_sphere_point(once, lat, lon), "places")
     levels = min(MAX_LEVELS, 2 + math.ceil(math.log(located.count() + 1, 16)))
     # All start in the one cell that holds everything.
     open_cells = with_sphere_point(positions.select(key, lat, lon), lat, lon).withColumn("cell", F.lit(0).cast("long"))
@@ -86,7 +86,7 @@ def nearest_place(positions: DataFrame, places: DataFrame, key: str, place_key:
             *own, F.col("child").alias("cell"), least.alias("least"), most.alias("most"))
         nearest = F.min("most").over(Window.partitionBy(key))
         kept = opened.withColumn("nearest", nearest).where(F.col("least") <= F.col("nearest") + SLACK)
-        open_cells = _written(kept.select(*own, "cell"), "open-cells")
+        open_cells = written(kept.select(*own, "cell"), "open-cells")
     candidates = located.select(_cell(levels).alias("cell"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"), "place")
     km = haversine_km(lat, lon, "_lat", "_lon")
     # The distance is computed once per pair; the aggregate below reads it several times.

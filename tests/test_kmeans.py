@@ -7,6 +7,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -246,6 +247,31 @@ def test_zero_variance_is_floored(spark):
     assert got[2][0] == 0 and math.isclose(got[2][1], 1e-7 / math.sqrt(1e-12), rel_tol=1e-6)
 
 
+@pytest.mark.parametrize("metric, clusters", [(kmeans.SCALED, 20_000), (kmeans.GEODESIC, 3_000)])
+def test_many_clusters_match_brute_force(spark, metric, clusters):
+    """Clusters of very different widths, some of them twins; points anywhere, without coordinates and at the edges."""
+    rng = np.random.default_rng(3)
+    count = rng.integers(2, 50, clusters)
+    lon, lat = rng.uniform(-180, 180, clusters), rng.uniform(-90, 90, clusters)
+    spread = 10.0 ** rng.uniform(-3, 1, (2, clusters))
+    rows = np.column_stack([lon * count, lat * count, (spread[0] + lon ** 2) * count, (spread[1] + lat ** 2) * count])
+    rows[1::50], count[1::50] = rows[::50], count[::50]
+    state = _state(spark, [(i, int(count[i]), *map(float, rows[i])) for i in range(clusters)])
+    points = [(float(x), float(y)) for x, y in zip(rng.uniform(-180, 180, 400), rng.uniform(-90, 90, 400))]
+    points += [(180.0, 90.0), (-180.0, -90.0), (float(lon[0]), float(lat[0])), (0.0, 0.0)]
+    odd = [(None, 1.0), (float("nan"), 1.0), (1.0, float("inf"))]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(points + odd)], "id int, longitude double, latitude double")
+    got = {r["id"]: (r["label"], r["distance"]) for r in kmeans.assign_nearest_cluster(table, state, metric).collect()}
+    x, y = np.array(points).T
+    distances = kmeans._distances_np(x, y, count.astype(float), *rows.T, metric)
+    assert len(got) == len(points) + len(odd) and all(got[len(points) + i] == (None, None) for i in range(len(odd)))
+    for i, row in enumerate(distances):
+        label, distance = got[i]
+        assert math.isclose(distance, row.min(), rel_tol=1e-9) and math.isclose(row[label], row.min(), rel_tol=1e-9)
+        assert label % 50 != 1, "of twins the lower label is taken"
+    assert kmeans.assign_nearest_cluster(table.where("id >= 404"), state, metric).where("label IS NOT NULL").count() == 0
+
+
 def test_fit_resumes_after_stopping_during_preparation(spark, scratch):
     pts = _clustered_points(1500, seed=21)
     df = spark.createDataFrame(pts, "sample_id bigint, longitude double, latitude double")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,6 +163,18 @@ def test_spread_and_density_match_brute_force(spark):
     assert chosen == next((r for r, d in enumerate(dens) if d >= 0.9), 3)
 
 
+def test_one_distance_map_gives_every_radius(spark):
+    rng = random.Random(9)
+    cells = {(rng.randrange(40), rng.randrange(30)): rng.random() for _ in range(25)}
+    shaded = spark.createDataFrame([(x, y, s) for (x, y), s in cells.items()], "px int, py int, shade double")
+    found = density.densities_by_radius(density.covering_radii(shaded, 9, 40, 30))
+    assert found == {r: pytest.approx(_brute_density(_brute_spread(cells, r, 40, 30))) for r in range(10)}
+    for threshold in (0.0, 0.5, 0.9, 0.95, 1.1):
+        chosen = density.adaptive_spread(shaded, threshold, 9, 40, 30).first()["radius"]
+        assert chosen == next((r for r in range(10) if found[r] >= threshold), 9)
+    assert density.adaptive_spread(shaded.limit(0), 0.5, 9, 40, 30).count() == 0
+
+
 def test_viewport_cells_inclusive_bounds_and_flat_window(spark):
     pts = spark.createDataFrame([(1, -100.0, 40.0), (2, -90.0, 40.0), (3, -95.0, 40.1), (4, -100.1, 40.0)],
                                 "id int, longitude double, latitude double")
@@ -207,7 +220,6 @@ def test_number_rows_is_dense_and_ordered(spark, scratch):
 
 
 def test_tiled_window_join_equals_nested_loop(spark):
-    import random
     rng = random.Random(5)
     pts = spark.createDataFrame(
         [(i, rng.uniform(-130, -60), rng.uniform(20, 55)) for i in range(3000)]
@@ -221,6 +233,22 @@ def test_tiled_window_join_equals_nested_loop(spark):
     nested = {(r["id"], r["viewport_id"]) for r in density.window_join(pts, vp, nested_loop_limit=1000).collect()}
     assert tiled == nested and len(tiled) > 3000
     assert (5000, 1000) in tiled and (5001, 1000) in tiled and (5002, 1001) in tiled and (5003, 1002) in tiled
+    shared = density.window_join(pts, vp, nested_loop_limit=10, broadcast_limit=10)
+    assert sorted((r["id"], r["viewport_id"]) for r in shared.collect()) == sorted(nested)
+
+
+def test_windows_of_any_size_touch_few_tiles(spark):
+    inf, nan = float("inf"), float("nan")
+    wins = [(1, -180.0, 180.0, -90.0, 90.0), (2, 0.0, 1e-9, 0.0, 0.0), (3, -inf, inf, -inf, inf), (4, 5.0, 4.0, 0.0, 1.0),
+            (5, -1e6, 1e6, 0.0, 1.0), (6, 0.9, 1.1, -0.1, 0.1), (7, None, 1.0, 0.0, 1.0), (8, nan, nan, 0.0, 1.0)]
+    vp = spark.createDataFrame(wins, "viewport_id int, min_lon double, max_lon double, min_lat double, max_lat double")
+    tiles = {r["viewport_id"]: r["count"] for r in density.tiled_windows(vp).groupBy("viewport_id").count().collect()}
+    assert max(tiles.values()) <= 9 and set(tiles) == {1, 2, 3, 5, 6, 8}
+    pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 500.0, 0.5), (3, 1.0, 0.05), (4, nan, 0.0), (5, None, 0.0)],
+                                "id int, longitude double, latitude double")
+    found = {(r["id"], r["viewport_id"]) for r in density.window_join(pts, vp, nested_loop_limit=1).collect()}
+    assert found == {(1, 1), (1, 2), (1, 3), (1, 5), (2, 3), (2, 5), (3, 1), (3, 3), (3, 5), (3, 6)}
+    assert density.window_join(pts, vp.where("viewport_id IN (4, 7)"), nested_loop_limit=1).count() == 0
 
 
 def test_row_count_and_extent_use_finite_values(spark):
