@@ -45,7 +45,7 @@ from geoflux.functions.geo import EARTH_RADIUS_KM, haversine_km, is_finite
 from geoflux.operators.candidates import cell_levels, geodesic_bounds, nearest_candidates, scaled_bounds
 from geoflux.operators.density import cell_index, extents
 from geoflux.operators.positions import number_rows
-from geoflux.operators.ranks import rows_at_ranks
+from geoflux.operators.ranks import rank_index, rows_at_ranks
 from geoflux.session import committed_children, run_dir, ship_package
 
 # Parameters of the clustering as the project runs it.
@@ -462,8 +462,9 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
         (F.col(group_col).cast("string") if group_col else F.lit("")).alias("_g"),
         F.col(id_col).alias("_id"), F.col(lon).alias("longitude"), F.col(lat).alias("latitude")))
     total = F.ceil(F.floor(F.col("_n") / 2) / F.lit(stride)).cast("int")
-    meta = _kept(spark, f"{work}/meta", lambda: pts.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-                 .select("_g", "_n", total.alias("_total")))
+    meta = _kept(spark, f"{work}/meta", lambda: pts.groupBy("_g").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_id_lo"), F.max("_id").alias("_id_hi"))
+        .withColumn("_total", total))
     if not committed_children(spark, state_path):
         if group_col:
             sample = grouped_seeded_sample(pts, "_g", "_id", k, seed)
@@ -490,7 +491,8 @@ def fit(spark: SparkSession, points: DataFrame, id_col: str, group_col: str | No
         if not listed:
             break
         if len(listed) <= ACTIVE_GROUPS_LISTED and chunks <= RANK_SELECTED_CHUNKS:
-            chunk = _chunk_rows_by_rank(spark, pts, meta, listed, chunk_steps, lanes, stride, take)
+            index = _kept(spark, f"{work}/ranks", lambda: rank_index(pts, meta))
+            chunk = _chunk_rows_by_rank(spark, pts, meta, index, listed, chunk_steps, lanes, stride, take)
         else:
             chunk = _chunk_rows_from_schedule(spark, pts, work, starts, chunk_steps,
                                               lanes, stride, take)
@@ -624,7 +626,7 @@ def fit_summary(state: DataFrame, group_col: str | None = None) -> DataFrame:
         *g, *FIT_COLUMNS)
 
 
-def _chunk_rows_by_rank(spark, pts, meta, listed, chunk_steps, lanes, stride, take):
+def _chunk_rows_by_rank(spark, pts, meta, index, listed, chunk_steps, lanes, stride, take):
     """The batch rows of the next chunk of each listed group, found by rank (no full sort)."""
     froms = {r["_g"]: r["_from"] for r in listed}
     sizes = {r["_g"]: (r["_n"], r["_total"]) for r in
@@ -643,7 +645,7 @@ def _chunk_rows_by_rank(spark, pts, meta, listed, chunk_steps, lanes, stride, ta
                 ranges.append((g, lo, hi))
     # One row per listed group, so both small tables are bounded by the listing.
     listed_sizes = spark.createDataFrame([(g, n) for g, (n, _) in sizes.items()], "_g string, n bigint")
-    found = rows_at_ranks(spark, pts, ranges).join(F.broadcast(listed_sizes), "_g")
+    found = rows_at_ranks(spark, pts, ranges, index=index).join(F.broadcast(listed_sizes), "_g")
     sched = found.select("*", *schedule_columns(lanes, stride, take))
     bounds = F.broadcast(spark.createDataFrame(list(froms.items()), "_g string, _from int"))
     return (sched.join(bounds, "_g")
