@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoflux.functions.geo import evaluate_once, is_finite
-from geoflux.operators import cleaning, density, kmeans, nearest, tracks
+from geoflux.operators import activity, cleaning, density, kmeans, nearest, stays, tracks
 from geoflux.operators.profile import extent_columns, padded_bounds
 from geoflux.session import run_dir
-from geoflux.sources.device_status import parse_status_lines
+from geoflux.sources.device_status import parse_other_delimiters, parse_status_lines
 from geoflux.sources.places import parse_place_lines
 from geoflux.sources.tables import read_table
 
@@ -23,6 +23,8 @@ STATUS_LINES = "status_lines"
 VIEWPORTS = "viewports"
 PLACE_LINES = "place_lines"
 
+DAY_MICROS = 86_400_000_000
+
 
 def parsed_status(spark: SparkSession, folder: str,
                   keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -68,6 +70,21 @@ def device_status_rejects(spark: SparkSession, folder: str, out_path: str | None
     return spark.read.parquet(path)
 
 
+def device_status_recover(spark: SparkSession, folder: str, out_path: str | None = None,
+                          mode: str = "errorifexists") -> DataFrame:
+    """Fixes that the cleaning loses because their lines separate the fields by ``|`` or ``/``.
+
+    They are judged by the same rules and written in the layout of the cleaned files, so both can be
+    read together.  That layout has no quotes, so commas inside a field are written there as spaces.
+    The returned rows keep the exact text.
+    """
+    lost = cleaning.device_rejects(parsed_status(spark, folder, keep=("line_id", "line"))).select("line_id", "line")
+    found = cleaning.clean_device_status(parse_other_delimiters(lost), keep=("line_id", "delimiter"))
+    plain = found.withColumns({c: F.translate(c, ",", " ") for c in ("date", "manufacturer", "model")})
+    cleaning.write_clean_csv(plain, out_path or run_dir(spark, "device_status_recover"), mode=mode)
+    return found
+
+
 def device_status_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per log file: lines, kept, dropped per reason, first and last arrival."""
     parsed = parsed_status(spark, folder, keep=("file_name", "received_at"))
@@ -192,3 +209,20 @@ def device_fix_speeds(spark: SparkSession, folder: str, max_kmh: float = 1000.0)
     """Speed of each device since its previous fix; faster moves than ``max_kmh`` are bad fixes."""
     speeds = tracks.fix_speeds(_timed_fixes(spark, folder), "device_id", max_kmh)
     return speeds.select("device_id", "line_id", F.timestamp_micros("ts").alias("fixed_at"), "km", "seconds", "kmh", "bad_fix")
+
+
+def device_stays(spark: SparkSession, folder: str, radius_km: float = 5.0, min_minutes: float = 60) -> DataFrame:
+    """Where each device remained within ``radius_km`` of its first fix there for at least ``min_minutes``."""
+    long_enough = F.col("last_ts") - F.col("first_ts") >= F.lit(int(min_minutes * 60_000_000))
+    return stays.visits(_timed_fixes(spark, folder), radius_km).where(long_enough).select(
+        F.col("device").alias("device_id"), F.col("first_id").alias("first_line_id"), F.timestamp_micros("first_ts").alias("arrived_at"),
+        F.timestamp_micros("last_ts").alias("left_at"), "fixes", "latitude", "longitude")
+
+
+def manufacturer_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per manufacturer and day: devices with a fix on that day, and in the 7 and 28 days up to it."""
+    fixes = timed_fixes(parsed_status(spark, folder), keep=("manufacturer",))
+    day = F.expr(f"(ts - pmod(ts, {DAY_MICROS})) div {DAY_MICROS}").cast("int")
+    found = activity.active_members(fixes.select("manufacturer", "device_id", day.alias("day")), "manufacturer", "device_id",
+                                    (1, 7, 28), "devices")
+    return found.withColumn("day", F.date_from_unix_date("day"))

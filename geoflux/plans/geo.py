@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoflux.functions.geo import haversine_km, is_finite, km_to_miles, parse_decimal
-from geoflux.operators import density, kmeans
+from geoflux.operators import density, hotspots, kmeans
 from geoflux.operators.profile import padded_bounds, point_profile
 from geoflux.session import run_dir
 from geoflux.sources import files, history
@@ -230,6 +230,12 @@ def kmeans_choose_k(spark: SparkSession, folder: str, sizes: tuple[int, ...] = (
     return fits.join(found, "k").select("k", "steps", "stop_reason", "used_labels", "mean_km")
 
 
+def geo_hotspots(spark: SparkSession, folder: str, radius_km: float = 5.0, min_points: int = 10) -> DataFrame:
+    """Every sample on the globe with its dense area, or none where too few others are near."""
+    on_globe = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    return hotspots.hotspots(geo_points(spark, folder).where(on_globe), "sample_id", radius_km, min_points)
+
+
 def density_grid_geo(spark: SparkSession, folder: str) -> DataFrame:
     """Point counts per occupied cell of a 500×500 grid over the samples' extent."""
     return density.density_grid(geo_points(spark, folder), 500, 500)

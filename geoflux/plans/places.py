@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoflux.operators import density
+from geoflux.operators import density, tiles
 from geoflux.session import run_dir
 from geoflux.sources import files, places
 from geoflux.sources.tables import read_table
@@ -64,3 +64,12 @@ def density_map_viewports(spark: SparkSession, folder: str) -> DataFrame:
     vp = read_table(spark, folder, VIEWPORTS)
     return density.viewport_grid(place_links_parse(spark, folder), vp).select(
         "viewport_id", "px", "py", "n", "shade")
+
+
+def place_map_tiles(spark: SparkSession, folder: str, out_path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """The zoomable map of the linked places, written so that :func:`tiles.read_tile` reads a single tile."""
+    on_globe = F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
+    found = tiles.map_tiles(place_links_parse(spark, folder).where(on_globe))
+    path = out_path or run_dir(spark, "place_map_tiles")
+    tiles.write_tiles(found, path, mode)
+    return tiles.read_tiles(spark, path)

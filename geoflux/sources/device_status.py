@@ -8,7 +8,7 @@ decimal number becomes null instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -22,6 +22,9 @@ DEVICE_STATUS_SCHEMA = StructType(
     + [StructField(name, DoubleType(), True) for name in COORD_FIELDS]
 )
 
+# A date written with slashes at the start of a line, also right after a quote.
+LEADING_SLASH_DATE = r'^"?[0-9]{4}/[0-9]{2}/[0-9]{2}'
+
 
 def parse_status_lines(lines: DataFrame, line_col: str = "line", delimiter: str = ",",
                        keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -30,7 +33,11 @@ def parse_status_lines(lines: DataFrame, line_col: str = "line", delimiter: str
     ``keep`` names input columns carried through in front of the fields.
     The split runs once per row; every field is a lookup into that array.
     """
-    parts = F.split(F.col(line_col), _literal_regex(delimiter), -1)
+    return typed_records(lines, F.split(F.col(line_col), _literal_regex(delimiter), -1), keep)
+
+
+def typed_records(lines: DataFrame, parts: Column, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The typed 14-field record of lines already split into the array ``parts``."""
     fields = []
     for i, field in enumerate(DEVICE_STATUS_SCHEMA.fields):
         raw = F.nullif(F.get(F.col("_parts"), i), F.lit(""))
@@ -39,6 +46,23 @@ def parse_status_lines(lines: DataFrame, line_col: str = "line", delimiter: str
     return lines.select(*keep, parts.alias("_parts")).select(*keep, evaluate_once(*fields))
 
 
+def parse_other_delimiters(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """Typed records of the lines with at least 14 fields between ``|``, or else between ``/``.
+
+    ``delimiter`` says which.  The slashes of a leading date do not delimit, and commas are
+    ordinary text.  All other lines are left out.
+    """
+    line, least = F.col("line"), len(DEVICE_STATUS_SCHEMA)
+    by_bar = F.split(line, _literal_regex("|"), -1)
+    date = F.regexp_extract(line, LEADING_SLASH_DATE, 0)
+    rest = F.split(F.substr(line, F.length(date) + 1), "/", -1)
+    by_slash = F.concat(F.array(F.concat(date, F.get(rest, 0))), F.slice(rest, 2, F.size(rest)))
+    barred = F.size(by_bar) >= least
+    split = lines.select(evaluate_once(*map(F.col, keep), F.when(barred, "|").otherwise("/").alias("delimiter"),
+                                       F.when(barred, by_bar).otherwise(by_slash).alias("_fields")))
+    return typed_records(split.where(F.size("_fields") >= least), F.col("_fields"), (*keep, "delimiter"))
+
+
 def read_status_files(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
     """Read device-status log files (one record per line) with the declared schema."""
     raw = spark.read.text(path).withColumnRenamed("value", "line")
