@@ -27,8 +27,8 @@ from geoflux.operators.nearest import AXES, with_sphere_point, written
 AXIS_BITS = 21
 # Covers rounding of distances on the unit sphere.
 SLACK = 1e-12
-# Shares into which the points of a cube are split where thin cubes are compared with it.
-CUBE_SHARES = 16
+# Places of a cube that one task compares with the points around it; a cube with more is split into shares.
+SHARE_PLACES = 100_000
 
 
 def _packed(parts: list[Column]) -> Column:
@@ -47,22 +47,22 @@ def _above(cube: str, levels: int) -> Column:
 
 
 def _cubes_around(cubes: DataFrame) -> DataFrame:
-    """``cube, near`` for all pairs of occupied cubes whose points can be near each other, each cube with itself too."""
+    """``cube, near`` and the ``shares`` of ``near`` for all pairs of occupied cubes whose points can be near each other, each cube with itself too."""
     steps = [(a << 2 * AXIS_BITS) + (b << AXIS_BITS) + c for a, b, c in itertools.product(range(-2, 3), repeat=3)]
     around = cubes.select("cube", F.explode(F.array(*[F.lit(step).cast("long") for step in steps])).alias("_step"))
     return (around.select("cube", (F.col("cube") + F.col("_step")).alias("near"))
-            .join(cubes.select(F.col("cube").alias("near")), "near").select("cube", "near"))
+            .join(cubes.select(F.col("cube").alias("near"), "shares"), "near").select("cube", "near", "shares"))
 
 
 def _near_pairs(some: DataFrame, around: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
     """``id, km`` and ``other`` (a row of ``others``) for each row of ``some`` and those within the radius.
 
-    A cube may hold a large share of ``others``, so its rows are dealt out to several tasks.
+    A cube may hold a large part of ``others``, so its rows are dealt out in shares.
     """
-    shares = F.explode(F.sequence(F.lit(0), F.lit(CUBE_SHARES - 1))).alias("_share")
-    asking = some.select("id", "latitude", "longitude", "cube").join(around, "cube").select(
+    shares = F.explode(F.sequence(F.lit(0).cast("long"), F.col("around.shares") - 1)).alias("_share")
+    asking = some.select("id", "latitude", "longitude", "cube").join(around.alias("around"), "cube").select(
         "id", "latitude", "longitude", F.col("near").alias("cube"), shares)
-    held = others.select("cube", F.pmod(F.xxhash64("id"), F.lit(CUBE_SHARES)).cast("int").alias("_share"),
+    held = others.select("cube", F.pmod(F.xxhash64("id"), F.col("shares")).alias("_share"),
                          F.struct(*others.columns).alias("other"))
     km = haversine_km("latitude", "longitude", "other.latitude", "other.longitude")
     return asking.join(held, ["cube", "_share"]).select("id", km.alias("km"), "other").where(F.col("km") <= radius_km)
@@ -122,12 +122,13 @@ def hotspots(points: DataFrame, key: str, radius_km: float, min_points: int) ->
     # Readings at the very same place become one row.
     places = points.groupBy("latitude", "longitude").agg(F.min(key).alias("id"), F.count(F.lit(1)).alias("n"))
     places = written(with_sphere_point(places).withColumn("cube", _cube(side, 0)), "hotspot-places")
-    cubes = written(places.groupBy("cube").agg(F.sum("n").alias("total")), "hotspot-cubes")
+    cubes = written(places.groupBy("cube").agg(F.sum("n").alias("total"), F.floor(1 + F.count(F.lit(1)) / SHARE_PLACES).alias("shares")),
+                    "hotspot-cubes")
     around = written(_cubes_around(cubes), "hotspot-cubes-around")
 
-    thin = places.join(cubes.where(F.col("total") < min_points), "cube", "left_semi")
-    full = places.join(cubes.where(F.col("total") >= min_points), "cube", "left_semi")
-    counted = _near_pairs(thin, around, places.select("id", "cube", "latitude", "longitude", "n"), radius_km)
+    places = written(places.join(cubes, "cube"), "hotspot-places")
+    thin, full = places.where(F.col("total") < min_points), places.where(F.col("total") >= min_points)
+    counted = _near_pairs(thin, around, places.select("id", "cube", "shares", "latitude", "longitude", "n"), radius_km)
     enough = counted.groupBy("id").agg(F.sum("other.n").alias("near")).where(F.col("near") >= min_points)
     core = written(full.unionByName(thin.join(enough, "id", "left_semi").select(*full.columns)), "hotspot-core")
 
@@ -138,7 +139,7 @@ def hotspots(points: DataFrame, key: str, radius_km: float, min_points: int) ->
     named = written(rooted.join(names, "root").select("cube", "hotspot_id"), "hotspot-names")
 
     edge = thin.join(core, "id", "left_anti")
-    nearest = (_near_pairs(edge, around, core.select("id", "cube", "latitude", "longitude"), radius_km)
+    nearest = (_near_pairs(edge, around, core.select("id", "cube", "shares", "latitude", "longitude"), radius_km)
                .groupBy("id").agg(F.min(F.struct("km", "other.id", "other.cube")).alias("to")).select("id", F.col("to.cube").alias("cube")))
     member = (core.select("id", "cube", F.lit(True).alias("is_core")).unionByName(nearest.withColumn("is_core", F.lit(False)))
               .join(named, "cube").select("id", "hotspot_id", "is_core"))

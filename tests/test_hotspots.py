@@ -36,8 +36,9 @@ def check(spark, points: dict, radius: float, least: int) -> dict:
     return found
 
 
-def test_areas_everywhere(spark):
+def test_areas_everywhere(spark, monkeypatch):
     """Clusters across the 180th meridian and over a pole, a long chain, repeated places and noise."""
+    monkeypatch.setattr("geoflux.operators.hotspots.SHARE_PLACES", 7)  # so that cubes are split into shares
     rng = random.Random(8)
     def around(lat, lon, spread, count):
         return [(max(-90, min(90, lat + rng.gauss(0, spread))), (lon + rng.gauss(0, spread) + 180) % 360 - 180) for _ in range(count)]
