@@ -40,18 +40,30 @@ def _cube(side: float, level: int) -> Column:
     return _packed([F.floor((F.col(axis) + 1) / side * 4 ** level) + 2 * 4 ** level for axis in AXES])
 
 
+def _places(cube: str) -> list[Column]:
+    """The place of a cube on each axis."""
+    mask = F.lit((1 << AXIS_BITS) - 1)
+    return [F.shiftright(cube, shift * AXIS_BITS).bitwiseAND(mask) for shift in (2, 1, 0)]
+
+
 def _above(cube: str, levels: int) -> Column:
     """The cube that holds ``cube`` so many levels above."""
-    mask = F.lit((1 << AXIS_BITS) - 1)
-    return _packed([F.shiftright(F.shiftright(cube, shift * AXIS_BITS).bitwiseAND(mask), 2 * levels) for shift in (2, 1, 0)])
+    return _packed([F.shiftright(place, 2 * levels) for place in _places(cube)])
 
 
 def _cubes_around(cubes: DataFrame) -> DataFrame:
-    """``cube, near`` and the ``shares`` of ``near`` for all pairs of occupied cubes whose points can be near each other, each cube with itself too."""
-    steps = [(a << 2 * AXIS_BITS) + (b << AXIS_BITS) + c for a, b, c in itertools.product(range(-2, 3), repeat=3)]
-    around = cubes.select("cube", F.explode(F.array(*[F.lit(step).cast("long") for step in steps])).alias("_step"))
-    return (around.select("cube", (F.col("cube") + F.col("_step")).alias("near"))
-            .join(cubes.select(F.col("cube").alias("near"), "shares"), "near").select("cube", "near", "shares"))
+    """``cube, near`` and the ``shares`` of ``near`` for all pairs of occupied cubes whose points can be near each other, each cube with itself too.
+
+    Near cubes are at most two steps away on each axis.  They lie in the eight cubes one level
+    above that hold the corners of this area, so a cube is looked up eight times, not once per step.
+    """
+    corners = [(a << 2 * AXIS_BITS) + (b << AXIS_BITS) + c for a, b, c in itertools.product((-2, 2), repeat=3)]
+    asking = (cubes.select("cube", F.explode(F.array(*[F.col("cube") + F.lit(corner).cast("long") for corner in corners])).alias("_corner"))
+              .select("cube", _above("_corner", 1).alias("_above")))
+    held = cubes.select(F.col("cube").alias("near"), "shares", _above("cube", 1).alias("_above"))
+    close = [F.abs(a - b) <= 2 for a, b in zip(_places("cube"), _places("near"))]
+    # Spark takes the looked-up rows for as few as the cubes and would broadcast them.
+    return asking.hint("merge").join(held, "_above").where(close[0] & close[1] & close[2]).select("cube", "near", "shares")
 
 
 def _near_pairs(some: DataFrame, around: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:

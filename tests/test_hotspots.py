@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from geoflux.operators.hotspots import hotspots
+from geoflux.operators.hotspots import AXIS_BITS, _cubes_around, hotspots
 from geoflux.operators.links import connected
 from tests.test_nearest import km
 
@@ -73,3 +73,14 @@ def test_a_long_chain_is_one_group(spark):
     links = spark.createDataFrame(list(zip(nodes, nodes[1:])) + [(500, 501), (7, 7)], "node long, other long")
     found = {r.node: r.root for r in connected(links).collect()}
     assert found == {**dict.fromkeys(range(1, 300), 0), 501: 500}
+
+
+def test_cubes_around(spark):
+    """All pairs at most two steps apart on each axis.  What is looked up is many times the cubes, so it is never broadcast."""
+    rng = random.Random(4)
+    places = {tuple(rng.randrange(2, 14) for _ in range(3)) for _ in range(200)}
+    packed = {(a << 2 * AXIS_BITS) + (b << AXIS_BITS) + c: (a, b, c) for a, b, c in places}
+    around = _cubes_around(spark.createDataFrame([(cube, cube % 5) for cube in packed], "cube long, shares long"))
+    expected = [(p, q, q % 5) for p in packed for q in packed if all(abs(a - b) <= 2 for a, b in zip(packed[p], packed[q]))]
+    assert sorted(tuple(row) for row in around.collect()) == sorted(expected)
+    assert "Broadcast" not in around._jdf.queryExecution().executedPlan().toString()
