@@ -13,9 +13,11 @@ element, so they are spent where equal segments are not enough.  A set with too
 few such segments adds its smallest elements as keys.
 
 Candidates are compared by their whole sets.  Equal sets count as one node.  A node also
-has a sketch: for each of 1024 groups of hash values, whether it holds an odd number
+has a sketch: for each of 1024 or more groups of hash values, whether it holds an odd number
 of them.  Two sets differ in at least as many elements as their sketches have different
-bits, so pairs that cannot be similar drop out before any whole set is moved.
+bits, so pairs that cannot be similar drop out before any whole set is made or moved.  There
+are at least as many groups as elements, since long sets would differ in too few bits otherwise.
+A sketch of more groups is folded to the length of a shorter one.
 Every pair of nodes with a common key is compared once.  Where a key has few nodes they
 are compared as pairs.  Where it has many they are compared in blocks, which return each
 node's number of links and one node that it is connected to, never the pairs; a pair
@@ -41,7 +43,7 @@ WORDS = 5
 PERCENT = 80
 # Most nodes of a key that are compared as pairs.
 PAIRED_NODES = 20
-# 64-bit words of a sketch.
+# 64-bit words of the shortest sketch; longer ones have twice, four times, ... as many.
 SKETCH_WORDS = 16
 # Nodes of one key in a block, and elements that are compared at once.
 BLOCK_NODES = 500
@@ -109,8 +111,11 @@ def keys(elements: np.ndarray, bands: SizeBands) -> np.ndarray:
 
 def sketch(elements: np.ndarray) -> np.ndarray:
     """One bit per group of hash values: whether the set holds an odd number of them."""
-    groups = (elements & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64)
-    return np.packbits(np.bincount(groups, minlength=64 * SKETCH_WORDS).astype(np.uint8) & 1).view(np.int64)
+    groups = 64 * SKETCH_WORDS
+    while groups < len(elements):
+        groups *= 2
+    held = np.bincount((elements & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    return np.packbits(held.astype(np.uint8) & 1).view(np.int64)
 
 
 def _row() -> Column:
@@ -130,12 +135,10 @@ def with_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
             sets = list(shingle_sets(texts, width))
             nodes = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in sets]
             found = [keys(s, bands).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
-            offsets = pa.array(np.cumsum([0] + [len(k) for k in found]), pa.int32())
+            lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(k) for k in each]), pa.int32()), pa.array(np.concatenate(each)))
+                     for each in (found, [sketch(s) for s in sets])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, own), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found))),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * SKETCH_WORDS, pa.int32()),
-                                          pa.array(np.concatenate([sketch(s) for s in sets])))], schema=schema)
+                [pa.array(ids, own), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), *lists], schema=schema)
 
     return (docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), _row()).alias("own"), F.col("text").cast("binary"))
             .mapInArrow(run, "own struct<doc_id: long, row: long>, n_shingles long, node long, keys array<long>, sketch array<long>")
@@ -156,20 +159,33 @@ def with_elements(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("node", F.col("text").cast("binary")).mapInArrow(run, "node long, elements array<long>")
 
 
+def _folded(sketch: str, words: Column) -> Column:
+    """The sketch with so many words: each is odd where an odd number of the longer sketch's words are."""
+    step = F.transform(F.sequence(F.lit(0), words - 1), lambda k: F.aggregate(
+        F.sequence(k, F.size(sketch) - 1, words), F.lit(0).cast("long"), lambda bits, i: bits.bitwiseXOR(F.get(sketch, i))))
+    return F.when(F.size(sketch) == words, F.col(sketch)).otherwise(step)
+
+
+def _differing_bits(x: str, y: str) -> Column:
+    """In how many bits two sketches differ, at the length of the shorter one."""
+    words = F.least(F.size(x), F.size(y))
+    short = sum((F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k])) for k in range(SKETCH_WORDS)), F.lit(0))
+    differ = F.zip_with(_folded(x, words), _folded(y, words), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    # The first form is much faster.
+    return F.when(F.greatest(F.size(x), F.size(y)) == SKETCH_WORDS, short).otherwise(F.aggregate(differ, F.lit(0), lambda n, bits: n + bits))
+
+
 def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose sizes and sketches allow the similarity."""
     left = nodes.select(F.col("node").alias("a"), F.col("size").alias("m"), F.col("sketch").alias("x"))
     right = nodes.select(F.col("node").alias("b"), F.col("size").alias("n"), F.col("sketch").alias("y"))
-    differ = sum((F.bit_count(F.col("x")[k].bitwiseXOR(F.col("y")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
     return (pairs.join(right, "b").join(left, "a")
             .filter((100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
-                    & ((100 + percent) * differ <= (100 - percent) * (F.col("m") + F.col("n")))).select("a", "b"))
+                    & ((100 + percent) * _differing_bits("x", "y") <= (100 - percent) * (F.col("m") + F.col("n")))).select("a", "b"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose sets reach the similarity."""
-    # Only the sets of these pairs are moved.
-    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     left = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("elements").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -200,19 +216,25 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     crowded = saved(members.join(large, "key"), "large-keys")
     large_keys = saved(crowded.groupBy("node").agg(F.collect_list("key").alias("large")), "large-keys-of-nodes")
 
-    candidates = members.select("node").distinct().join(nodes, "node").select("node", "row")
-    # A node has one row, so removing repeated rows needs no further shuffle.
-    texts = docs.select(_row(), "text").join(candidates, "row").dropDuplicates(["row"])
-    sets = saved(with_elements(texts, width), "shingle-sets")
-
     few = members.join(large, "key", "left_anti").join(large_keys, "node", "left")
     plausible = saved(_plausible(_pairs(few, percent), nodes, percent), "plausible-pairs")
     discard(members)
+    in_blocks = None if crowded.isEmpty() else saved(_plausible_in_blocks(crowded.join(large_keys, "node"), nodes, percent), "plausible-nodes")
+    discard(crowded)
+
+    # Only sets that can have a link are made.
+    candidates = plausible.select(F.explode(F.array("a", "b")).alias("node"))
+    candidates = candidates if in_blocks is None else candidates.unionByName(in_blocks.select("node"))
+    candidates = candidates.distinct().join(nodes, "node").select("node", "row")
+    # A node has one row, so removing repeated rows needs no further shuffle.
+    texts = docs.select(_row(), "text").join(candidates, "row").dropDuplicates(["row"])
+    sets = saved(with_elements(texts, width), "shingle-sets")
     pairs = saved(_linked(plausible, sets, percent), "links")
     links = pairs.select("a", "b", F.lit(1).cast("long").alias("n"))
     links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
-    if not crowded.isEmpty():
-        links = links.unionByName(saved(_linked_in_blocks(crowded.join(large_keys, "node"), nodes, sets, percent), "block-links"))
+    if in_blocks is not None:
+        links = links.unionByName(saved(_linked_in_blocks(in_blocks, large_keys, sets, percent), "block-links"))
+    discard(sets)
 
     placed = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -250,11 +272,21 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketches_allow(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
-    """For every two sets, whether their sketches allow the similarity."""
-    bits = np.unpackbits(np.stack(sketches).view(np.uint8), axis=1).astype(np.float32)
-    ones = bits.sum(1)
-    differ = ones[:, None] + ones - 2 * (bits @ bits.T)
-    return (100 + percent) * differ <= (100 - percent) * (sizes[:, None] + sizes)
+    """For every two sets, whether their sizes and sketches allow the similarity."""
+    lengths = np.array([len(x) for x in sketches])
+    differ = np.zeros((len(sketches), len(sketches)), np.float32)
+    # A pair is compared last at the length of its shorter sketch.
+    for length in np.unique(lengths).tolist():
+        chosen = np.flatnonzero(lengths >= length)
+        folded = np.stack([np.bitwise_xor.reduce(sketches[k].reshape(-1, length)) for k in chosen])
+        found = np.zeros((len(chosen), len(chosen)), np.float32)
+        for start in range(0, length, COLUMNS // 64):
+            bits = np.unpackbits(np.ascontiguousarray(folded[:, start:start + COLUMNS // 64]).view(np.uint8), axis=1).astype(np.float32)
+            ones = bits.sum(1)
+            found += ones[:, None] + ones - 2 * (bits @ bits.T)
+        differ[np.ix_(chosen, chosen)] = found
+    close = 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
+    return close & ((100 + percent) * differ <= (100 - percent) * (sizes[:, None] + sizes))
 
 
 def connected(similar: np.ndarray) -> np.ndarray:
@@ -304,12 +336,8 @@ def _per_block(rows: DataFrame, values: str, judge: Callable, schema: str) -> Da
     return rows.mapInArrow(run, schema)
 
 
-def _linked_in_blocks(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b, n``: node ``a`` has ``n`` links in a pair of blocks and is connected to ``b`` by links there.
-
-    Large keys are split into pairs of blocks.  Sketches tell first which nodes can have
-    a link at all; only their sets are moved.
-    """
+def _plausible_in_blocks(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``key, i, j, node, own, size``: the nodes that can have a link in a pair of blocks ``i, j`` of a large key, by their sketches."""
     blocks = F.ceil(F.col("n") / BLOCK_NODES).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("long")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
@@ -322,15 +350,18 @@ def _linked_in_blocks(members: DataFrame, nodes: DataFrame, sets: DataFrame, per
         chosen = np.flatnonzero((open_pairs & sketches_allow(sketches, sizes, percent)).any(1))
         return [(*block, int(ids[k]), int(own[k]), int(sizes[k])) for k in chosen]
 
+    return _per_block(rows.join(nodes.select("node", "sketch"), "node"), "sketch", near,
+                      "key long, i long, j long, node long, own long, size long")
+
+
+def _linked_in_blocks(chosen: DataFrame, large_keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b, n``: node ``a`` has ``n`` links in a pair of blocks and is connected to ``b`` by links there."""
     def links(block: tuple, ids: np.ndarray, own: np.ndarray, sizes: np.ndarray, open_pairs: np.ndarray,
               elements: list[np.ndarray]) -> list[tuple]:
         shared = shared_counts(elements)
         similar = open_pairs & (100 * shared >= percent * (sizes[:, None] + sizes - shared))
         return [(a, b, n) for a, b, n in zip(ids.tolist(), ids[connected(similar)].tolist(), similar.sum(1).tolist()) if n]
 
-    chosen = saved(_per_block(rows.join(nodes.select("node", "sketch"), "node"), "sketch", near,
-                              "key long, i long, j long, node long, own long, size long"), "plausible-nodes")
-    large_keys = members.select("node", "large").dropDuplicates(["node"])
     return _per_block(chosen.join(large_keys, "node").join(sets, "node"), "elements", links, "a long, b long, n long")
 
 

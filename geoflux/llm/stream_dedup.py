@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from geoflux.llm.storage import documents, saved, single_spaced
 from geoflux.session import run_dir
 
-# State on disk; without space set aside for files that stay small.
+# State on disk; without space set aside for files that stay small.  Each part's database is closed
+# once its state is saved, or all of them would keep their memory for a while after the update.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 

@@ -7,10 +7,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from geoflux.llm import jaccard_join
 from geoflux.llm.components import components
-from geoflux.llm.jaccard_join import SizeBands, keys, near_duplicates, sketch
+from geoflux.llm.jaccard_join import SizeBands, keys, near_duplicates, sketch, sketches_allow
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -104,3 +105,20 @@ def test_sketches_differ_in_no_more_bits_than_their_sets(size):
         first, second = pool[:size], pool[changed:size + changed]
         differ = sketch(first) ^ sketch(second)
         assert sum(int(word).bit_count() for word in differ.view(np.uint64)) <= 2 * changed
+
+
+def test_sketches_tell_long_sets_apart(spark):
+    """Whatever their length: unrelated sets drop out, similar ones stay, also where their sketches differ in length."""
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 1 << 63, 60_000, dtype=np.uint64)
+    sets = [pool[:1000], pool[50:1100], pool[2000:7000], pool[8000:13_000], pool[8100:13_000], pool[20_000:36_000], pool[20_000:38_000]]
+    similar = {(0, 1), (3, 4), (5, 6)}
+    allowed = sketches_allow([sketch(s) for s in sets], np.array([len(s) for s in sets]), 80)
+    assert {(a, b) for a, b in np.argwhere(allowed).tolist() if a < b} == similar
+
+    nodes = spark.createDataFrame([(k, len(s), sketch(s).tolist()) for k, s in enumerate(sets)], "node long, size long, sketch array<long>")
+    pairs = spark.range(len(sets)).toDF("a").crossJoin(spark.range(len(sets)).toDF("b")).filter("a < b")
+    assert {tuple(row) for row in jaccard_join._plausible(pairs, nodes, 80).collect()} == similar
+    short = nodes.withColumn("words", F.lit(16))
+    folded = [r[0] for r in short.orderBy("node").select(jaccard_join._folded("sketch", F.col("words"))).collect()]
+    assert folded == [np.bitwise_xor.reduce(sketch(s).reshape(-1, 16)).tolist() for s in sets]
