@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from geoflux.llm.storage import saved
 
 
+# Links in a file, at least, where there are more files than tasks can run at once.
+FILE_LINKS = 500_000
+
+
 def _smaller_to_smallest(links: DataFrame) -> DataFrame:
     """Link each node ``a`` and its smaller neighbours ``b`` to the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("root"))
@@ -34,4 +38,6 @@ def components(links: DataFrame) -> DataFrame:
         larger = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("k"), F.least("k", "m").alias("root"))
         large = (both.filter("b > a").join(larger, F.col("a") == F.col("k"))
                  .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct())
-        current = saved(_smaller_to_smallest(large), "links")
+        # A pass leaves about as many links as it found, mostly few for the number of shuffled parts.
+        files = max(links.sparkSession.sparkContext.defaultParallelism, state[0] // FILE_LINKS)
+        current = saved(_smaller_to_smallest(large).coalesce(files), "links")

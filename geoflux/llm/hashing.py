@@ -77,13 +77,13 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(prefix_sums(data), starts, ends), np.searchsorted(starts, first_bytes)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-    """Ids and texts of the rows in groups of about a megabyte; a longer text is a group of its own."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[tuple[list, list[bytes]]]:
+    """Ids and texts of the rows in groups of about ``size`` bytes; a longer text is a group of its own."""
     ids, texts, held = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1)):
             text = text.as_py() or b""
-            if texts and held + len(text) > SLICE_BYTES:
+            if texts and held + len(text) > size:
                 yield ids, texts
                 ids, texts, held = [], [], 0
             ids.append(doc_id.as_py())

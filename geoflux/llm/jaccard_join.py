@@ -41,6 +41,8 @@ from geoflux.session import ship_package
 
 WORDS = 5
 PERCENT = 80
+# Bytes of text whose sets are made at once.  Hashing takes about a hundred times as much memory.
+TEXT_BYTES = 1 << 18
 # Most nodes of a key that are compared as pairs.
 PAIRED_NODES = 20
 # 64-bit words of the shortest sketch; longer ones have twice, four times, ... as many.
@@ -131,7 +133,7 @@ def with_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = SizeBands(percent)
-        for ids, texts in slices(batches):
+        for ids, texts in slices(batches, TEXT_BYTES):
             sets = list(shingle_sets(texts, width))
             nodes = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in sets]
             found = [keys(s, bands).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
@@ -150,7 +152,7 @@ def with_elements(texts: DataFrame, width: int) -> DataFrame:
     schema = pa.schema([("node", pa.int64()), ("elements", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in slices(batches):
+        for ids, texts in slices(batches, TEXT_BYTES):
             sets = [s.view(np.int64) for s in shingle_sets(texts, width)]
             offsets = pa.array(np.cumsum([0] + [len(s) for s in sets]), pa.int32())
             yield pa.RecordBatch.from_arrays(

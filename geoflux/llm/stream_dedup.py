@@ -23,11 +23,21 @@ from geoflux.session import run_dir
 
 # State on disk; without space set aside for files that stay small.  Each part's database is closed
 # once its state is saved, or all of them would keep their memory for a while after the update.
+# An update saves one file of changes per part, not a snapshot of several files with checksums
+# beside those that the file system keeps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+# For state in a mounted folder.  Spark's usual way to rename files there starts several shell commands
+# for each, and while one starts, the executor's memory can count twice.
+MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass":
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
 }
 
 
@@ -37,8 +47,9 @@ def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
     Returns one row per digest: ``digest, keep_id, keep_file, seen``.  A stopped
     update continues where it was when called again with the same folders.
     """
-    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
-    for key, value in STATE_SETTINGS.items():
+    settings = STATE_SETTINGS | (MOUNTED_SETTINGS if state.startswith("file:") else {})
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         arrivals = spark.readStream.schema("doc_id long, file string, digest string").parquet(landing)

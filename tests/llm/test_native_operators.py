@@ -143,6 +143,18 @@ def test_state_grows_with_later_digests(spark, tmp_path):
     assert seen == {"x": (3, 2), "5": (6, 1), "3": (4, 1)}
 
 
+def test_state_takes_one_file_per_part_and_update(spark, tmp_path):
+    landing, state = f"{tmp_path}/in", tmp_path / "state"
+    for k in range(12):  # more updates than changes are kept without a snapshot
+        spark.createDataFrame([(k, "f", "x"), (k, "f", str(k))], "doc_id long, file string, digest string").write.mode("append").parquet(landing)
+        table = stream_dedup.update_state(spark, landing, state.as_uri())
+        if k == 1:
+            parts = list(state.glob("state/0/[0-9]*"))
+            written = [f for part in parts for f in part.rglob("*") if f.is_file() and f.name[0] != "." and f.parent.name != "_metadata"]
+            assert len(written) == 2 * len(parts) > 0
+    assert {r.digest: (r.keep_id, r.seen) for r in table.collect()} == {"x": (0, 12)} | {str(k): (k, 1) for k in range(12)}
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 0), ("c", 500)], "source string, size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
