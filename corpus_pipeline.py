@@ -43,7 +43,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group with the same text."""
     found = storage.saved(stream_dedup.find_copies(docs).select(F.col("doc_id").alias("id"), F.col("digest").alias("sha"), "kept"),
-                          "found-copies")
+                          "found-copies", storage.file_count(docs))
     repeated = found.filter("kept").groupBy("id", "sha").count().filter("count > 1").select("id", "sha")
     digested = docs.withColumn("digest", F.sha2(storage.single_spaced(F.col("text")), 256))
     same = F.expr("digest = sha AND doc_id <=> id")
@@ -54,9 +54,10 @@ def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group that shares most five-word shingles: the one with the smallest id."""
+    files = storage.file_count(docs)
     linked = storage.saved(jaccard_join.near_duplicates(_by_key(docs)).filter("n_links > 0 OR doc_id <> component_id")
-                           .select(F.col("doc_id").alias("row_key"), "component_id"), "linked-rows")
-    members = storage.saved(_keyed(docs).select("row_key", F.col("doc_id").alias("id")).join(linked, "row_key"), "linked-ids")
+                           .select(F.col("doc_id").alias("row_key"), "component_id"), "linked-rows", files)
+    members = storage.saved(_keyed(docs).select("row_key", F.col("doc_id").alias("id")).join(linked, "row_key"), "linked-ids", files)
     kept = members.groupBy("component_id").agg(F.min(F.struct("id", "row_key")).alias("first")).select("first.row_key")
     return _without(docs, members.join(kept, "row_key", "left_anti").select(F.col("row_key").alias("doc_id")))
 
@@ -81,6 +82,7 @@ def _clearing(stage: Callable) -> Callable:
     """The stage, which first deletes what the stage before it wrote on the way.
 
     By then that stage's result has been written, so nothing reads those tables any more.
+    Its own result comes in as few parts as its documents are worth files.
     """
     @wraps(stage)
     def clear_and_run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -89,7 +91,7 @@ def _clearing(stage: Callable) -> Callable:
         result = stage(spark, docs, folder)
         _LEFT.clear()
         _LEFT.update(storage.made() - before)
-        return result
+        return result.coalesce(storage.file_count(docs))
     return clear_and_run
 
 

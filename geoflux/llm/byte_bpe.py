@@ -157,6 +157,9 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in ids], pa.int64()),
                  pa.array([x.tobytes() for x in ids], pa.binary())], schema=schema)
+            del batch, ids
+        # A worker waits for more tasks for a while; Arrow would keep the memory of the largest batches.
+        pa.default_memory_pool().release_unused()
 
     return _texts(docs).mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from geoflux.llm.components import components
 from geoflux.llm.hashing import mix, slices, word_hashes
-from geoflux.llm.storage import discard, documents, saved
+from geoflux.llm.storage import discard, documents, file_count, saved
 from geoflux.session import ship_package
 
 WORDS = 5
@@ -206,22 +206,23 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     """
     ship_package(docs.sparkSession)
     rows = saved(with_keys(docs, width, percent), "shingle-keys")
+    files = file_count(rows)
     nodes = saved(rows.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "nodes")
+        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "nodes", files)
     # Counting a key's nodes and looking them up read the same shuffled rows, as long as both take the same columns.
     members = rows.filter("node IS NOT NULL").select("node", F.explode("keys").alias("key")).repartition("key")
     shared = members.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("key")
-    members = saved(members.join(shared, "key").distinct().join(nodes.select("node", "size"), "node"), "shared-keys")
+    members = saved(members.join(shared, "key").distinct().join(nodes.select("node", "size"), "node"), "shared-keys", files)
     keyed, rows = rows, saved(rows.select("doc_id", "n_shingles", "node"), "shingle-counts")
     discard(keyed)
     large = members.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > PAIRED_NODES)
-    crowded = saved(members.join(large, "key"), "large-keys")
-    large_keys = saved(crowded.groupBy("node").agg(F.collect_list("key").alias("large")), "large-keys-of-nodes")
+    crowded = saved(members.join(large, "key"), "large-keys", files)
+    large_keys = saved(crowded.groupBy("node").agg(F.collect_list("key").alias("large")), "large-keys-of-nodes", files)
 
     few = members.join(large, "key", "left_anti").join(large_keys, "node", "left")
-    plausible = saved(_plausible(_pairs(few, percent), nodes, percent), "plausible-pairs")
+    plausible = saved(_plausible(_pairs(few, percent), nodes, percent), "plausible-pairs", files)
     discard(members)
-    in_blocks = None if crowded.isEmpty() else saved(_plausible_in_blocks(crowded.join(large_keys, "node"), nodes, percent), "plausible-nodes")
+    in_blocks = None if crowded.isEmpty() else saved(_plausible_in_blocks(crowded.join(large_keys, "node"), nodes, percent), "plausible-nodes", files)
     discard(crowded)
 
     # Only sets that can have a link are made.
@@ -230,12 +231,12 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     candidates = candidates.distinct().join(nodes, "node").select("node", "row")
     # A node has one row, so removing repeated rows needs no further shuffle.
     texts = docs.select(_row(), "text").join(candidates, "row").dropDuplicates(["row"])
-    sets = saved(with_elements(texts, width), "shingle-sets")
-    pairs = saved(_linked(plausible, sets, percent), "links")
+    sets = saved(with_elements(texts, width), "shingle-sets", files)
+    pairs = saved(_linked(plausible, sets, percent), "links", files)
     links = pairs.select("a", "b", F.lit(1).cast("long").alias("n"))
     links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
     if in_blocks is not None:
-        links = links.unionByName(saved(_linked_in_blocks(in_blocks, large_keys, sets, percent), "block-links"))
+        links = links.unionByName(saved(_linked_in_blocks(in_blocks, large_keys, sets, percent), "block-links", files))
     discard(sets)
 
     placed = nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoflux.llm.storage import WORD, documents, saved, single_spaced, words
+from geoflux.llm.storage import WORD, documents, file_count, saved, single_spaced, words
 
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -106,14 +106,17 @@ def _surroundings(common: DataFrame, side: str) -> DataFrame:
     return usual.select("host", "line", "n_pages", kind.alias(side))
 
 
-def boilerplate_lines(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
-    """The ``(host, line)`` pairs found in more than ``limit`` pages, in blocks that stand in changing places."""
+def boilerplate_lines(lines: DataFrame, limit: int = LINE_LIMIT, files: int | None = None) -> DataFrame:
+    """The ``(host, line)`` pairs found in more than ``limit`` pages, in blocks that stand in changing places.
+
+    ``files`` is the most files for each table saved on the way.
+    """
     often = lines.groupBy("host", "line").agg(F.count_distinct("page").alias("n")).filter(F.col("n") > limit)
     common = saved(lines.drop("chars", "copies").join(often.select(F.col("host").alias("h"), F.col("line").alias("l")),
-                                            F.expr("host <=> h AND line = l")).drop("h", "l"), "common-lines")
+                                            F.expr("host <=> h AND line = l")).drop("h", "l"), "common-lines", files)
     kinds = saved(_surroundings(common, "before").alias("b").join(
         _surroundings(common, "after").alias("a"), F.expr("b.host <=> a.host AND b.line = a.line"))
-        .select("b.*", "a.after"), "line-surroundings")
+        .select("b.*", "a.after"), "line-surroundings", files)
     placed = (common.select("page", "place", F.col("host").alias("h"), F.col("line").alias("l"))
               .join(kinds, F.expr("h <=> host AND l = line")))
     # Common lines that follow each other on a page form a block.
@@ -127,9 +130,9 @@ def boilerplate_lines(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
             .filter(2 * F.col("n") >= F.col("n_pages")).select("host", "line"))
 
 
-def depleted_pages(lines: DataFrame, limit: int = LINE_LIMIT, spare_copies: bool = False) -> DataFrame:
+def depleted_pages(lines: DataFrame, limit: int = LINE_LIMIT, spare_copies: bool = False, files: int | None = None) -> DataFrame:
     """The pages left with too little text once their host's common lines are removed."""
-    common = boilerplate_lines(lines, limit) if spare_copies else common_lines(lines, limit)
+    common = boilerplate_lines(lines, limit, files) if spare_copies else common_lines(lines, limit)
     removed = (lines.alias("l").join(common.alias("c"), F.expr("l.host <=> c.host AND l.line = c.line"))
                .groupBy("page").agg(F.sum("chars").alias("removed")))
     totals = lines.groupBy("page").agg(F.sum("chars").alias("total"))
@@ -145,7 +148,7 @@ def judge(docs: DataFrame, host: str = "source", limit: int = LINE_LIMIT, spare_
     counts as a document.  ``spare_copies`` leaves copies of a page to deduplication.
     """
     rules = saved(document_rules(docs, host), "document-rules")
-    depleted = depleted_pages(page_lines(rules), limit, spare_copies).withColumn("depleted", F.lit(True))
+    depleted = depleted_pages(page_lines(rules), limit, spare_copies, file_count(rules)).withColumn("depleted", F.lit(True))
     return (rules.drop("host", "lines").join(depleted, "page", "left")
             .withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull()).drop("page", "depleted"))
 

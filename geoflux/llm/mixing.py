@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoflux.llm.storage import WORD, documents, saved
+from geoflux.llm.storage import WORD, documents, file_count, saved
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
@@ -78,12 +78,12 @@ STEP = """
 """
 
 
-def round_parts(parts: DataFrame, block: int = BLOCK, seed: int = 42) -> DataFrame:
+def round_parts(parts: DataFrame, block: int = BLOCK, seed: int = 42, files: int | None = None) -> DataFrame:
     """Round the fraction ``part`` of every document (``source, doc_id, size, part``) to 0 or 1.
 
     Returns ``doc_id, extra``.  Per source the sum of ``size * extra`` differs from
     that of ``size * part`` by less than the size of one document.  Sizes are
-    positive and ids unique.
+    positive and ids unique.  ``files`` is the most files for each level's table.
     """
     rounded = None
     open_docs = parts
@@ -96,7 +96,7 @@ def round_parts(parts: DataFrame, block: int = BLOCK, seed: int = 42) -> DataFra
         item = F.struct("size", draw.alias("draw"), "doc_id", "part")
         step = saved(open_docs.groupBy("source", blocks.alias("b"))
                      .agg(F.sort_array(F.collect_list(item), asc=False).alias("block"))
-                     .select("source", F.expr(STEP).alias("s")).select("source", "s.open", "s.done"), "rounding")
+                     .select("source", F.expr(STEP).alias("s")).select("source", "s.open", "s.done"), "rounding", files)
         done = step.select(F.inline("done"))
         rounded = done if rounded is None else rounded.unionByName(done)
         open_docs = step.select("source", "open.*").drop("draw")
@@ -115,15 +115,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COP
     """
     sizes = saved(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                               .cast("long").alias("size")), "sizes")
+    files = file_count(sizes)
     targets = source_targets(sizes, weights, most)
     per_word = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     shares = saved(sizes.withColumnRenamed("source", "own").join(targets, F.col("own").eqNullSafe(F.col("source")))
-                   .withColumn("share", per_word).drop("own"), "shares")
+                   .withColumn("share", per_word).drop("own"), "shares", files)
     whole = F.floor("share")
     parts = (shares.filter("size > 0 AND share > floor(share)")
              .select("source", "doc_id", "size", (F.col("share") - whole).alias("part")).dropDuplicates(["doc_id"]))
     copies = (whole + F.coalesce("extra", F.lit(0))).cast("long")
-    return (shares.join(round_parts(parts), "doc_id", "left").withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
+    return (shares.join(round_parts(parts, files=files), "doc_id", "left").withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
             .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
 
 

@@ -15,20 +15,32 @@ GAP = r"[\x20\x09-\x0D]+"
 # Deletes shuffled files at the end of a query instead of at some later garbage collection.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Documents for each file, at least, where there are more shuffled parts than a few for every core.
+FILE_DOCUMENTS = 4_000
+
 # Folders that ``saved`` made in this run.
 _MADE = set()
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def file_count(docs: DataFrame) -> int:
+    """The most files that a table about ``docs`` is worth; ``docs`` is a stored table, so that counting it reads no rows.
+
+    A file costs as much as thousands of rows.  In a mounted folder each one starts several shell
+    commands, and while one starts, the executor's memory can count twice.
+    """
+    return max(2 * docs.sparkSession.sparkContext.defaultParallelism, -(-docs.count() // FILE_DOCUMENTS))
+
+
+def saved(df: DataFrame, name: str, files: int | None = None) -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read back.
 
     Cuts the lineage: a lost executor costs a re-read, not a recomputation.  What was
-    shuffled for the table is deleted as soon as it is written.
+    shuffled for the table is deleted as soon as it is written.  ``files`` is the most files to write.
     """
     spark, path = df.sparkSession, run_dir(df.sparkSession, name)
     # Stays on, so that it also holds for the query that reads the table in the end.
     spark.conf.set(SHUFFLE_CLEANUP, "true")
-    df.write.parquet(path)
+    (df.coalesce(files) if files else df).write.parquet(path)
     _MADE.add(path)
     table = spark.read.schema(df.schema).parquet(path)
     table.saved_at = path

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoflux.llm.storage import documents, saved, single_spaced
+from geoflux.llm.storage import documents, file_count, saved, single_spaced
 from geoflux.session import run_dir
 
 # State on disk; without space set aside for files that stay small.  Each part's database is closed
@@ -88,10 +88,12 @@ def find_copies(docs: DataFrame,
     texts.select("doc_id", "file", digest(F.col("text")).alias("digest")).write.parquet(f"{work}/digests")
     state = update_state(spark, f"{work}/digests", f"{work}/state")
 
-    rows = saved(spark.read.parquet(f"{work}/digests").join(state, "digest"), "digest-hits")
+    digests = spark.read.parquet(f"{work}/digests")
+    files = file_count(digests)
+    rows = saved(digests.join(state, "digest"), "digest-hits", files)
     alone = rows.filter("seen = 1").select("doc_id", "keep_id", F.lit(1).cast("long").alias("group_size"), "digest")
     hits = rows.filter("seen > 1").drop("file").distinct()
-    checked = saved(_compare(texts, hits, digest), "digest-checks")
+    checked = saved(_compare(texts, hits, digest, files), "digest-checks", files)
     differing = checked.filter("other_text IS NOT NULL")
     groups = checked.select("doc_id", "keep_id", F.col("seen").alias("group_size"), "digest")
     if not differing.isEmpty():
@@ -100,11 +102,11 @@ def find_copies(docs: DataFrame,
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
-def _compare(texts: DataFrame, hits: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+def _compare(texts: DataFrame, hits: DataFrame, digest: Callable[[Column], Column], files: int) -> DataFrame:
     """The rows of repeated digests; ``other_text`` holds a text that differs from the kept one."""
     members = (texts.withColumnRenamed("doc_id", "id").join(hits, F.col("id").eqNullSafe(F.col("doc_id")))
                .filter(digest(F.col("text")) == F.col("digest")).drop("id"))
-    members = saved(members, "digest-members")
+    members = saved(members, "digest-members", files)
     originals = (members.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("file") == F.col("keep_file")))
                  .groupBy("digest").agg(F.min("text").alias("kept_text")))
     return members.join(originals, "digest").select(

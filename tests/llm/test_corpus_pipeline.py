@@ -36,3 +36,21 @@ def test_mix_takes_rows_without_id(spark, tmp_path):
     spark.createDataFrame([(*row, "s") for row in rows], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/docs")
     found = corpus_pipeline.source_mix(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path)).collect()
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(rows, key=str)
+
+
+def test_few_documents_go_to_few_files(spark, tmp_path):
+    settings = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    usual = {key: spark.conf.get(key) for key in settings}
+    rows = [(k, text(f"t{k}x", 5 + k % 7), "ab"[k % 2]) for k in range(400)]
+    docs = storage.saved(spark.createDataFrame(rows, "doc_id long, text string, source string"), "few-documents")
+    earlier = storage.made()
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        storage.saved(dict(corpus_pipeline.STAGES)["source mix"](spark, docs, str(tmp_path)), "mixed")
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+    files = {path: len(spark.read.parquet(path).inputFiles()) for path in storage.made() - earlier}
+    assert len(files) > 3 and max(files.values()) <= 2 * spark.sparkContext.defaultParallelism, files
